@@ -61,7 +61,7 @@ BANK = Adapter()
 
 
 def model_frame(raw: DataFrame, adapter: Adapter = BANK, for_scoring: bool = False,
-                extra_denylist: Iterable[str] = ()) -> DataFrame:
+                extra_denylist: Iterable[str] = (), allow: Iterable[str] = ()) -> DataFrame:
     """Denylisted columns removed, the id first as ``client_id``, the target last as ``label``.
 
     The id rides along as a non-feature column.  For scoring the label is left out.
@@ -70,7 +70,7 @@ def model_frame(raw: DataFrame, adapter: Adapter = BANK, for_scoring: bool = Fal
     for name in raw.columns:
         if name in (adapter.id_col, adapter.target_col):
             continue
-        if is_denylisted(name, extra_denylist):
+        if is_denylisted(name, extra_denylist) and name not in set(allow):
             continue
         keep.append(col(name))
     out = [col(adapter.id_col).cast("string").alias(adapter.model_id_col), *keep]
@@ -80,9 +80,9 @@ def model_frame(raw: DataFrame, adapter: Adapter = BANK, for_scoring: bool = Fal
 
 
 def training_frame(raw: DataFrame, adapter: Adapter = BANK,
-                   extra_denylist: Iterable[str] = ()) -> DataFrame:
+                   extra_denylist: Iterable[str] = (), allow: Iterable[str] = ()) -> DataFrame:
     """Model-frame rows with a known label, repeats included."""
-    frame = model_frame(raw, adapter, extra_denylist=extra_denylist)
+    frame = model_frame(raw, adapter, extra_denylist=extra_denylist, allow=allow)
     return frame.filter(F.col(adapter.label_col).isNotNull())
 
 
