@@ -48,12 +48,13 @@ class TrainSettings:
 
 
 def test_metrics(pred: DataFrame) -> dict:
-    """AUC, average precision and accuracy at score > 0.5 of (score, label) rows."""
+    """AUC, average precision, KS and accuracy at score > 0.5 of (score, label) rows."""
     auc = mt.roc_auc(pred, []).first()
+    ks = mt.ks_statistic(pred, []).first()
     ap = mt.average_precision(pred, []).first()
     cm = mt.confusion(pred, []).first()
     total = cm["tn"] + cm["fp"] + cm["fn"] + cm["tp"]
-    return {"auc": auc["auc"], "average_precision": ap["ap"],
+    return {"auc": auc["auc"], "average_precision": ap["ap"], "ks": ks["ks"],
             "accuracy": (cm["tn"] + cm["tp"]) / total if total else 0.0,
             "tn": cm["tn"], "fp": cm["fp"], "fn": cm["fn"], "tp": cm["tp"], "rows": total}
 

@@ -22,9 +22,10 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the defaults above."""
     builder = SparkSession.builder.master(master).appName("audience-engine")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in DEFAULT_CONF.items():
