@@ -24,13 +24,14 @@ from audience_engine.operators.model import AudienceModel, path_exists
 from audience_engine.plans import training as tr
 from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, dedup_scores
 from audience_engine.plans.scores import publish_batches, read_batches
-from audience_engine.session import dataset_key, work_path
+from audience_engine.session import dataset_key, job, work_path
 from audience_engine.sources import store, tables
 from audience_engine.sources.customers import ingest_snapshot
 
 log = logging.getLogger(__name__)
 
 
+@job
 def ingest_customer_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check, clean and collapse the raw snapshots; write the clean table and quarantine."""
     base = work_path(spark, "customers", dataset_key(sf_dir))
@@ -38,6 +39,7 @@ def ingest_customer_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
                            f"{base}/quarantine")
 
 
+@job
 def group_fairness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Response rate per gender, age band and region against the overall rate, in one scan."""
     clean = clean_customer_table(spark, sf_dir).filter(F.col(S.TARGET_COL).isNotNull())
@@ -59,6 +61,7 @@ def group_fairness(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("response_rate") - F.col("_overall")).alias("gap"))
 
 
+@job
 def universe_shift(spark: SparkSession, sf_dir: str, top_cap: int = 10_000) -> DataFrame:
     """Share of each run's pool, and of its top rows, outside its config's seed population."""
     clean = clean_customer_table(spark, sf_dir)
@@ -152,6 +155,7 @@ def generate_versions(spark: SparkSession, model: AudienceModel | None, snapshot
     return log_rows
 
 
+@job
 def generate_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     tr.ensure_model(spark, sf_dir)
     model = tr.saved_model(spark, sf_dir)
@@ -201,6 +205,7 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
             model.info["auc"], ks, None)
 
 
+@job
 def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATEST_SNAPSHOT,
                    parallelism: int = 4) -> DataFrame:
     """Run every active seed config: validate, select and balance seeds, train, score the

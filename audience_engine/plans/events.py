@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import events as ev
-from audience_engine.session import dataset_key, work_path
+from audience_engine.session import dataset_key, job, work_path
 from audience_engine.sources import tables
 from audience_engine.streaming import events as st
 
@@ -22,6 +22,7 @@ def _stream_paths(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str
     return f"{base}/table", f"{base}/checkpoint"
 
 
+@job
 def ingest_activity_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, sf_dir, "events")
     q = st.ingest_events(spark, tables.table_path(sf_dir, "activity_events"), table, checkpoint)
@@ -29,6 +30,7 @@ def ingest_activity_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.read_event_table(spark, table)
 
 
+@job
 def activity_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, sf_dir, "daily_activity")
     q = st.daily_activity_stream(spark, tables.table_path(sf_dir, "activity_events"), table,
@@ -37,10 +39,12 @@ def activity_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.read_daily_activity(spark, table)
 
 
+@job
 def event_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = ev.event_table(tables.events_raw(spark, sf_dir))
     return ev.rfm(events, WINDOW_START, WINDOW_END, WINDOW_END)
 
 
+@job
 def active_clients_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.daily_active(ev.event_table(tables.events_raw(spark, sf_dir)))

@@ -12,24 +12,45 @@ from audience_engine.operators import frame as fr
 from audience_engine.operators import woe
 from audience_engine.plans.common import (BASELINE_END, LATEST_SNAPSHOT, clean_customer_table,
                                           labelled_frame, raw_customers)
+from audience_engine.session import job
 
 # Forced removals and keeps of the default selection run.
 FORCED_REMOVALS = ("MarketingScore",)
 FORCED_KEEPS = ("CallResponseScore",)
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
+COLD_START_SQL = """
+SELECT ClientID, snapshot_date,
+       CAST(coalesce(TotalTransactions, 0) + coalesce(NumOnlineTransactions, 0)
+            + coalesce(NumMobileAppLogins, 0) + coalesce(BranchVisitFrequency, 0) AS BIGINT)
+         AS activity_total,
+       coalesce(TotalTransactions, 0) + coalesce(NumOnlineTransactions, 0)
+         + coalesce(NumMobileAppLogins, 0) + coalesce(BranchVisitFrequency, 0) <= 0 AS cold_start
+FROM customer_profiles
+"""
+
+ENTITY_IDS_SQL = """
+SELECT CAST(ClientID AS VARCHAR) AS client_id, snapshot_date FROM customer_profiles
+"""
+
+
+@job
 def leakage_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.leakage_report(spark, raw_customers(spark, sf_dir).columns)
 
 
+@job
 def model_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.model_frame(raw_customers(spark, sf_dir))
 
 
+@job
 def entity_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.entity_ids(raw_customers(spark, sf_dir))
 
 
+@job
 def cold_start_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.cold_start_flags(raw_customers(spark, sf_dir))
 
@@ -38,6 +59,7 @@ def cold_start_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 ALIGN_DEMO_COLUMNS = ("CreditScore", "Age", "Region", "SavingsGoal", "NetWorth", "HasMutualFunds")
 
 
+@job
 def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     aligned, _absent = fr.align_columns(clean_customer_table(spark, sf_dir),
                                         ALIGN_DEMO_COLUMNS, keep=(S.ID_COL,))
@@ -48,29 +70,34 @@ def fitted_cleaning(frame: DataFrame, roles: fr.Roles) -> cl.CleaningModel:
     return cl.fit_cleaning(frame, roles.numeric, roles.categorical)
 
 
+@job
 def cap_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     model = cl.fit_cleaning(frame, roles.numeric, ())
     return model.transform(frame, numeric_only=True, fill=False)
 
 
+@job
 def impute_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     model = cl.fit_cleaning(frame, roles.numeric, ())
     return model.transform(frame, numeric_only=True)
 
 
+@job
 def impute_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     model = cl.fit_cleaning(frame, (), roles.categorical)
     return model.transform(frame, categorical_only=True)
 
 
+@job
 def clean_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return fitted_cleaning(frame, roles).report(spark)
 
 
+@job
 def clean_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     fit_rows = frame.filter(F.col(S.SNAPSHOT_COL) < F.lit(LATEST_SNAPSHOT))
@@ -79,11 +106,13 @@ def clean_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fitted_cleaning(fit_rows, roles).transform(apply_rows)
 
 
+@job
 def screen_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return woe.missing_screen(frame, roles.features)
 
 
+@job
 def screen_identical(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return woe.identical_screen(frame, roles.features)
@@ -97,11 +126,13 @@ def selection(frame: DataFrame, roles: fr.Roles, iv_frame: DataFrame | None = No
                                var_rm=var_rm, var_kp=var_kp)
 
 
+@job
 def var_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return selection(frame, roles).orderBy("ordinal").select("feature", "kept", "reason")
 
 
+@job
 def analyze_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     cleaned = fitted_cleaning(frame, roles).transform(frame, keep=(S.MODEL_ID_COL, S.LABEL_COL))
@@ -115,36 +146,43 @@ def _numeric_long(spark: SparkSession, sf_dir: str):
     return woe.numeric_triples(frame, roles.numeric)
 
 
+@job
 def bin_quantile(spark: SparkSession, sf_dir: str) -> DataFrame:
     long = _numeric_long(spark, sf_dir)
     return woe.bin_counts(long, woe.quantile_edges(long))
 
 
+@job
 def bin_equal_width(spark: SparkSession, sf_dir: str) -> DataFrame:
     long = _numeric_long(spark, sf_dir)
     return woe.bin_counts(long, woe.equal_width_edges(long))
 
 
+@job
 def woe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     long = _numeric_long(spark, sf_dir)
     return woe.woe_numeric(long, woe.quantile_edges(long))
 
 
+@job
 def woe_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return woe.woe_categorical(woe.categorical_triples(frame, roles.categorical))
 
 
+@job
 def iv_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return woe.iv_ranking(woe.iv_table(frame, roles))
 
 
+@job
 def iv_ranking_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
     return woe.iv_table(frame, roles, approx_accuracy=10_000).select("feature", "feature_type", "iv")
 
 
+@job
 def psi_drift(spark: SparkSession, sf_dir: str, alert: float = 0.25) -> DataFrame:
     """Population stability of every feature between the first quarter and the latest snapshot."""
     frame, roles = labelled_frame(spark, sf_dir)
@@ -176,6 +214,7 @@ def psi_drift(spark: SparkSession, sf_dir: str, alert: float = 0.25) -> DataFram
         (F.coalesce(F.col("psi"), F.lit(0.0)) > F.lit(alert)).alias("alert"))
 
 
+@job
 def category_contract(spark: SparkSession, sf_dir: str, threshold: int = 20) -> DataFrame:
     """Low-cardinality integer columns as categories, and the share of unseen levels."""
     clean = clean_customer_table(spark, sf_dir)

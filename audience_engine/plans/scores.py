@@ -13,26 +13,106 @@ from audience_engine.operators import metrics as mt
 from audience_engine.operators import ordering
 from audience_engine.operators import scoring as sc
 from audience_engine.plans.common import clean_customer_table, dedup_scores, labelled_scores
-from audience_engine.session import dataset_key, work_path
+from audience_engine.session import dataset_key, job, work_path
 from audience_engine.sources import store, tables
 
 TOP_N = 20
 MAX_TOP_N = 500
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
+RANKED_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging),
+r AS (SELECT run_id, customer_id, round_even(similarity_score * 10000, 0) / 10000 AS similarity_score
+      FROM s)
+SELECT run_id, customer_id, similarity_score,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY similarity_score DESC, customer_id)
+            AS BIGINT) AS rank
+FROM r
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging),
+k AS (SELECT run_id, CAST(round_even(similarity_score * 10000, 0) AS BIGINT) AS k FROM s),
+c AS (SELECT run_id, LEAST(k // 100, 99) AS bin, count(*) AS cnt FROM k
+      WHERE k BETWEEN 0 AND 10000 GROUP BY ALL),
+g AS (SELECT r.run_id, b.range AS bin FROM (SELECT DISTINCT run_id FROM score_staging) r,
+      range(100) b)
+SELECT g.run_id, CAST(g.bin AS INTEGER) AS bin, CAST(g.bin AS DOUBLE) / 100 AS lower,
+       CAST(g.bin + 1 AS DOUBLE) / 100 AS upper, CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON g.run_id = c.run_id AND g.bin = c.bin
+"""
+
+COMPETITION_RANK_SQL = """
+WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging)
+SELECT run_id, customer_id,
+       CAST(rank() OVER (PARTITION BY run_id ORDER BY similarity_score DESC) AS BIGINT) AS score_rank,
+       coalesce(CAST(percent_rank() OVER (PARTITION BY run_id ORDER BY similarity_score DESC)
+                AS DOUBLE), 0.0) AS score_pct
+FROM s
+"""
+
+SCORE_TIES_SQL = """
+WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging)
+SELECT run_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT similarity_score) AS BIGINT) AS distinct_raw,
+       CAST(count(DISTINCT round_even(similarity_score * 10000, 0)) AS BIGINT) AS distinct_rounded,
+       CAST(count(*) - count(DISTINCT round_even(similarity_score * 10000, 0)) AS BIGINT) AS tied_rows
+FROM s GROUP BY run_id
+"""
+
+RUN_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging),
+r AS (SELECT s.run_id, round_even(similarity_score * 10000, 0) / 10000 AS rs,
+             a.similarity_threshold AS t
+      FROM s LEFT JOIN audience_runs a ON a.version_id = s.run_id)
+SELECT run_id, CAST(count(*) AS BIGINT) AS scored,
+       CAST(count(*) FILTER (WHERE t IS NULL OR rs >= t) AS BIGINT) AS above_threshold,
+       coalesce(avg(rs), 0.0) AS mean_score
+FROM r GROUP BY run_id
+"""
+
+RUN_HISTORY_SQL = """
+WITH n AS (
+  SELECT version_id, process_id, process_name, status, created_at,
+         CAST(row_number() OVER (PARTITION BY process_id ORDER BY created_at DESC, version_id DESC)
+              AS BIGINT) AS run_no,
+         CAST(count(*) OVER (PARTITION BY process_id) AS BIGINT) AS runs
+  FROM audience_runs)
+SELECT n.*, l.version_id AS latest_version_id, l.status AS latest_status
+FROM n JOIN n l ON l.process_id = n.process_id AND l.run_no = 1
+"""
+
+QUALITY_GATE_SQL = """
+WITH c AS (
+  SELECT version_id, process_id, auc,
+         lag(auc) OVER (PARTITION BY process_id ORDER BY created_at, version_id) AS prev_auc
+  FROM audience_runs WHERE status = 'completed')
+SELECT version_id, process_id, auc, prev_auc,
+       (auc IS NULL OR auc < 0.6) AS low_auc,
+       coalesce(auc > 0.98, false) AS suspicious_auc,
+       coalesce(prev_auc - auc > 0.05, false) AS auc_fall,
+       (auc IS NULL OR auc < 0.6) OR coalesce(auc > 0.98, false)
+         OR coalesce(prev_auc - auc > 0.05, false) AS withheld
+FROM c
+"""
+
 
 def _thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.audience_runs(spark, sf_dir).select(
         F.col("version_id").alias("run_id"), "similarity_threshold")
 
 
+@job
 def score_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.rank_scores(dedup_scores(spark, sf_dir))
 
 
+@job
 def score_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.histogram(dedup_scores(spark, sf_dir))
 
 
+@job
 def top_scores(spark: SparkSession, sf_dir: str, top_n: int = TOP_N) -> DataFrame:
     if not 1 <= top_n <= MAX_TOP_N:
         raise ValueError(f"top_n must lie in 1..{MAX_TOP_N}")
@@ -41,23 +121,28 @@ def top_scores(spark: SparkSession, sf_dir: str, top_n: int = TOP_N) -> DataFram
         "run_id", "rank", "customer_id", "similarity_score")
 
 
+@job
 def rank_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.competition_rank(dedup_scores(spark, sf_dir))
 
 
+@job
 def threshold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.threshold_counts(score_histogram(spark, sf_dir))
 
 
+@job
 def threshold_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.apply_threshold(score_rank(spark, sf_dir), _thresholds(spark, sf_dir)).select(
         "run_id", "customer_id", "similarity_score", "rank")
 
 
+@job
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.run_summary(dedup_scores(spark, sf_dir), _thresholds(spark, sf_dir))
 
 
+@job
 def score_ties(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.score_ties(dedup_scores(spark, sf_dir))
 
@@ -66,31 +151,38 @@ def _labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labelled_scores(spark, sf_dir).withColumnRenamed("similarity_score", "score")
 
 
+@job
 def roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.roc_auc(_labelled(spark, sf_dir), ["run_id"])
 
 
+@job
 def average_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.average_precision(_labelled(spark, sf_dir), ["run_id"])
 
 
+@job
 def ks_statistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.ks_statistic(_labelled(spark, sf_dir), ["run_id"])
 
 
+@job
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.confusion(_labelled(spark, sf_dir), ["run_id"]).select(
         "run_id", *[F.col(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
 
 
+@job
 def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.classification_report(_labelled(spark, sf_dir), ["run_id"])
 
 
+@job
 def lift_at_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.lift_at_k(_labelled(spark, sf_dir), ["run_id"], "customer_id")
 
 
+@job
 def audience_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per run and score band: customers, profile coverage, mean age and income."""
     scores = dedup_scores(spark, sf_dir)
@@ -113,6 +205,7 @@ def run_order(scores: DataFrame) -> DataFrame:
                        F.lag("run_id").over(w).alias("previous_run_id"))
 
 
+@job
 def score_agreement(spark: SparkSession, sf_dir: str, top_cap: int = 10_000) -> DataFrame:
     """Each run against the previous run of its config: changes, differences, top-N overlap."""
     scores = dedup_scores(spark, sf_dir).select("run_id", "customer_id", "config_id",
@@ -154,6 +247,7 @@ def score_agreement(spark: SparkSession, sf_dir: str, top_cap: int = 10_000) ->
 # Stores
 
 
+@job
 def score_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every run's full score table by version, then read all versions back."""
     path = work_path(spark, "score_versions", dataset_key(sf_dir))
@@ -192,6 +286,7 @@ def publish_batches(scores: DataFrame, path: str) -> None:
     store.write_partitioned(batch_results(scores), path, ["config_id", "batch_date"])
 
 
+@job
 def batch_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_path(spark, "batch_results", dataset_key(sf_dir))
     publish_batches(dedup_scores(spark, sf_dir), path)
@@ -211,6 +306,7 @@ RETENTION_AS_OF = dt.date(2027, 4, 1)
 RETENTION_MONTHS = 12
 
 
+@job
 def batch_retention(spark: SparkSession, sf_dir: str, as_of: dt.date = RETENTION_AS_OF,
                     months: int = RETENTION_MONTHS) -> DataFrame:
     """Publish the batches, then drop every batch partition older than the retention period."""
@@ -226,6 +322,7 @@ def batch_retention(spark: SparkSession, sf_dir: str, as_of: dt.date = RETENTION
     return kept.groupBy("config_id", "batch_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
+@job
 def split_export(spark: SparkSession, sf_dir: str, max_rows: int = 10_000) -> DataFrame:
     """Export each version's ranked scores to its own folder, at most ``max_rows`` per file."""
     path = work_path(spark, "exports", dataset_key(sf_dir))
@@ -238,6 +335,7 @@ def split_export(spark: SparkSession, sf_dir: str, max_rows: int = 10_000) -> Da
 # Run log
 
 
+@job
 def run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Versions newest first per audience, with the audience's latest version and status.
 
@@ -257,6 +355,7 @@ def run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
         "latest_version_id", "latest_status")
 
 
+@job
 def quality_gate(spark: SparkSession, sf_dir: str, floor: float = 0.6, ceiling: float = 0.98,
                  max_fall: float = 0.05) -> DataFrame:
     """Flag completed runs with a low, suspiciously high or falling AUC; it only reports."""

@@ -13,6 +13,7 @@ from audience_engine.operators import rules as rl
 from audience_engine.operators import seeds as sd
 from audience_engine.plans.common import clean_customer_table, raw_customers
 from audience_engine.sources import tables
+from audience_engine.session import job
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ def configs_and_customers(spark: SparkSession, sf_dir: str, active_only: bool =
     return clean, configs, errors
 
 
+@job
 def rule_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean, configs, _ = configs_and_customers(spark, sf_dir, active_only=False)
     flags = rl.rule_flags(clean, configs, S.ID_COL)
@@ -38,6 +40,7 @@ def rule_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pos.unionByName(neg)
 
 
+@job
 def rule_column_exclusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     schema = raw_customers(spark, sf_dir).schema
     configs, _ = rl.load_configs(tables.seed_configs(spark, sf_dir), schema)
@@ -50,31 +53,37 @@ def _flags(spark: SparkSession, sf_dir: str, extra=()):
     return rl.rule_flags(clean, configs, S.ID_COL, extra), configs, clean
 
 
+@job
 def seed_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     flags, _, _ = _flags(spark, sf_dir)
     return sd.seed_labels(flags, S.ID_COL)
 
 
+@job
 def seed_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     flags, _, _ = _flags(spark, sf_dir)
     return sd.seed_overlap(flags, S.ID_COL)
 
 
+@job
 def seed_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     flags, _, _ = _flags(spark, sf_dir)
     return sd.seed_negatives(flags, S.ID_COL)
 
 
+@job
 def salted_sample(spark: SparkSession, sf_dir: str, n: int = SAMPLE_SIZE,
                   salt: str = S.SEED_SALT) -> DataFrame:
     return sd.salted_sample(clean_customer_table(spark, sf_dir), S.ID_COL, n, salt)
 
 
+@job
 def holdout_pool(spark: SparkSession, sf_dir: str, n: int = HOLDOUT_SIZE,
                  salt: str = HOLDOUT_SALT) -> DataFrame:
     return sd.holdout_split(clean_customer_table(spark, sf_dir), S.ID_COL, n, salt)
 
 
+@job
 def seed_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
     flags, configs, _ = _flags(spark, sf_dir)
     pos = flags.filter(rl.is_true(F.col("pos"))).select("config_id", S.ID_COL)
@@ -83,6 +92,7 @@ def seed_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
         "config_id", S.ID_COL, F.col("label").cast("int"))
 
 
+@job
 def pool_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Negatives drawn from customers outside the positive rule who are not cold starts."""
     clean, configs, _ = configs_and_customers(spark, sf_dir)

@@ -28,7 +28,7 @@ from audience_engine.operators.frame import (Roles, exclude_cold_starts, feature
                                              model_frame, training_frame)
 from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, raw_customers
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
-from audience_engine.session import dataset_key, work_path
+from audience_engine.session import dataset_key, job, work_path
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
 MODEL_TAG = "gbt-v2"
@@ -139,6 +139,7 @@ def saved_model(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.A
 # Jobs
 
 
+@job
 def train_audience_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = ensure_model(spark, sf_dir)
     i = m.info
@@ -149,12 +150,14 @@ def train_audience_model(spark: SparkSession, sf_dir: str) -> DataFrame:
         "average_precision double, accuracy double")
 
 
+@job
 def train_gbt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees with the minority class weighted by the majority/minority ratio."""
     m = ensure_model(spark, sf_dir, "weighted")
     return spark.createDataFrame([(m.rounds, m.info["auc"])], "trees bigint, test_auc double")
 
 
+@job
 def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = ensure_model(spark, sf_dir)
     best = m.info["best_round"]
@@ -162,6 +165,7 @@ def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_metric double, best boolean")
 
 
+@job
 def feature_importance(spark: SparkSession, sf_dir: str, top_n: int = 15) -> DataFrame:
     """The top encoded columns by Spark's gain-based importances, normalised to shares."""
     if not 1 <= top_n <= 500:
@@ -175,6 +179,7 @@ def feature_importance(spark: SparkSession, sf_dir: str, top_n: int = 15) -> Dat
     return spark.createDataFrame(rows, "rank int, name string, importance double")
 
 
+@job
 def one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded vector's slots over all features of the labelled frame."""
     frame = training_frame(raw_customers(spark, sf_dir))
@@ -184,6 +189,7 @@ def one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(enc.slots(), "slot int, feature string, level string, name string")
 
 
+@job
 def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = training_frame(raw_customers(spark, sf_dir))
     counts = sp.class_counts(frame)
@@ -192,11 +198,13 @@ def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  "label bigint, rows bigint, weight double")
 
 
+@job
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = training_frame(raw_customers(spark, sf_dir))
     return sp.stratified_split(frame, SEED, 0.2).select(S.MODEL_ID_COL, S.LABEL_COL, "split")
 
 
+@job
 def split_oot(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = training_frame(raw_customers(spark, sf_dir))
     is_oot = F.col(S.SNAPSHOT_COL) >= F.lit(LATEST_SNAPSHOT)
@@ -206,6 +214,7 @@ def split_oot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rest.select(*cols).unionByName(oot.select(*cols))
 
 
+@job
 def predict_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = ensure_model(spark, sf_dir)
     clean = clean_customer_table(spark, sf_dir)
@@ -232,12 +241,14 @@ def score_frame(model: md.AudienceModel, candidates: DataFrame, id_col: str = S.
     return rank_predictions(model.predict(warm, keep=(id_col,)), id_col, threshold)
 
 
+@job
 def score_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     ensure_model(spark, sf_dir)
     model = saved_model(spark, sf_dir)
     return score_frame(model, clean_customer_table(spark, sf_dir))
 
 
+@job
 def evaluate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = ensure_model(spark, sf_dir)
     clean = clean_customer_table(spark, sf_dir)
@@ -253,6 +264,7 @@ def evaluate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
         "accuracy double")
 
 
+@job
 def leakage_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test AUC of the same fit with and without the suspect column."""
     rows = []

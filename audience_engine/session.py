@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -84,3 +85,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job(fn):
+    """Mark a function of (spark, input folder) as a job: it runs with the session
+    settings above (UTC time zone, adaptive execution)."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, sf_dir: str, *args, **kwargs):
+        apply_defaults(spark)
+        return fn(spark, sf_dir, *args, **kwargs)
+    return run
