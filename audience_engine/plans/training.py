@@ -112,6 +112,12 @@ def ensure_model(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.
     path = model_path(spark, sf_dir, variant)
     if md.path_exists(spark, f"{path}/meta/_SUCCESS"):
         return md.AudienceModel.load(spark, path)
+    return fit_and_save(spark, sf_dir, variant)
+
+
+def fit_and_save(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.AudienceModel:
+    """Fit the model variant on this input and save it, replacing an earlier fit."""
+    path = model_path(spark, sf_dir, variant)
     raw = raw_customers(spark, sf_dir)
     if variant == "with_suspects":
         settings = TrainSettings(allow=("ResponsePropensity",))
@@ -141,7 +147,8 @@ def saved_model(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.A
 
 @job
 def train_audience_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    m = ensure_model(spark, sf_dir)
+    """Fit, evaluate and save the audience model; later scoring jobs reuse the saved fit."""
+    m = fit_and_save(spark, sf_dir)
     i = m.info
     return spark.createDataFrame(
         [(i["train_rows"], i["test_rows"], i["features_kept"], i["auc"], i["average_precision"],
