@@ -133,7 +133,8 @@ def lift_at_k(df: DataFrame, group_cols: Sequence[str], id_col: str, score: str
     j = pos.join(totals, list(group_cols)) if group_cols else pos.crossJoin(totals)
     parts = []
     for pct in pcts:
-        k = F.ceil(F.lit(pct / 100.0) * F.col("_n"))
+        # ceil(pct% × n) in integer arithmetic: 0.05 × 100 is not exactly 5 in floating point.
+        k = F.floor((F.col("_n") * F.lit(int(pct)) + F.lit(99)) / F.lit(100))
         parts.append(j.filter(F.col("position") <= k).groupBy(*group_cols).agg(
             F.lit(pct).alias("pct"), F.count(F.lit(1)).alias("top_rows"),
             F.avg(F.col(label).cast("double")).alias("top_positive_rate"),

@@ -174,10 +174,10 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
                             patience: int = PATIENCE, **overrides):
     """Boosted trees with early stopping on an inner validation split.
 
-    Spark cannot continue a fitted ensemble, so the fit runs in at most two
-    steps: fit ``2 × patience`` rounds and score every round on
-    ``valid_rows``; only when the patience window is not yet exhausted refit
-    with the full round cap.  The final model is refitted at the best round count;
+    Spark cannot continue a fitted ensemble, so the fit grows in steps: fit
+    ``2 × patience`` rounds and score every round on ``valid_rows``; while the
+    patience window is not yet exhausted, refit with twice as many rounds, up
+    to the cap.  The final model is refitted at the best round count;
     the same seed reproduces the same first trees, so it keeps exactly the best
     round's trees.
     """
@@ -192,7 +192,7 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
         curve, best = early_stopping_curve(losses, patience, cap)
         if len(curve) < rounds or rounds - best >= patience or rounds >= cap:
             break
-        rounds = cap
+        rounds = min(cap, 2 * rounds)
     if best != rounds:
         model = gbt(weight_col, **{**overrides, "maxIter": best}).fit(fit_w)
     return model, curve, best

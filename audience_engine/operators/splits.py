@@ -40,9 +40,10 @@ def class_counts(df: DataFrame, label: str = S.LABEL_COL) -> dict:
 
 
 def numbered(df: DataFrame, seed: int, label: str = S.LABEL_COL,
-             tie_breakers: Sequence[str] = (S.MODEL_ID_COL,)) -> DataFrame:
+             tie_breakers: Sequence[str] = (S.MODEL_ID_COL,),
+             hash_columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row within its class in hash order."""
-    h = row_hash(df, seed)
+    h = row_hash(df, seed, hash_columns)
     with_h = df.withColumn("_h", h)
     order = [F.col("_h").asc(), *[col(t).asc() for t in tie_breakers if t in df.columns]]
     return ordering.positions(with_h, [label], ordering.hash64_bucket(F.col("_h")), order,
@@ -50,15 +51,16 @@ def numbered(df: DataFrame, seed: int, label: str = S.LABEL_COL,
 
 
 def stratified_split(df: DataFrame, seed: int = 42, test_size: float = 0.2,
-                     label: str = S.LABEL_COL) -> DataFrame:
+                     label: str = S.LABEL_COL, hash_columns: Sequence[str] | None = None
+                     ) -> DataFrame:
     """Add ``split`` ('train' or 'test'); ceil(test_size × n) test rows, each class within
-    one row of its share."""
+    one row of its share.  ``hash_columns`` (default: all) are the row content hashed."""
     counts = class_counts(df, label)
     n = sum(counts.values())
     quotas = _apportion(counts, test_size, math.ceil(test_size * n))
     q = df.sparkSession.createDataFrame([(k, v) for k, v in quotas.items()],
                                         f"{label} {df.schema[label].dataType.simpleString()}, _q long")
-    num = numbered(df, seed, label).join(F.broadcast(q), label)
+    num = numbered(df, seed, label, hash_columns=hash_columns).join(F.broadcast(q), label)
     return num.withColumn("split", F.when(F.col("_pos") <= F.col("_q"), F.lit("test"))
                           .otherwise(F.lit("train"))).drop("_pos", "_q")
 

@@ -31,7 +31,7 @@ from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
-MODEL_TAG = "gbt-v2"
+MODEL_TAG = "gbt-v4"
 SEED = 42
 
 
@@ -61,8 +61,13 @@ def test_metrics(pred: DataFrame) -> dict:
 
 def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainSettings()
                 ) -> md.AudienceModel:
-    """Fit the audience model on a labelled model frame; returns it with its metrics."""
-    split = sp.stratified_split(frame, settings.seed, settings.test_size) \
+    """Fit the audience model on a labelled model frame; returns it with its metrics.
+
+    Columns let through on purpose (``settings.allow``) are left out of the row
+    hash, so a variant with them splits the same rows as one without.
+    """
+    hashed = [c for c in frame.columns if c not in set(settings.allow)]
+    split = sp.stratified_split(frame, settings.seed, settings.test_size, hash_columns=hashed) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.filter(F.col("split") == "train").drop("split")
@@ -80,7 +85,7 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
         encoding = md.Encoding([f for f in roles.numeric if f in kept_set], kept_cat,
                                md.collect_levels(cleaned_train, kept_cat))
         staged = md.AudienceModel(cleaning, encoding, kept, None, 0)
-        inner = sp.stratified_split(train, settings.seed + 1, 0.2)
+        inner = sp.stratified_split(train, settings.seed + 1, 0.2, hash_columns=hashed)
         vec = staged.features_frame(inner, keep=(S.LABEL_COL, "split")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         weights = sp.class_weights(train) if settings.class_weighted else None
