@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.columns import (col, missing, shortest_repr,
                                                unbiased_skewness)
+from audience_engine.operators.quantiles import quantile_arrays
 
 
 @dataclass
@@ -142,10 +143,11 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
         stats = long.groupBy("feature").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("n"),
-            F.skewness("value").alias("g1"),
-            F.percentile("value", F.lit(S.CAP_QUANTILE)).alias("p99"))
-        stats = stats.select("feature", "rows", "n", "p99",
-                             unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
+            F.skewness("value").alias("g1"))
+        p99 = quantile_arrays(long, [S.CAP_QUANTILE]).select(
+            "feature", F.col("quantiles")[0].alias("p99"))
+        stats = stats.join(p99, "feature", "left").select(
+            "feature", "rows", "n", "p99", unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
         rows = {r["feature"]: r for r in stats.collect()}
         caps = {}
         for name in numeric:
@@ -165,9 +167,11 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             F.count(F.lit(1)).alias("f"), F.sum("over").alias("over"))
         fills = freq.groupBy("feature").agg(
             F.sum("over").alias("outliers"),
-            F.percentile("capped", F.lit(0.5), F.col("f")).alias("median"),
             (F.sum(F.col("capped") * F.col("f")) / F.sum("f")).alias("mean"),
             F.min_by("capped", F.struct(-F.col("f"), F.col("capped"))).alias("mode"))
+        medians = quantile_arrays(freq, [0.5], value="capped", weight="f").select(
+            "feature", F.col("quantiles")[0].alias("median"))
+        fills = fills.join(medians, "feature", "left")
         fill_rows = {r["feature"]: r for r in fills.collect()}
         for name in numeric:
             r = rows[name]

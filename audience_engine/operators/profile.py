@@ -20,6 +20,7 @@ from audience_engine import settings as S
 from audience_engine.functions.columns import (col, is_floating, is_numeric, missing,
                                                round_half_even, unbiased_kurtosis,
                                                unbiased_skewness)
+from audience_engine.operators.quantiles import quantile_arrays
 
 MISSING_LEVEL = "Missing(NaN)"
 PERCENTILES = (("p1", 0.01), ("p5", 0.05), ("p10", 0.1), ("p25", 0.25), ("p50", 0.5),
@@ -123,8 +124,8 @@ def numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def numeric_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Per numeric column: counts, distinct count, moments and nine percentiles.
 
-    Exact percentiles (the default) are taken over (value, frequency) pairs, so
-    their memory grows with a column's distinct values, not its rows.  With
+    Exact percentiles (the default) come from operators.quantiles, which sorts
+    only the few value ranges holding the needed order statistics.  With
     ``approx_accuracy`` the percentiles come from ``percentile_approx`` in one
     bounded-memory pass instead, and the distinct count is dropped.
     """
@@ -138,10 +139,10 @@ def numeric_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataFram
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
     if approx_accuracy is None:
         freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("f"))
-        quant = freq.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("unique_count"),
-            F.expr("percentile(value, array(0.01,0.05,0.1,0.25,0.5,0.75,0.9,0.95,0.99), f)")
-            .alias("_p"))
+        distinct = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+        pcts = quantile_arrays(freq, [q for _, q in PERCENTILES], key="column_name",
+                               weight="f").withColumnRenamed("quantiles", "_p")
+        quant = distinct.join(pcts, "column_name", "left")
     else:
         quant = long.groupBy("column_name").agg(
             F.lit(None).cast("long").alias("unique_count"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.columns import col, interval_label, missing
 from audience_engine.operators.frame import Roles
+from audience_engine.operators.quantiles import quantile_arrays
 
 # Quantile levels of ten equal-frequency bins: 0, 0.1, ..., 1 spaced as i * 0.1.
 def quantile_levels(n_bins: int = S.N_BINS) -> list[float]:
@@ -58,14 +59,14 @@ def quantile_edges(long: DataFrame, n_bins: int = S.N_BINS,
                    approx_accuracy: int | None = None) -> dict[str, list[float]]:
     """Per feature: the distinct quantile edges at 0, 1/n, ..., 1.
 
-    Exact edges interpolate linearly between order statistics and are taken
-    over (value, frequency) pairs; approximate ones come from
+    Exact edges interpolate linearly between order statistics (see
+    operators.quantiles, which never sorts a whole column in one task);
+    approximate ones come from
     ``percentile_approx`` with rank error at most 1/accuracy.
     """
     levels = F.array(*[F.lit(q) for q in quantile_levels(n_bins)])
     if approx_accuracy is None:
-        freq = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("f"))
-        edges = freq.groupBy("feature").agg(F.percentile("value", levels, F.col("f")).alias("e"))
+        edges = quantile_arrays(long, quantile_levels(n_bins)).withColumnRenamed("quantiles", "e")
     else:
         edges = long.groupBy("feature").agg(
             F.percentile_approx("value", levels, approx_accuracy).alias("e"))

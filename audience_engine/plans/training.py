@@ -31,7 +31,7 @@ from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
-MODEL_TAG = "gbt-v4"
+MODEL_TAG = "gbt-v5"
 SEED = 42
 
 
