@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import (activity_total, col, cold_start, is_numeric,
-                                               quote)
+from audience_engine.functions.columns import activity_total, col, cold_start, is_numeric
 
 
 class LeakageError(ValueError):
@@ -119,18 +118,26 @@ def entity_ids(raw: DataFrame, id_col: str | None = S.ID_COL,
                keep: Sequence[str] = (S.SNAPSHOT_COL,)) -> DataFrame:
     """The id column as text; without one, 'row-<i>' by stored row position.
 
-    The positional id uses ``zipWithIndex``-style numbering from
-    ``monotonically_increasing_id`` ranks, fixed by the file order of the scan;
-    materialise it once and reuse it so it never shifts.
+    Positions are 0-based in the scan's file order: each row's
+    ``monotonically_increasing_id`` holds its partition and its index inside
+    the partition, and a small table of rows per partition gives each
+    partition's offset.  Materialise the result once and reuse it so the ids
+    never shift.
     """
     others = [col(c) for c in keep if c in raw.columns]
     if id_col and id_col in raw.columns:
         return raw.select(col(id_col).cast("string").alias(S.MODEL_ID_COL), *others)
-    numbered = raw.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    schema = T.StructType([*raw.schema.fields, T.StructField("_row", T.LongType(), False)])
-    indexed = raw.sparkSession.createDataFrame(numbered, schema)
-    return indexed.select(F.concat(F.lit("row-"), F.col("_row").cast("string"))
-                          .alias(S.MODEL_ID_COL), *others)
+    tagged = raw.select(*others, F.spark_partition_id().alias("_part"),
+                        F.monotonically_increasing_id().alias("_mid"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per input partition: a table bounded by the partition count.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        F.concat(F.lit("row-"), (F.col("_offset") + local).cast("string")).alias(S.MODEL_ID_COL),
+        *[col(c) for c in keep if c in raw.columns])
 
 
 def cold_start_flags(raw: DataFrame, id_col: str = S.ID_COL,
@@ -161,7 +168,3 @@ def align_columns(df: DataFrame, trained: Sequence[str], keep: Sequence[str] = (
     for name in trained:
         out.append(col(name) if name in df.columns else F.lit(0).alias(name))
     return df.select(*out), absent
-
-
-def null_safe_key(name: str) -> str:
-    return quote(name)

@@ -146,3 +146,22 @@ def lift_at_k(df: DataFrame, group_cols: Sequence[str], id_col: str, score: str
                       F.col("top_rows").cast("long").alias("top_rows"), "top_positive_rate",
                       F.when(F.col("_rate") > 0, F.col("top_positive_rate") / F.col("_rate"))
                       .alias("lift"))
+
+
+def curve_summary(df: DataFrame, group_cols: Sequence[str], score: str = "score",
+                  label: str = "label") -> DataFrame:
+    """AUC, average precision and KS of each group from one running-sum curve."""
+    c = curve(df, group_cols, score, label)
+    contrib = F.col("pos") * (F.col("N") - F.col("cum_neg") + 0.5 * F.col("neg"))
+    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    gap = F.abs(F.col("cum_pos") / F.col("P") - F.col("cum_neg") / F.col("N"))
+    agg = c.groupBy(*group_cols).agg(
+        F.first("P").alias("positives"), F.first("N").alias("negatives"),
+        F.sum(contrib).alias("_auc"), F.sum(F.col("pos") / F.col("P") * precision).alias("_ap"),
+        F.max(F.when((F.col("P") > 0) & (F.col("N") > 0), gap)).alias("_ks"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return agg.select(*group_cols, "positives", "negatives",
+                      F.when(both, F.col("_auc") / (F.col("positives").cast("double")
+                                                    * F.col("negatives"))).alias("auc"),
+                      F.when(F.col("positives") > 0, F.col("_ap")).alias("ap"),
+                      F.when(both, F.col("_ks")).alias("ks"))

@@ -175,7 +175,7 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
     """Boosted trees with early stopping on an inner validation split.
 
     Spark cannot continue a fitted ensemble, so the fit grows in steps: fit
-    ``2 × patience`` rounds and score every round on ``valid_rows``; while the
+    ``1.5 × patience`` rounds and score every round on ``valid_rows``; while the
     patience window is not yet exhausted, refit with twice as many rounds, up
     to the cap.  The final model is refitted at the best round count;
     the same seed reproduces the same first trees, so it keeps exactly the best
@@ -185,7 +185,7 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
     weight_col = "weight" if weights else None
     fit_w = with_weights(fit_rows, weights) if weights else fit_rows
     valid_w = with_weights(valid_rows, weights) if weights else valid_rows
-    rounds = min(cap, 2 * patience)
+    rounds = min(cap, patience + patience // 2)
     while True:
         model = gbt(weight_col, **{**overrides, "maxIter": rounds}).fit(fit_w)
         losses = model.evaluateEachIteration(valid_w)

@@ -60,22 +60,25 @@ def positions(df: DataFrame, group_cols: Sequence[str], bucket: Column,
         .drop("_before", BUCKET)
 
 
-def competition_ranks(df: DataFrame, group_cols: Sequence[str], bucket: Column,
-                      order_cols: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add ``name``: 1 + rows of the group strictly ahead in the order (ties share a rank).
-
-    Tied rows must fall in one bucket, which holds when the bucket is a
-    function of the ordering value.
+def competition_ranks(df: DataFrame, group_cols: Sequence[str], bucket: Column, value: str,
+                      descending: bool = True, name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 + rows of the group strictly ahead in ``value`` order (ties share a rank).
+
+    Rows are first collapsed to one row per distinct (group, value), so a value
+    shared by a third of all rows is one row here; running counts over the
+    distinct values (bucketed as in ``positions``) give each value its rank,
+    which is joined back.  ``bucket`` must be a function of the value, ascending
+    in the ranking order.
     """
     b = df.withColumn(BUCKET, bucket)
-    keys = [*group_cols, BUCKET]
-    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    joined = _join_offsets(b, offsets, keys)
-    w2 = Window.partitionBy(*keys).orderBy(*order_cols)
-    return joined.withColumn(name, (F.col("_before") + F.rank().over(w2)).cast("long")) \
-        .drop("_before", BUCKET)
+    keys = [*group_cols, BUCKET, value]
+    per_value = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    cum = running_sums(per_value.withColumnRenamed(BUCKET, "_vb"), group_cols, F.col("_vb"),
+                       [order], ["_n"], prefix="_cum")
+    ranks = cum.select(*group_cols, F.col("_vb").alias(BUCKET), value,
+                       (F.col("_cum_n") - F.col("_n") + 1).cast("long").alias(name))
+    return _join_offsets(b, ranks, keys).drop(BUCKET)
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], bucket: Column,

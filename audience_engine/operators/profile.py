@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import (col, is_floating, is_numeric, missing,
+from audience_engine.functions.columns import (col, is_numeric, missing,
                                                round_half_even, unbiased_kurtosis,
                                                unbiased_skewness)
 from audience_engine.operators.quantiles import quantile_arrays

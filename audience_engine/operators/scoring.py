@@ -36,8 +36,8 @@ def competition_rank(scores: DataFrame, run: str = RUN, customer: str = CUSTOMER
                      score: str = SCORE) -> DataFrame:
     """RANK() and PERCENT_RANK() of the raw score, descending, per run."""
     base = scores.select(run, customer, score)
-    ranked = ordering.competition_ranks(base, [run], desc_score_bucket(F.col(score)),
-                                        [F.col(score).desc()], name="score_rank")
+    ranked = ordering.competition_ranks(base, [run], desc_score_bucket(F.col(score)), score,
+                                        name="score_rank")
     sizes = base.groupBy(run).agg(F.count(F.lit(1)).alias("_n"))
     j = ranked.join(sizes, run)
     pct = F.when(F.col("_n") > 1, (F.col("score_rank") - 1) / (F.col("_n") - 1)).otherwise(0.0)

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import cold_start, round_half_even
+from audience_engine.functions.columns import cold_start
 from audience_engine.operators import candidates as cd
-from audience_engine.operators import metrics as mt
 from audience_engine.operators import rules as rl
 from audience_engine.operators import scoring as sc
 from audience_engine.operators import seeds as sd
 from audience_engine.operators.frame import Adapter, feature_roles, model_frame
-from audience_engine.operators.model import AudienceModel, path_exists
+from audience_engine.operators.model import AudienceModel
 from audience_engine.plans import training as tr
 from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, dedup_scores
 from audience_engine.plans.scores import publish_batches, read_batches

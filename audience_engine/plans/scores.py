@@ -270,7 +270,7 @@ def batch_results(scores: DataFrame) -> DataFrame:
     base = rows.select("config_id", "batch_date", "customer_id", dec.alias("similarity_score"))
     bucket = (-F.floor(F.col("similarity_score").cast("double") * S.SCORE_GRID)).cast("long")
     ranked = ordering.competition_ranks(base, ["config_id", "batch_date"], bucket,
-                                        [F.col("similarity_score").desc()], name="score_rank")
+                                        "similarity_score", name="score_rank")
     sizes = base.groupBy("config_id", "batch_date").agg(F.count(F.lit(1)).alias("_n"))
     j = ranked.join(sizes, ["config_id", "batch_date"])
     pct = F.when(F.col("_n") > 1, (F.col("score_rank") - 1).cast("decimal(20,0)")

@@ -31,7 +31,7 @@ from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
-MODEL_TAG = "gbt-v5"
+MODEL_TAG = "gbt-v6"
 SEED = 42
 
 
@@ -48,13 +48,16 @@ class TrainSettings:
 
 
 def test_metrics(pred: DataFrame) -> dict:
-    """AUC, average precision, KS and accuracy at score > 0.5 of (score, label) rows."""
-    auc = mt.roc_auc(pred, []).first()
-    ks = mt.ks_statistic(pred, []).first()
-    ap = mt.average_precision(pred, []).first()
+    """AUC, average precision, KS and accuracy at score > 0.5 of (score, label) rows.
+
+    The predictions are materialised once, so the model is applied a single time.
+    """
+    pred = pred.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = mt.curve_summary(pred, []).first()
     cm = mt.confusion(pred, []).first()
+    pred.unpersist()
     total = cm["tn"] + cm["fp"] + cm["fn"] + cm["tp"]
-    return {"auc": auc["auc"], "average_precision": ap["ap"], "ks": ks["ks"],
+    return {"auc": summary["auc"], "average_precision": summary["ap"], "ks": summary["ks"],
             "accuracy": (cm["tn"] + cm["tp"]) / total if total else 0.0,
             "tn": cm["tn"], "fp": cm["fp"], "fn": cm["fn"], "tp": cm["tp"], "rows": total}
 

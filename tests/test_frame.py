@@ -5,7 +5,7 @@ from audience_engine.operators import frame as fr
 
 
 def adapter_rows(spark):
-    # The three-row adapter table: all columns non-null.
+    # Three made-up customers for the test; all columns non-null.
     return spark.createDataFrame(
         [("CIF1", 30, 50000, 10, 2, 3, 1, 0.8, 0.9, 1),
          ("CIF2", 40, 80000, 0, 0, 0, 0, 0.2, 0.1, 0),
@@ -62,3 +62,9 @@ def test_entity_ids_fall_back_to_row_positions(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "x long").coalesce(1)
     ids = [r.client_id for r in fr.entity_ids(df, id_col=None, keep=()).collect()]
     assert ids == ["row-0", "row-1", "row-2"]
+
+
+def test_positional_ids_are_dense_over_many_partitions(spark):
+    df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 3).alias("x"))
+    ids = [r.client_id for r in fr.entity_ids(df, id_col=None, keep=()).collect()]
+    assert sorted(ids) == sorted(f"row-{i}" for i in range(1000))

@@ -1,7 +1,6 @@
 """End-to-end model checks on the smallest tables: train, save, reload, score."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from audience_engine.operators.frame import LeakageError
 from audience_engine.operators.model import check_features

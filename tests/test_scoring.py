@@ -2,7 +2,6 @@ import random
 
 import duckdb
 import pandas as pd
-from pyspark.sql import functions as F
 
 from audience_engine.operators import scoring as sc
 from audience_engine.plans import scores as plans

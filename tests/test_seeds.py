@@ -1,6 +1,5 @@
 import zlib
 
-from pyspark.sql import functions as F
 
 from audience_engine.operators import seeds as sd
 

@@ -1,5 +1,4 @@
 import math
-import time
 
 from pyspark.sql import functions as F
 

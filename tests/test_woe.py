@@ -2,7 +2,6 @@ import math
 import random
 
 import numpy as np
-import pandas as pd
 
 from audience_engine.operators import woe
 from audience_engine.operators.frame import Roles
@@ -78,3 +77,17 @@ def test_selection_reason_precedence(spark):
     assert got["m"] == (True, None)
     assert got["same"][1].startswith("High identical rate (100.00% > 0.5)")
     assert got["ok"] == (False, "Force removed (user-specified)")
+
+
+def test_ranged_exact_quantiles_match_numpy(spark, monkeypatch):
+    from audience_engine.operators import quantiles as qt
+    monkeypatch.setattr(qt, "MAX_DISTINCT_IN_TASK", 5)
+    rng = random.Random(4)
+    rows = [("a", rng.lognormvariate(0, 2)) for _ in range(3000)]
+    rows += [("b", float(rng.randint(0, 9))) for _ in range(2000)] + [("c", 1.0), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "feature string, value double")
+    levels = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    got = {r.feature: r.quantiles for r in qt.quantile_arrays(df, levels).collect()}
+    for key in "abc":
+        values = [v for f, v in rows if f == key]
+        assert np.allclose(got[key], [np.quantile(values, q) for q in levels], rtol=1e-12)
