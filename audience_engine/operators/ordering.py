@@ -2,12 +2,13 @@
 
 A window partitioned by a group alone sends each group to one task; a run of
 a billion scores, or the two classes of a split, would then be sorted by a
-single core.  Here every row also carries a bucket that is monotone in the
-sort order (a score grid cell, or the top bits of a hash).  The rows per
-(group, bucket) are counted, running offsets are taken over that small table,
-and the window runs per (group, bucket), so the work spreads over as many
-tasks as there are buckets.  Adaptive execution broadcasts the offsets when
-their measured size is small and shuffles them otherwise.
+single core.  Positions use a range-partitioned sort with per-partition
+offsets.  Ranks and running sums first collapse ties to one row per distinct
+value, then give every row a bucket that is monotone in the sort order (a
+score grid cell); the rows per (group, bucket) are counted, running offsets
+are taken over that small table, and the window runs per (group, bucket).
+Adaptive execution broadcasts the offset tables when their measured size is
+small and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -19,16 +20,6 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
-# Buckets of a 32-bit unsigned hash (CRC-32): top 12 bits, 4,096 buckets.
-def crc_bucket(crc: Column) -> Column:
-    return F.shiftright(crc, 20)
-
-
-# Buckets of a signed 64-bit hash: top 12 bits, 4,096 buckets, monotone in the value.
-def hash64_bucket(h: Column) -> Column:
-    return F.shiftright(h, 52)
-
-
 def _join_offsets(df: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     renamed = offsets
@@ -41,23 +32,32 @@ def _join_offsets(df: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> Dat
     return joined.drop(*[f"_o_{k}" for k in keys])
 
 
-def positions(df: DataFrame, group_cols: Sequence[str], bucket: Column,
-              order_cols: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group.
+def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
+              name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group, in ``order_cols`` order.
 
-    ``bucket`` must be ascending in the order given by ``order_cols``.
-    Positions are distinct (a row_number), so ``order_cols`` should end with a
-    unique tie-breaker for a repeatable result.
+    The rows are range-partitioned on (group, ordering key), which Spark
+    balances by sampling the full key, so even a group or a tied value
+    holding a third of all rows is split across many tasks (the tie-breaking
+    columns separate it).  Each sorted partition numbers its rows with
+    ``monotonically_increasing_id``; a small table of rows per (partition,
+    group) gives every partition's offset within its group.  Positions are
+    distinct, so ``order_cols`` should end with a unique tie-breaker for a
+    repeatable result.
     """
-    b = df.withColumn(BUCKET, bucket)
-    keys = [*group_cols, BUCKET]
-    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    joined = _join_offsets(b, offsets, keys)
-    w2 = Window.partitionBy(*keys).orderBy(*order_cols)
-    return joined.withColumn(name, (F.col("_before") + F.row_number().over(w2)).cast("long")) \
-        .drop("_before", BUCKET)
+    keys = [F.col(g).asc() for g in group_cols] + list(order_cols)
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_p"),
+                            F.monotonically_increasing_id().alias("_m"))
+    per_part = tagged.groupBy("_p", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
+                                                     F.min("_m").alias("_m0"))
+    w = Window.partitionBy(*group_cols).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group present in it): bounded by partitions + groups.
+    offsets = per_part.select("_p", *group_cols, "_m0",
+                              F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    joined = _join_offsets(tagged, offsets, ["_p", *group_cols])
+    pos = F.col("_before") + (F.col("_m") - F.col("_m0")) + 1
+    return joined.withColumn(name, pos.cast("long")).drop("_p", "_m", "_m0", "_before")
 
 
 def competition_ranks(df: DataFrame, group_cols: Sequence[str], bucket: Column, value: str,

@@ -26,8 +26,7 @@ def rank_scores(scores: DataFrame, run: str = RUN, customer: str = CUSTOMER,
     """Round to 4 decimals (half to even) and number 1..n per run by rounded score
     descending, ties by customer id ascending."""
     r = scores.select(run, customer, round_half_even(F.col(score)).alias(score))
-    bucket = (F.lit(S.SCORE_GRID) - score_grid(F.col(score))).cast("long")
-    ranked = ordering.positions(r, [run], bucket, [F.col(score).desc(), F.col(customer).asc()],
+    ranked = ordering.positions(r, [run], [F.col(score).desc(), F.col(customer).asc()],
                                 name="rank")
     return ranked.select(run, customer, score, "rank")
 

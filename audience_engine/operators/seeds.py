@@ -2,9 +2,9 @@
 
 Salted samples order customers by the unsigned CRC-32 of the id followed by
 a salt (ties by id), so the draw is the same on every run and partitioning.
-Positions in that order come from ordering.positions, which splits each
-config by hash buckets, so even a config that matches a third of all
-customers is numbered by many tasks.
+Positions in that order come from ordering.positions, a range-partitioned
+sort, so even a config that matches a third of all customers is numbered by
+many tasks.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def salted_positions(df: DataFrame, id_col: str, salt: str, group_cols=(),
                      name: str = "position") -> DataFrame:
     crc = salted_crc(col(id_col), salt)
     with_crc = df.withColumn("crc", crc)
-    return ordering.positions(with_crc, list(group_cols), ordering.crc_bucket(F.col("crc")),
-                              [F.col("crc").asc(), col(id_col).asc()], name=name)
+    return ordering.positions(with_crc, list(group_cols), [F.col("crc").asc(), col(id_col).asc()],
+                              name=name)
 
 
 def salted_sample(ids: DataFrame, id_col: str, n: int, salt: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``randomSplit`` and ``sampleBy`` give approximate sizes that depend on the
 partitioning.  Here every row gets xxhash64(seed, row content); rows are
-numbered per class in hash order (bucketed, so a class is numbered by many
-tasks) and cut at exact per-class quotas computed from the class counts.
+numbered per class in hash order (a range-partitioned sort, so a class is
+numbered by many tasks) and cut at exact per-class quotas computed from the
+class counts.
 """
 
 from __future__ import annotations
@@ -46,8 +47,7 @@ def numbered(df: DataFrame, seed: int, label: str = S.LABEL_COL,
     h = row_hash(df, seed, hash_columns)
     with_h = df.withColumn("_h", h)
     order = [F.col("_h").asc(), *[col(t).asc() for t in tie_breakers if t in df.columns]]
-    return ordering.positions(with_h, [label], ordering.hash64_bucket(F.col("_h")), order,
-                              name="_pos").drop("_h")
+    return ordering.positions(with_h, [label], order, name="_pos").drop("_h")
 
 
 def stratified_split(df: DataFrame, seed: int = 42, test_size: float = 0.2,

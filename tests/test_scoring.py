@@ -93,3 +93,11 @@ def test_batch_publish_is_idempotent(spark, sf01):
     keys = ["config_id", "batch_date", "customer_id"]
     _same(first, second, keys)
     assert not first.duplicated(keys).any()
+
+
+def test_a_third_of_a_run_tied_on_one_score_is_ranked_by_id(spark):
+    rows = [("r", f"c{i:05d}", 0.5 if i % 3 == 0 else (i % 97) / 97.0) for i in range(6000)]
+    df = spark.createDataFrame(rows, "run_id string, customer_id string, similarity_score double")
+    ranked = sc.rank_scores(df.repartition(9)).toPandas()
+    ordered = ranked.sort_values(["similarity_score", "customer_id"], ascending=[False, True])
+    assert list(ordered["rank"]) == list(range(1, 6001))

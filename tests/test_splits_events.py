@@ -68,3 +68,24 @@ def test_streaming_ingest_survives_a_restart(spark, sf001, tmp_path):
     batch = ev.event_table(spark.read.parquet(source)).orderBy("event_id").toPandas()
     assert list(first["event_id"]) == list(batch["event_id"])
     assert first["event_id"].is_unique
+
+
+def test_streaming_daily_activity_equals_the_batch_definition(spark, sf001, tmp_path):
+    source = f"{sf001}/activity_events.parquet"
+    table, ck = str(tmp_path / "daily"), str(tmp_path / "ck")
+    st.daily_activity_stream(spark, source, table, ck).awaitTermination()
+    got = st.read_daily_activity(spark, table).toPandas()
+    events = ev.event_table(spark.read.parquet(source))
+    on_time = events.filter(F.col("ingested_at") <= F.col("event_ts") + F.expr("INTERVAL 7 DAYS"))
+    want = on_time.groupBy("client_id", F.to_date("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "app login").alias("logins"),
+        F.sum("amount").alias("amount_sum")).toPandas()
+    key = ["client_id", "day"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want[got.columns].sort_values(key).reset_index(drop=True)
+    assert len(got) == len(want)
+    assert (got[key] == want[key]).all().all()
+    assert (got["events"] == want["events"]).all() and (got["logins"] == want["logins"]).all()
+    diff = (got["amount_sum"].fillna(0) - want["amount_sum"].fillna(0)).abs().max()
+    assert diff < 1e-6
