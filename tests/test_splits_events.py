@@ -89,3 +89,12 @@ def test_streaming_daily_activity_equals_the_batch_definition(spark, sf001, tmp_
     assert (got["events"] == want["events"]).all() and (got["logins"] == want["logins"]).all()
     diff = (got["amount_sum"].fillna(0) - want["amount_sum"].fillna(0)).abs().max()
     assert diff < 1e-6
+
+
+def test_split_is_the_same_when_materialised(spark):
+    df = frame(spark, 3001)
+    plain = sp.stratified_split(df, 42).toPandas().sort_values("client_id")
+    cached = sp.stratified_split(df, 42).persist()
+    again = cached.toPandas().sort_values("client_id")
+    cached.unpersist()
+    assert list(plain["split"]) == list(again["split"])
