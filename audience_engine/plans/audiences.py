@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -172,7 +173,7 @@ SEED_TARGET = "seed_label"
 
 
 def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFrame,
-                batch_date: dt.date, result_path: str) -> tuple:
+                batch_date: dt.date, result_path: str, publish_lock: threading.Lock) -> tuple:
     pos = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 1)).count()
     neg = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 0)).count()
     if pos + neg < MIN_SEEDS:
@@ -194,10 +195,13 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
                          F.col(S.ID_COL).alias("customer_id"),
                          F.col("probability").alias("similarity_score"),
                          F.current_timestamp().alias("scored_at"))
-    publish_batches(scores, result_path)
-    published = read_batches(spark, result_path).filter(
-        (F.col("config_id") == config.config_id) & (F.col("batch_date") == F.lit(batch_date)))
-    result_count = published.count()
+    # Configs train in parallel but share one result table: writes and the read-back
+    # of the written batch happen one config at a time.
+    with publish_lock:
+        publish_batches(scores, result_path)
+        published = read_batches(spark, result_path).filter(
+            (F.col("config_id") == config.config_id) & (F.col("batch_date") == F.lit(batch_date)))
+        result_count = published.count()
     candidate_count = candidates.count()
     ks = model.info.get("ks")
     return (config.config_id, "success", pos, neg, candidate_count, result_count,
@@ -219,10 +223,12 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
         .persist(StorageLevel.MEMORY_AND_DISK)
     root = work_path(spark, "seed_batches", dataset_key(sf_dir))
     result_path = f"{root}/results"
+    publish_lock = threading.Lock()
 
     def run(config):
         try:
-            return _run_config(spark, config, seeds, labelled, batch_date, result_path)
+            return _run_config(spark, config, seeds, labelled, batch_date, result_path,
+                               publish_lock)
         except Exception as exc:  # a failed config is logged and the batch goes on
             log.exception("seed config %s failed", config.config_id)
             return (config.config_id, "failed", None, None, None, None, None, None,
