@@ -30,6 +30,16 @@ from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table,
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT TermDepositSubscribed AS label, count(*) AS n FROM customer_profiles
+           WHERE TermDepositSubscribed IS NOT NULL GROUP BY 1)
+SELECT label, CAST(n AS BIGINT) AS rows,
+       CASE WHEN n = (SELECT max(n) FROM c) THEN 1.0
+            ELSE CAST((SELECT max(n) FROM c) AS DOUBLE) / n END AS weight
+FROM c
+"""
+
 # Bumped whenever training changes, so a model saved by older code is never reused.
 MODEL_TAG = "gbt-v6"
 SEED = 42

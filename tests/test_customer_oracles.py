@@ -3,7 +3,7 @@
 import duckdb
 import pandas as pd
 
-from audience_engine.plans import features, profiling
+from audience_engine.plans import features, profiling, training
 from audience_engine.sources import tables
 
 
@@ -40,3 +40,7 @@ def test_target_distribution_matches_sql(spark, sf01):
 def test_cold_start_and_ids_match_sql(spark, sf01):
     same(features.cold_start_filter(spark, sf01).toPandas(), run_sql(sf01, features.COLD_START_SQL))
     same(features.entity_ids(spark, sf01).toPandas(), run_sql(sf01, features.ENTITY_IDS_SQL))
+
+
+def test_class_weights_match_sql(spark, sf01):
+    same(training.class_weights(spark, sf01).toPandas(), run_sql(sf01, training.CLASS_WEIGHTS_SQL))
