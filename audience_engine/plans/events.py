@@ -16,6 +16,25 @@ WINDOW_START = dt.date(2026, 1, 1)
 WINDOW_END = dt.date(2026, 7, 1)
 STREAM_TAG = "v1"
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
+# Copies of an event agree in every column but ingested_at, so DISTINCT removes them.
+EVENT_RFM_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, client_id,
+         lower(regexp_replace(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g'), '_+', ' ', 'g'))
+           AS event_type,
+         event_ts, amount
+  FROM activity_events)
+SELECT client_id, event_type,
+       CAST(date_diff('day', max(CAST(timezone('UTC', event_ts) AS DATE)), DATE '2026-07-01') AS INTEGER)
+         AS recency_days,
+       CAST(count(*) AS BIGINT) AS frequency, sum(amount) AS amount_sum, avg(amount) AS amount_mean
+FROM e
+WHERE timezone('UTC', event_ts) >= TIMESTAMP '2026-01-01'
+  AND timezone('UTC', event_ts) < TIMESTAMP '2026-07-01'
+GROUP BY client_id, event_type
+"""
+
 
 def _stream_paths(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
     base = work_path(spark, "streams", STREAM_TAG, dataset_key(sf_dir), name)
