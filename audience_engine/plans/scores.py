@@ -30,6 +30,18 @@ SELECT run_id, customer_id, similarity_score,
 FROM r
 """
 
+THRESHOLD_FILTER_SQL = f"""
+WITH ranked AS ({RANKED_SCORES_SQL})
+SELECT r.run_id, r.customer_id, r.similarity_score, r.rank
+FROM ranked r LEFT JOIN audience_runs a ON a.version_id = r.run_id
+WHERE a.similarity_threshold IS NULL OR r.similarity_score >= a.similarity_threshold
+"""
+
+TOP_SCORES_SQL = f"""
+WITH ranked AS ({RANKED_SCORES_SQL})
+SELECT run_id, rank, customer_id, similarity_score FROM ranked WHERE rank <= 20
+"""
+
 SCORE_HISTOGRAM_SQL = """
 WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging),
 k AS (SELECT run_id, CAST(round_even(similarity_score * 10000, 0) AS BIGINT) AS k FROM s),

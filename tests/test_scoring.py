@@ -74,6 +74,8 @@ def _same(left: pd.DataFrame, right: pd.DataFrame, keys):
 def test_score_jobs_match_reference_sql(spark, sf01):
     cases = [
         (plans.score_rank, plans.RANKED_SCORES_SQL, ["run_id", "customer_id"]),
+        (plans.threshold_filter, plans.THRESHOLD_FILTER_SQL, ["run_id", "customer_id"]),
+        (plans.top_scores, plans.TOP_SCORES_SQL, ["run_id", "rank"]),
         (plans.score_histogram, plans.SCORE_HISTOGRAM_SQL, ["run_id", "bin"]),
         (plans.rank_percentile, plans.COMPETITION_RANK_SQL, ["run_id", "customer_id"]),
         (plans.score_ties, plans.SCORE_TIES_SQL, ["run_id"]),
