@@ -54,6 +54,14 @@ SELECT g.run_id, CAST(g.bin AS INTEGER) AS bin, CAST(g.bin AS DOUBLE) / 100 AS l
 FROM g LEFT JOIN c ON g.run_id = c.run_id AND g.bin = c.bin
 """
 
+THRESHOLD_COUNTS_SQL = f"""
+WITH h AS ({SCORE_HISTOGRAM_SQL})
+SELECT run_id, CAST(bin AS DOUBLE) / 100 AS threshold,
+       CAST(sum(count) OVER (PARTITION BY run_id ORDER BY bin DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS audience
+FROM h
+"""
+
 COMPETITION_RANK_SQL = """
 WITH s AS (SELECT DISTINCT run_id, customer_id, similarity_score FROM score_staging)
 SELECT run_id, customer_id,

@@ -77,6 +77,7 @@ def test_score_jobs_match_reference_sql(spark, sf01):
         (plans.threshold_filter, plans.THRESHOLD_FILTER_SQL, ["run_id", "customer_id"]),
         (plans.top_scores, plans.TOP_SCORES_SQL, ["run_id", "rank"]),
         (plans.score_histogram, plans.SCORE_HISTOGRAM_SQL, ["run_id", "bin"]),
+        (plans.threshold_counts, plans.THRESHOLD_COUNTS_SQL, ["run_id", "threshold"]),
         (plans.rank_percentile, plans.COMPETITION_RANK_SQL, ["run_id", "customer_id"]),
         (plans.score_ties, plans.SCORE_TIES_SQL, ["run_id"]),
         (plans.run_summary, plans.RUN_SUMMARY_SQL, ["run_id"]),
