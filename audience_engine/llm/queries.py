@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm import bpe, language_id, mixing, quality_rules, toxicity
+from audience_engine.llm import (bpe, language_id, mixing, quality_rules, simhash, suffix_dedup,
+                                toxicity, url_filter, warc)
 from audience_engine.llm.common import corpus_job, documents, fold_of
 from audience_engine.sources.tables import read_table
 
@@ -65,3 +66,45 @@ def identify_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = language_id.language(F.col("text"), document_centroids(docs))
     return (docs.select("doc_id", F.coalesce(fold_of("doc_id", 4) == 2, F.lit(False)).alias("held_out"), judged.alias("x"))
             .select("doc_id", "held_out", "x.lang_pred", "x.score", "x.rejected"))
+
+
+@corpus_job
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as WARC and return the merged capture index of what was written.
+
+    Page ids follow the crawl, so they give the order of captures in place of a time.
+    """
+    crawled = F.timestamp_seconds(F.coalesce("page_id", F.lit(0)))
+    index = warc.archive_and_index(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), crawled)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "position")
+
+
+@corpus_job
+def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest doc_id among its near copies."""
+    groups = simhash.near_copy_groups(documents(spark, sf_dir))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+@corpus_job
+def remove_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier."""
+    cut = suffix_dedup.without_repeats(documents(spark, sf_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
+# Hosts and paths that are decided by hand: (verdict, host, beginning of the path).
+HOST_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+@corpus_job
+def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Verdict on every page's url, by the given rules or by what is mined from them."""
+    return url_filter.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), HOST_RULES)

@@ -130,7 +130,9 @@ def _term_counts(sample: DataFrame, wanted: frozenset[str] | None = None) -> Dat
 
     def rows(seen: tuple[Counter, Counter]) -> Iterator[pd.DataFrame]:
         for toxic in (0, 1):
-            yield pd.DataFrame({"term": list(seen[toxic]), "n": list(seen[toxic].values()), "toxic": toxic})
+            if seen[toxic]:
+                yield pd.DataFrame({"term": pd.Series([*seen[toxic]], dtype=object),
+                                    "n": [*seen[toxic].values()], "toxic": toxic})
 
     counted = sample.select("text", "toxic").mapInPandas(count, "term string, n long, toxic int")
     return counted.groupBy("term").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
