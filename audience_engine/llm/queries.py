@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm import (bpe, language_id, mixing, quality_rules, simhash, suffix_dedup,
-                                toxicity, url_filter, warc)
+from audience_engine.llm import (bpe, language_id, mixing, neighbours, quality_rules, simhash,
+                                suffix_dedup, toxicity, url_filter, warc)
 from audience_engine.llm.common import corpus_job, documents, fold_of
 from audience_engine.sources.tables import read_table
 
@@ -108,3 +108,10 @@ HOST_RULES = (
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on every page's url, by the given rules or by what is mined from them."""
     return url_filter.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), HOST_RULES)
+
+
+@corpus_job
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)

@@ -13,8 +13,11 @@ forty neighbouring windows share theirs. They stay one row in the first two pass
 1. first digit: the anchor. Anchors that stand in one place only leave.
 2. second digit: all bytes of the windows that share the anchor. Where these agree with
    an earlier place, all of these windows are repeated.
-3. last digit: each window by its own bytes, for the first place of each kind from the
-   second pass. These are the edges of passages.
+3. third digit, for the first place of each kind from the second pass: the anchor with
+   half of the window's other bytes, on the left or on the right. Equal windows agree on
+   one of these, so short common phrases leave here.
+4. last digit: each window of what is left by its own bytes. These are the edges of
+   passages.
 
 Null text is empty. Texts shorter than a window are kept whole. Rows that repeat an id
 and its text are judged as one document and don't remove each other. A null id comes
@@ -28,6 +31,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,9 +68,9 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def shared_anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def shared_anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: the anchor's hash, the hash of all bytes of the
-    run, the first window's start, and the number of windows."""
+    run, the first window's start, the number of windows, and the anchor's place in the run."""
     parts = []
     for begin in range(0, len(text) - length + 1, SLICE):
         code = np.frombuffer(text, np.uint8, min(SLICE + length - 1, len(text) - begin), begin)
@@ -78,74 +82,113 @@ def shared_anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np
         n = np.diff(first, append=len(at))
         digest, start = xxhash.xxh3_64_intdigest, begin + first
         own = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), (start + n + length - 1).tolist())], np.uint64)
-        parts.append((h[at[first]].view(np.int64), own.view(np.int64), start, n))
+        parts.append((h[at[first]].view(np.int64), own.view(np.int64), start, n, at[first] - first))
     if not parts:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run of windows. ``again`` marks runs that the same text had before;
-    they need no comparison and are spread by their place."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per run of windows: the hashes of its anchor and of all its bytes, and its
+    place: first window's start << 32 | windows << 16 | anchor's offset << 1 | marked.
+    Marked are runs that the same text had before; they need no comparison and are
+    spread by their start."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                anchor, own, start, n = shared_anchors((text or "").encode("utf-8", "replace"), length)
+            found = []
+            for k, text in enumerate(batch.column("text").to_pylist()):
+                anchor, own, start, n, offset = shared_anchors((text or "").encode("utf-8", "replace"), length)
                 if len(anchor):
                     again = np.ones(len(own), bool)
                     again[np.unique(own, return_index=True)[1]] = False
-                    spread = np.where(again, own ^ (start * 0x9E3779B1), anchor)
-                    yield pd.DataFrame({"doc_id": pd.array([doc_id], "Int64").repeat(len(own)), "anchor": spread,
-                                        "own": own, "start": start, "n": n, "again": again})
+                    found.append((np.full(len(own), k), np.where(again, own ^ (start * 0x9E3779B1), anchor), own,
+                                  start << 32 | n << 16 | offset << 1 | again))
+            if found:
+                row, anchor, own, place = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(anchor),
+                                                  pa.array(own), pa.array(place)], ["doc_id", "anchor", "own", "place"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        rows, "doc_id long, anchor long, own long, start int, n int, again boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        rows, "doc_id long, anchor long, own long, place long")
 
 
-def _edge_windows(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """One row per window of the given runs, with a digest of its bytes."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = xxhash.xxh3_128_digest
+def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """The given runs with their bytes, and hashes of the anchor with half a window's other
+    bytes before it and behind it, null where no window of the run reaches so far."""
+    half = (length - ANCHOR + 1) // 2
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+            found = []
+            texts, places = batch.column("text").to_pylist(), batch.column("places").to_pylist()
+            for k, (text, own) in enumerate(zip(texts, places)):
                 code = text.encode("utf-8", "replace")
-                starts = [s for run in runs for s in range(run >> 32, (run >> 32) + (run & 0xFFFFFFFF))]
-                both = np.frombuffer(b"".join([digest(code[s:s + length]) for s in starts]), np.int64).reshape(-1, 2)
-                yield pd.DataFrame({"doc_id": pd.array([doc_id], "Int64").repeat(len(starts)), "start": starts,
-                                    "high": both[:, 0], "low": both[:, 1]})
-
-    per_document = edges.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(_packed("start", "n")).alias("runs"))
-    return (docs.select("doc_id", "text").join(per_document, F.col("doc_id").eqNullSafe(F.col("of")))
-            .select("doc_id", "text", "runs").mapInPandas(rows, "doc_id long, start int, high long, low long"))
-
+                for place in own:
+                    start, n, offset = place >> 32, place >> 16 & 0xFFFF, place >> 1 & 0x7FFF
+                    run = code[start:start + n + length - 1]
+                    sides = [digest(run[a:b]) - (1 << 63) if a >= 0 and b <= len(run) else None
+                             for a, b in ((offset - half, offset + ANCHOR), (offset, offset + ANCHOR + half))]
+                    found.append((k, start, run, *sides))
+            if found:
+                k, start, run, left, right = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(k)), pa.array(start, pa.int32()), pa.array(run, pa.binary()),
+                     pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["doc_id", "start", "run", "left", "right"])
+
+    per_document = edges.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("place").alias("places"))
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .join(per_document, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "places")
+            .mapInArrow(rows, "doc_id long, start int, run binary, left long, right long"))
+
+
+def _windows(runs: DataFrame, length: int) -> DataFrame:
+    """One row per window of (doc_id, start, run), with a 128-bit digest of its bytes."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_128_digest
+        for batch in batches:
+            codes = batch.column("run").to_pylist()
+            n = np.array([len(c) - length + 1 for c in codes])
+            row = np.repeat(np.arange(len(n)), n)
+            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            both = np.frombuffer(b"".join([digest(c[k:k + length]) for c in codes for k in range(len(c) - length + 1)]),
+                                 np.int64).reshape(-1, 2)
+            start = batch.column("start").to_numpy()[row] + within
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
+                 pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["doc_id", "start", "high", "low"])
 
-def _packed(a: str, b: str) -> Column:
-    return F.shiftleft(F.col(a).cast("long"), 32) + F.col(b)
+    return runs.select("doc_id", "start", "run").mapInArrow(rows, "doc_id long, start int, high long, low long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Repeated passages of (doc_id, text) as (doc_id, spans): per document an array of
     start << 32 | end, in bytes, in no order and possibly overlapping."""
-    by_place = ("doc_id", "start")
-    same_anchor = Window.partitionBy("anchor").orderBy("own", *by_place) \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_run = Window.partitionBy("anchor", "own").orderBy(*by_place)
-    same_window = Window.partitionBy("high", "low").orderBy(*by_place)
+    def not_first(window, *by_place: str) -> Column:
+        return ~F.struct(*by_place).eqNullSafe(F.first(F.struct(*by_place)).over(window.orderBy(*by_place)))
 
-    def earliest(window) -> Column:
-        return F.first(F.struct(*by_place)).over(window)
+    def shared(side: str) -> Column:
+        spread = F.when(F.col(side).isNull(), F.xxhash64("doc_id", "start"))   # nulls aren't one group
+        return F.col(side).isNotNull() & (F.count("*").over(Window.partitionBy(side, spread)) > 1)
 
+    same_anchor = Window.partitionBy("anchor").orderBy("own", "doc_id", "place") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     judged = cut_lineage(
         _anchor_rows(docs, length)
         .withColumn("kinds", F.first("own").over(same_anchor) != F.last("own").over(same_anchor))
-        .withColumn("repeated", F.col("again") | ~F.struct(*by_place).eqNullSafe(earliest(same_run)))
-        .filter("repeated or kinds").select("doc_id", "start", "n", "repeated"))
-    edges = (_edge_windows(docs, judged.filter("not repeated"), length)
-             .withColumn("repeated", ~F.struct(*by_place).eqNullSafe(earliest(same_window)))
+        .withColumn("repeated", (F.col("place").bitwiseAND(F.lit(1)) == 1)
+                    | not_first(Window.partitionBy("anchor", "own"), "doc_id", "place"))
+        .filter("repeated or kinds").select("doc_id", "place", "repeated"))
+    runs = (_edge_runs(docs, judged.filter("not repeated"), length)
+            .withColumn("on_left", shared("left")).withColumn("on_right", shared("right"))
+            .filter("on_left or on_right"))
+    edges = (_windows(runs, length)
+             .withColumn("repeated", not_first(Window.partitionBy("high", "low"), "doc_id", "start"))
              .filter("repeated").select("doc_id", "start", F.lit(1).alias("n")))
-    spans = judged.filter("repeated").select("doc_id", "start", "n").union(edges) \
-        .select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
-    return spans.groupBy("doc_id").agg(F.collect_set(_packed("start", "end")).alias("spans"))
+    start, n = F.shiftright("place", 32), F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))
+    spans = judged.filter("repeated").select("doc_id", start.alias("start"), n.alias("n")).union(edges)
+    packed = F.shiftleft("start", 32) + F.col("start") + F.col("n") + (length - 1)
+    return spans.groupBy("doc_id").agg(F.collect_set(packed).alias("spans"))
 
 
 def cut(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int]:
