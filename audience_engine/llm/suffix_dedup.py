@@ -129,36 +129,45 @@ def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
                     run = code[start:start + n + length - 1]
                     sides = [digest(run[a:b]) - (1 << 63) if a >= 0 and b <= len(run) else None
                              for a, b in ((offset - half, offset + ANCHOR), (offset, offset + ANCHOR + half))]
-                    found.append((k, start, run, *sides))
+                    found.append((k, start, offset, run, *sides))
             if found:
-                k, start, run, left, right = zip(*found)
+                k, start, offset, run, left, right = zip(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(k)), pa.array(start, pa.int32()), pa.array(run, pa.binary()),
-                     pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["doc_id", "start", "run", "left", "right"])
+                    [batch.column("doc_id").take(pa.array(k)), pa.array(start, pa.int32()), pa.array(offset, pa.int32()),
+                     pa.array(run, pa.binary()), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
+                    ["doc_id", "start", "offset", "run", "left", "right"])
 
     per_document = edges.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("place").alias("places"))
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .join(per_document, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "places")
-            .mapInArrow(rows, "doc_id long, start int, run binary, left long, right long"))
+            .mapInArrow(rows, "doc_id long, start int, offset int, run binary, left long, right long"))
 
 
 def _windows(runs: DataFrame, length: int) -> DataFrame:
-    """One row per window of (doc_id, start, run), with a 128-bit digest of its bytes."""
+    """One row per window of the given runs that can be repeated, with a 96-bit digest of
+    its bytes. Windows that reach far to the left of the anchor need a run that is shared
+    on the left, the others one that is shared on the right."""
+    half = (length - ANCHOR + 1) // 2
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_128_digest
         for batch in batches:
             codes = batch.column("run").to_pylist()
             n = np.array([len(c) - length + 1 for c in codes])
+            turn = np.clip(batch.column("offset").to_numpy() - half + 1, 0, n)
+            first = np.where(batch.column("on_left").to_numpy(zero_copy_only=False), 0, turn)
+            n = np.where(batch.column("on_right").to_numpy(zero_copy_only=False), n, turn) - first
             row = np.repeat(np.arange(len(n)), n)
-            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            both = np.frombuffer(b"".join([digest(c[k:k + length]) for c in codes for k in range(len(c) - length + 1)]),
+            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n - first, n)
+            both = np.frombuffer(b"".join([digest(codes[r][k:k + length]) for r, k in zip(row.tolist(), within.tolist())]),
                                  np.int64).reshape(-1, 2)
             start = batch.column("start").to_numpy()[row] + within
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["doc_id", "start", "high", "low"])
+                 pa.array(both[:, 0].copy()), pa.array(both[:, 1].astype(np.int32))], ["doc_id", "start", "high", "low"])
 
-    return runs.select("doc_id", "start", "run").mapInArrow(rows, "doc_id long, start int, high long, low long")
+    return runs.select("doc_id", "start", "offset", "run", "on_left", "on_right").mapInArrow(
+        rows, "doc_id long, start int, high long, low int")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
