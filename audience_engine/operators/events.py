@@ -74,7 +74,7 @@ def daily_active(events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("client_id", rsd).alias("_approx"))
     small = approx.filter(F.col("_approx") < exact_below).select("day", "event_type")
-    exact = (keyed.join(F.broadcast(small), ["day", "event_type"], "left_semi")
+    exact = (keyed.join(small, ["day", "event_type"], "left_semi")
              .groupBy("day", "event_type", "client_id").agg(F.lit(1).alias("_one"))
              .groupBy("day", "event_type").agg(F.count(F.lit(1)).alias("_exact")))
     j = approx.join(exact, ["day", "event_type"], "left")

@@ -26,17 +26,6 @@ def is_denylisted(name: str, extra: Iterable[str] = ()) -> bool:
     return lowered in _DENY or lowered in {e.lower() for e in extra}
 
 
-def find_leakage_columns(columns: Iterable[str], extra: Iterable[str] = ()) -> list[str]:
-    return [c for c in columns if is_denylisted(c, extra)]
-
-
-def assert_no_leakage(columns: Iterable[str], context: str = "fit",
-                      extra: Iterable[str] = ()) -> None:
-    hits = find_leakage_columns(columns, extra)
-    if hits:
-        raise LeakageError(f"{context}: denylisted columns among the features: {hits}")
-
-
 def leakage_report(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """One row per column: its 1-based position and whether it is denylisted."""
     rows = [(name, i + 1, is_denylisted(name)) for i, name in enumerate(columns)]

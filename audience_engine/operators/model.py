@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.columns import col
 from audience_engine.operators.clean import CleaningModel
-from audience_engine.operators.frame import assert_no_leakage
+from audience_engine.operators.frame import LeakageError
 
 # Levels collected per categorical feature are capped: a near-unique text column
 # would otherwise produce an unbounded one-hot width.
@@ -177,9 +177,7 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
     Spark cannot continue a fitted ensemble, so the fit grows in steps: fit
     ``1.5 × patience`` rounds and score every round on ``valid_rows``; while the
     patience window is not yet exhausted, refit with twice as many rounds, up
-    to the cap.  The final model is refitted at the best round count;
-    the same seed reproduces the same first trees, so it keeps exactly the best
-    round's trees.
+    to the cap.  The final model keeps the trees up to the best round.
     """
     cap = int(overrides.get("maxIter", GBT_PARAMS["maxIter"]))
     weight_col = "weight" if weights else None
@@ -193,13 +191,26 @@ def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights:
         if len(curve) < rounds or rounds - best >= patience or rounds >= cap:
             break
         rounds = min(cap, 2 * rounds)
-    if best != rounds:
-        model = gbt(weight_col, **{**overrides, "maxIter": best}).fit(fit_w)
-    return model, curve, best
+    return first_trees(model, best), curve, best
+
+
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The ensemble of a model's first ``n`` trees: what a fit of ``n`` rounds gives."""
+    if n >= model.getNumTrees:
+        return model
+    context = SparkSession.getActiveSession().sparkContext
+    java, spark_ml = model._java_obj, context._jvm.org.apache.spark.ml
+    trees = context._gateway.new_array(spark_ml.regression.DecisionTreeRegressionModel, n)
+    weights = context._gateway.new_array(context._jvm.double, n)
+    for k in range(n):
+        trees[k], weights[k] = java.trees()[k], float(java.treeWeights()[k])
+    return GBTClassificationModel(spark_ml.classification.GBTClassificationModel(java.uid(), trees, weights))
 
 
 def check_features(features: Sequence[str], extra_denylist: Sequence[str] = (),
                    allow: Sequence[str] = ()) -> None:
     """A fit fails when a denylisted (or rule) column is still among its features."""
-    checked = [f for f in features if f not in set(allow)]
-    assert_no_leakage(checked, context="model fit", extra=extra_denylist)
+    barred = {name.lower() for name in (*S.DENYLIST, *extra_denylist)}
+    offending = [f for f in features if f.lower() in barred and f not in allow]
+    if offending:
+        raise LeakageError(f"these columns must not train a model: {', '.join(offending)}")

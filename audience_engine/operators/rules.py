@@ -69,12 +69,13 @@ def _literal_compare(c: Column, field_: T.StructField, op: str, value) -> Column
 def _list_values(c: Column, field_: T.StructField, values) -> tuple[Column, list]:
     if not isinstance(values, list) or not values:
         raise ValueError("IN needs a non-empty list")
-    if all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in values) \
+    # A null in the list stays null: it matches nothing, and leaves NOT IN undecided.
+    known = [v for v in values if v is not None]
+    nulls = [None] * (len(known) < len(values))
+    if all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in known) \
             and is_numeric(field_.dataType):
-        return c, values
-    if is_numeric(field_.dataType):
-        return c.cast("string"), [str(v) for v in values]
-    return c, [v if isinstance(v, str) else str(v) for v in values]
+        return c, [*known, *nulls]
+    return c.cast("string"), [*map(str, known), *nulls]
 
 
 def compile_node(node: object, schema: T.StructType, config_id, columns: list[str]) -> Column:

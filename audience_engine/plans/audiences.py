@@ -24,7 +24,7 @@ from audience_engine.operators.model import AudienceModel
 from audience_engine.plans import training as tr
 from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, dedup_scores
 from audience_engine.plans.scores import publish_batches, read_batches
-from audience_engine.session import dataset_key, job, work_path
+from audience_engine.session import cut_lineage, dataset_key, job, work_path
 from audience_engine.sources import store, tables
 from audience_engine.sources.customers import ingest_snapshot
 
@@ -68,7 +68,7 @@ def universe_shift(spark: SparkSession, sf_dir: str, top_cap: int = 10_000) -> D
     configs, _ = rl.load_configs(tables.seed_configs(spark, sf_dir), clean.schema)
     flags = rl.rule_flags(clean, configs, S.ID_COL).select(
         "config_id", F.col(S.ID_COL).alias("customer_id"),
-        (rl.is_true(F.col("pos")) | rl.is_true(F.col("neg"))).alias("_inside"))
+        (rl.is_true(F.col("pos")) | rl.is_true(F.col("neg"))).alias("_inside")).filter("_inside")
     valid = spark.createDataFrame([(c.config_id,) for c in configs], "config_id bigint")
     scores = dedup_scores(spark, sf_dir).join(F.broadcast(valid), "config_id", "left_semi")
     ranked = sc.rank_scores(scores).join(scores.select("run_id", "customer_id", "config_id"),
@@ -125,14 +125,13 @@ def generate_versions(spark: SparkSession, model: AudienceModel | None, snapshot
                   .select(F.col("version_id").alias("run_id"), "process_id",
                           F.col(S.ID_COL).alias("customer_id"),
                           F.col("probability").alias("similarity_score")))
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored = cut_lineage(scored)   # the model is applied once
         ranked = sc.rank_scores(scored).join(scored.select("run_id", "process_id").distinct(), "run_id")
         store.write_partitioned(ranked.withColumnRenamed("run_id", "version_id"),
                                 f"{root}/scores", ["version_id"])
         store.write_partitioned(sc.histogram(scored).withColumnRenamed("run_id", "version_id"),
                                 f"{root}/histograms", ["version_id"])
         means = ranked.groupBy("process_id").agg(F.avg("similarity_score").alias("avg_score"))
-        scored.unpersist()
         j = versions.join(counts, "process_id", "left").join(means, "process_id", "left")
         valid = F.coalesce(F.col("valid_candidates"), F.lit(0))
         cold = F.coalesce(F.col("cold_start_excluded"), F.lit(0))
@@ -197,12 +196,13 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
                          F.current_timestamp().alias("scored_at"))
     # Configs train in parallel but share one result table: writes and the read-back
     # of the written batch happen one config at a time.
+    scores = cut_lineage(scores)   # the model is applied once
     with publish_lock:
         publish_batches(scores, result_path)
         published = read_batches(spark, result_path).filter(
             (F.col("config_id") == config.config_id) & (F.col("batch_date") == F.lit(batch_date)))
         result_count = published.count()
-    candidate_count = candidates.count()
+    candidate_count = scores.count()
     ks = model.info.get("ks")
     return (config.config_id, "success", pos, neg, candidate_count, result_count,
             model.info["auc"], ks, None)
@@ -232,7 +232,7 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
         except Exception as exc:  # a failed config is logged and the batch goes on
             log.exception("seed config %s failed", config.config_id)
             return (config.config_id, "failed", None, None, None, None, None, None,
-                    f"{type(exc).__name__}: {exc}"[:500])
+                    f"{type(exc).__name__}: {exc}")
 
     # Configs are independent Spark jobs; a small pool runs several at once.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -20,7 +20,7 @@ def candidate_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save each audience's latest upload as its snapshot, replacing the earlier one."""
     path = work_path(spark, "candidates", dataset_key(sf_dir))
     store.write_partitioned(snapshot_rows(spark, sf_dir), path, ["process_id"])
-    return spark.read.parquet(path).select(
+    return store.read_partitioned(spark, path, ["process_id"]).select(
         "process_id", "upload_id", "uploaded_at", "row_no", "raw_id", "id_type")
 
 

@@ -223,8 +223,9 @@ def category_contract(spark: SparkSession, sf_dir: str, threshold: int = 20) ->
     is_train = F.col(S.SNAPSHOT_COL) < F.lit(LATEST_SNAPSHOT)
     pairs = [F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in ints]
     long = clean.select(is_train.alias("train"), F.inline(F.array(*pairs)))
-    levels = (long.filter(F.col("train") & F.col("value").isNotNull())
-              .groupBy("column_name").agg(F.count_distinct("value").alias("levels")))
+    # Every column counts, also one that is all null in training and has no level.
+    levels = long.groupBy("column_name").agg(
+        F.count_distinct(F.when(F.col("train"), F.col("value"))).alias("levels"))
     cats = levels.filter(F.col("levels") <= threshold)
     seen = (long.filter(F.col("train") & F.col("value").isNotNull())
             .select("column_name", "value").distinct()

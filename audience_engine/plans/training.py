@@ -26,9 +26,11 @@ from audience_engine.operators import splits as sp
 from audience_engine.operators import woe
 from audience_engine.operators.frame import (Roles, exclude_cold_starts, feature_roles,
                                              model_frame, training_frame)
-from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, raw_customers
+from audience_engine.plans.common import (LATEST_SNAPSHOT, clean_customer_table,
+                                          input_fingerprint, raw_customers)
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
+from audience_engine.sources.tables import table_path
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
 CLASS_WEIGHTS_SQL = """
@@ -41,8 +43,9 @@ FROM c
 """
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
-MODEL_TAG = "gbt-v6"
+MODEL_TAG = "gbt-v7"
 SEED = 42
+ROWS_PER_FIT_TASK = 25_000
 
 
 @dataclass
@@ -99,7 +102,11 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
                                md.collect_levels(cleaned_train, kept_cat))
         staged = md.AudienceModel(cleaning, encoding, kept, None, 0)
         inner = sp.stratified_split(train, settings.seed + 1, 0.2, hash_columns=hashed)
+        # Every tree is several short stages; tasks of some thousand rows keep their number
+        # in proportion to the data.
+        tasks = -(-split.count() // ROWS_PER_FIT_TASK)
         vec = staged.features_frame(inner, keep=(S.LABEL_COL, "split")) \
+            .repartition(tasks, F.xxhash64(F.col("features").cast("string"))) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         weights = sp.class_weights(train) if settings.class_weighted else None
         trees, curve, best = md.fit_with_early_stopping(
@@ -122,7 +129,9 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
 
 
 def model_path(spark: SparkSession, sf_dir: str, variant: str) -> str:
-    return work_path(spark, "models", MODEL_TAG, dataset_key(sf_dir), variant)
+    """Where the model of this input is saved; a changed customer table is another input."""
+    table = input_fingerprint(spark, table_path(sf_dir, S.CUSTOMERS))
+    return work_path(spark, "models", MODEL_TAG, f"{dataset_key(sf_dir)}-{table}", variant)
 
 
 def ensure_model(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.AudienceModel:
@@ -192,12 +201,19 @@ def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @job
 def feature_importance(spark: SparkSession, sf_dir: str, top_n: int = 15) -> DataFrame:
-    """The top encoded columns by Spark's gain-based importances, normalised to shares."""
+    """The top encoded columns by their total gain over all trees, as shares of the whole.
+
+    A split's gain counts for every row that it divides.
+    """
     if not 1 <= top_n <= 500:
         raise ValueError("top_n must lie in 1..500")
     m = ensure_model(spark, sf_dir)
-    imp = m.trees.featureImportances.toArray().tolist()
+    nodes = spark.read.parquet(f"{model_path(spark, sf_dir, 'main')}/trees/data").select("nodeData.*")
+    gains = {r["slot"]: r["gain"] for r in nodes.filter("split.featureIndex >= 0")
+             .groupBy(F.col("split.featureIndex").alias("slot"))
+             .agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain")).collect()}
     names = m.encoding.names
+    imp = [gains.get(k, 0.0) for k in range(len(names))]
     total = sum(imp) or 1.0
     ranked = sorted(zip(names, imp), key=lambda t: (-t[1], t[0]))[:top_n]
     rows = [(i + 1, n, v / total) for i, (n, v) in enumerate(ranked)]

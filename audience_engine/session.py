@@ -42,8 +42,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs rely on."""
     for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
         spark.conf.set(key, value)
 
 

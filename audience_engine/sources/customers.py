@@ -139,14 +139,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, null_tokens=S.CSV_NULL_TOKENS) -> DataFrame:
     """Read a headed CSV, map the missing-value tokens to NULL, then settle column types.
 
-    Everything is read as text first (one token list cannot be expressed by a
+    Quoted fields may hold line breaks, so each file is one task: large exports
+    should be many files.  Everything is read as text first (one token list cannot be expressed by a
     single ``nullValue``), the tokens become NULL, and each column is typed by
     one aggregation over the data: bigint when every value is an integer,
     double when every value is a number, otherwise string.
     """
     text = (spark.read.option("header", True).option("inferSchema", False)
             .option("nullValue", None).option("emptyValue", "").option("escape", "\"")
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").option("multiLine", True).csv(path))
     tokens = list(null_tokens)
     nulled = text.select(*[F.when(col(c).isin(tokens) | col(c).isNull(), F.lit(None))
                            .otherwise(col(c)).alias(c) for c in text.columns])

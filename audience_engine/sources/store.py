@@ -11,15 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       max_records_per_file: int | None = None) -> None:
     """Replace the partitions present in ``df``; leave all other partitions untouched."""
-    # Cluster rows by partition value, spread over a few tasks per value so a
-    # very large partition is not written by a single task.
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
-    clustered = df.repartition(*[F.col(c) for c in partition_cols], spread)
+    # Rows are clustered by partition value; adaptive execution splits large
+    # partitions over as many tasks as their size needs.
+    clustered = df.hint("rebalance", *[F.col(c) for c in partition_cols])
     writer = (clustered.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols))
     if max_records_per_file:
@@ -32,10 +32,20 @@ def store_versions(scores: DataFrame, path: str, version_col: str = "run_id") ->
     write_partitioned(scores, path, [version_col])
 
 
+def read_partitioned(spark: SparkSession, path: str, text_columns: Sequence[str]) -> DataFrame:
+    """Read a partitioned table whose ``text_columns`` are partition values kept as text.
+
+    Spark guesses the types of partition values, which would turn an id like 007 into 7.
+    """
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in text_columns else f
+                           for f in spark.read.parquet(path).schema])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_versions(spark: SparkSession, path: str, version_col: str = "run_id",
                   version: str | None = None) -> DataFrame:
     """All stored versions, or one version read through partition pruning."""
-    df = spark.read.parquet(path)
+    df = read_partitioned(spark, path, [version_col])
     if version is not None:
         df = df.filter(F.col(version_col) == F.lit(version))
     return df
@@ -59,7 +69,7 @@ def drop_partitions(spark: SparkSession, path: str, partitions: Sequence[dict])
 
 def file_counts(spark: SparkSession, path: str, version_col: str = "run_id") -> DataFrame:
     """Per version: rows, files and rows of the largest file, read from the written files."""
-    df = spark.read.parquet(path).select(version_col, F.input_file_name().alias("_file"))
+    df = read_partitioned(spark, path, [version_col]).select(version_col, F.input_file_name().alias("_file"))
     per_file = df.groupBy(version_col, "_file").agg(F.count(F.lit(1)).alias("_rows"))
     return per_file.groupBy(version_col).agg(
         F.sum("_rows").cast("long").alias("rows"),

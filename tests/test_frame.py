@@ -4,43 +4,35 @@ from pyspark.sql import functions as F
 from audience_engine.operators import frame as fr
 
 
-def adapter_rows(spark):
-    # Three made-up customers for the test; all columns non-null.
-    return spark.createDataFrame(
-        [("CIF1", 30, 50000, 10, 2, 3, 1, 0.8, 0.9, 1),
-         ("CIF2", 40, 80000, 0, 0, 0, 0, 0.2, 0.1, 0),
-         ("CIF3", 50, 20000, 5, 1, 0, 2, 0.5, 0.4, 1)],
-        "ClientID string, Age long, AnnualIncome long, TotalTransactions long, "
-        "NumOnlineTransactions long, NumMobileAppLogins long, BranchVisitFrequency long, "
-        "MarketingScore double, ResponsePropensity double, TermDepositSubscribed long")
+def customers(spark):
+    """Six invented customers numbered 0 to 5; every third one never used the bank."""
+    n = F.col("id")
+    active = F.when(n % 3 == 0, 0).otherwise(n)
+    return spark.range(6).select(
+        F.concat(F.lit("K"), n).alias("ClientID"), (n * 7 + 21).alias("Age"),
+        active.alias("TotalTransactions"), F.lit(0).alias("NumOnlineTransactions"),
+        active.alias("NumMobileAppLogins"), F.lit(0).alias("BranchVisitFrequency"),
+        (n / 10).alias("ResponsePropensity"), (n % 2).alias("TermDepositSubscribed"))
 
 
 def test_denylist_ignores_case_but_not_partial_names():
-    assert fr.find_leakage_columns(["responsepropensity", "CLIENTID", "ResponsePropensityX",
-                                    "Age"]) == ["responsepropensity", "CLIENTID"]
-
-
-def test_assert_no_leakage_fails_on_a_denylisted_feature():
-    with pytest.raises(fr.LeakageError):
-        fr.assert_no_leakage(["Age", "Device_ID"])
-    fr.assert_no_leakage(["Age", "NetWorth"])
+    assert fr.is_denylisted("RESPONSEpropensity")
+    assert not fr.is_denylisted("ResponsePropensityBand")
+    assert fr.is_denylisted("region", extra=["Region"])
 
 
 def test_model_frame_drops_id_and_leak_and_renames_target(spark):
-    out = fr.model_frame(adapter_rows(spark))
+    out = fr.model_frame(customers(spark))
     assert out.columns[0] == "client_id" and out.columns[-1] == "label"
-    assert "ResponsePropensity" not in out.columns and "ClientID" not in out.columns
-    scoring = fr.model_frame(adapter_rows(spark), for_scoring=True)
-    assert "label" not in scoring.columns
-
-
-def test_cold_start_mask_counts_nulls_as_zero(spark):
-    flags = fr.cold_start_flags(adapter_rows(spark)).orderBy("ClientID").collect()
-    assert [r.cold_start for r in flags] == [False, True, False]
-    with_null = spark.createDataFrame([("a", None, None), ("b", 1, None)],
-                                      "ClientID string, TotalTransactions long, NumMobileAppLogins long")
-    got = {r.ClientID: r.cold_start for r in fr.cold_start_flags(with_null).collect()}
-    assert got == {"a": True, "b": False}
+    assert not {"ResponsePropensity", "ClientID", "TermDepositSubscribed"} & set(out.columns)
+    assert "label" not in fr.model_frame(customers(spark), for_scoring=True).columns
+
+
+def test_cold_starts_have_no_activity_and_nulls_count_as_none(spark):
+    flags = {r.ClientID: r.cold_start for r in fr.cold_start_flags(customers(spark)).collect()}
+    assert flags == {f"K{n}": n % 3 == 0 for n in range(6)}
+    nulls = customers(spark).withColumn("TotalTransactions", F.lit(None).cast("long"))
+    assert fr.cold_start_flags(nulls).filter("cold_start").count() == 2
 
 
 def test_no_activity_column_flags_nobody(spark):

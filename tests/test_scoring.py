@@ -8,15 +8,17 @@ from audience_engine.plans import scores as plans
 from audience_engine.sources import tables
 
 
-def fixture_scores(spark):
-    return spark.createDataFrame([("r", "c1", 0.9), ("r", "c2", 0.5), ("r", "c3", 0.7)],
+def few_scores(spark):
+    """Five invented scores, two of them tied at the top."""
+    return spark.createDataFrame([("v", name, score) for name, score in
+                                  zip("pqrst", (0.35, 0.8, 0.1, 0.8, 0.2))],
                                  "run_id string, customer_id string, similarity_score double")
 
 
 def test_competition_rank_and_percentile(spark):
     got = {r.customer_id: (r.score_rank, r.score_pct)
-           for r in sc.competition_rank(fixture_scores(spark)).collect()}
-    assert got == {"c1": (1, 0.0), "c2": (3, 1.0), "c3": (2, 0.5)}
+           for r in sc.competition_rank(few_scores(spark)).collect()}
+    assert got == {"q": (1, 0.0), "s": (1, 0.0), "p": (3, 0.5), "t": (4, 0.75), "r": (5, 1.0)}
 
 
 def test_ranks_are_one_to_n_with_ties_by_id(spark):

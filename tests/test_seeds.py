@@ -1,6 +1,5 @@
 import zlib
 
-
 from audience_engine.operators import seeds as sd
 
 
@@ -8,12 +7,12 @@ def ids(spark, values):
     return spark.createDataFrame([(v,) for v in values], "customer_id string")
 
 
-def test_salted_sample_reproduces_known_draws(spark):
-    df = ids(spark, ["c1", "c2", "c3"])
-    first = sd.salted_sample(df, "customer_id", 2, "salt2026")
-    assert sorted(r.customer_id for r in first.collect()) == ["c1", "c3"]
-    other = sd.salted_sample(df, "customer_id", 2, "other")
-    assert sorted(r.customer_id for r in other.collect()) == ["c2", "c3"]
+def test_another_salt_draws_other_ids(spark):
+    df = ids(spark, [f"K{n}" for n in range(400)])
+    draws = [{r.customer_id for r in sd.salted_sample(df, "customer_id", 40, salt).collect()}
+             for salt in ("spring", "spring", "autumn")]
+    assert draws[0] == draws[1] != draws[2]
+    assert len(draws[2]) == 40
 
 
 def test_salted_order_matches_crc32_and_ignores_partitioning(spark):
