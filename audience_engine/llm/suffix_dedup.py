@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audience_engine.llm.common import cut_lineage
+from audience_engine.llm.common import written
 
 ANCHOR = 24              # bytes of an anchor
 SLICE = 1 << 22          # windows looked at together, to bound memory
@@ -144,8 +144,9 @@ def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
 
 
 def _windows(runs: DataFrame, length: int) -> DataFrame:
-    """One row per window of the given runs that can be repeated, with a 96-bit digest of
-    its bytes. Windows that reach far to the left of the anchor need a run that is shared
+    """One row per window of the given runs that can be repeated: 96 bits of a digest of
+    its bytes in ``high`` and the lower half of ``low``, whose upper half is the window's
+    start. Few full columns take the least space in a shuffle. Windows that reach far to the left of the anchor need a run that is shared
     on the left, the others one that is shared on the right."""
     half = (length - ANCHOR + 1) // 2
 
@@ -163,11 +164,11 @@ def _windows(runs: DataFrame, length: int) -> DataFrame:
                                  np.int64).reshape(-1, 2)
             start = batch.column("start").to_numpy()[row] + within
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(both[:, 0].copy()), pa.array(both[:, 1].astype(np.int32))], ["doc_id", "start", "high", "low"])
+                [batch.column("doc_id").take(pa.array(row)), pa.array(start << 32 | both[:, 1] & 0xFFFFFFFF),
+                 pa.array(both[:, 0].copy())], ["doc_id", "low", "high"])
 
     return runs.select("doc_id", "start", "offset", "run", "on_left", "on_right").mapInArrow(
-        rows, "doc_id long, start int, high long, low int")
+        rows, "doc_id long, low long, high long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -182,16 +183,18 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     same_anchor = Window.partitionBy("anchor").orderBy("own", "doc_id", "place") \
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = cut_lineage(
+    judged = written(
         _anchor_rows(docs, length)
         .withColumn("kinds", F.first("own").over(same_anchor) != F.last("own").over(same_anchor))
         .withColumn("repeated", (F.col("place").bitwiseAND(F.lit(1)) == 1)
                     | not_first(Window.partitionBy("anchor", "own"), "doc_id", "place"))
-        .filter("repeated or kinds").select("doc_id", "place", "repeated"))
+        .filter("repeated or kinds").select("doc_id", "place", "repeated"), "repeated_anchors")
     runs = (_edge_runs(docs, judged.filter("not repeated"), length)
             .withColumn("on_left", shared("left")).withColumn("on_right", shared("right"))
             .filter("on_left or on_right"))
-    edges = (_windows(runs, length)
+    edges = (_windows(runs, length).repartition("high")   # unpacked behind the shuffle
+             .select("doc_id", "high", F.col("low").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"),
+                     F.shiftright("low", 32).alias("start"))
              .withColumn("repeated", not_first(Window.partitionBy("high", "low"), "doc_id", "start"))
              .filter("repeated").select("doc_id", "start", F.lit(1).alias("n")))
     start, n = F.shiftright("place", 32), F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))
