@@ -47,6 +47,15 @@ def event_table(raw: DataFrame) -> DataFrame:
     return first_deliveries(canonical(raw))
 
 
+def distinct_events(raw: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of every event once.
+
+    Copies of an event agree in all columns but the time of delivery, so no copy has to
+    be chosen and the free-text memo is neither read nor shuffled.
+    """
+    return canonical(raw).select("event_id", *columns).distinct()
+
+
 def rfm(events: DataFrame, start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
     """Recency (days from the last event's UTC date to as_of), frequency and amounts per
     (client, event type) over events in [start, end)."""

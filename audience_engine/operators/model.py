@@ -24,10 +24,6 @@ from audience_engine.functions.columns import col
 from audience_engine.operators.clean import CleaningModel
 from audience_engine.operators.frame import LeakageError
 
-# Levels collected per categorical feature are capped: a near-unique text column
-# would otherwise produce an unbounded one-hot width.
-MAX_LEVELS = 2_000
-
 # Boosted-tree settings: 200 rounds at most, learning rate 0.05, depth 5 (up to 32
 # leaves), 80% row and feature subsampling, at least 20 rows per leaf.
 GBT_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=5, subsamplingRate=0.8,
@@ -36,22 +32,16 @@ GBT_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=5, subsamplingRate=0.8,
 PATIENCE = 20
 
 
-class LevelLimitExceeded(ValueError):
-    pass
-
+def collect_levels(df: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-null levels per categorical feature, in code-point order.
 
-def collect_levels(df: DataFrame, features: Sequence[str],
-                   max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null levels per categorical feature, in code-point order."""
+    Each level is a slot of the model's input, so the model itself holds them all.
+    """
     if not features:
         return {}
     pairs = [F.struct(F.lit(c).alias("feature"), col(c).cast("string").alias("value"))
              for c in features]
     long = df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
-    counts = long.groupBy("feature").agg(F.count_distinct("value").alias("n"))
-    too_many = [r["feature"] for r in counts.collect() if r["n"] > max_levels]
-    if too_many:
-        raise LevelLimitExceeded(f"more than {max_levels} levels in {too_many}")
     levels = long.distinct().groupBy("feature").agg(F.collect_list("value").alias("levels"))
     found = {r["feature"]: sorted(r["levels"]) for r in levels.collect()}
     return {f: found.get(f, []) for f in features}
@@ -79,12 +69,18 @@ class Encoding:
 
         Null and unseen levels give all zeros for that feature.
         """
-        parts = [col(f).cast("double") if f in df.columns else F.lit(0.0) for f in self.numeric]
+        numbers = [col(f).cast("double") if f in df.columns else F.lit(0.0) for f in self.numeric]
+        parts = [F.array(*numbers).cast("array<double>")]
         for f in self.categorical:
-            c = col(f).cast("string") if f in df.columns else F.lit(None).cast("string")
-            for level in self.levels.get(f, []):
-                parts.append(F.when(c == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return array_to_vector(F.array(*parts))
+            levels = self.levels.get(f, [])
+            if levels:
+                c = col(f).cast("string") if f in df.columns else F.lit(None).cast("string")
+                # One expression a feature, however many levels it has.
+                at = F.coalesce(F.array_position(F.lit(levels), c), F.lit(0)).cast("int")
+                parts.append(F.when(at == 0, F.array_repeat(F.lit(0.0), len(levels))).otherwise(F.concat(
+                    F.array_repeat(F.lit(0.0), at - 1), F.array(F.lit(1.0)),
+                    F.array_repeat(F.lit(0.0), F.lit(len(levels)) - at))))
+        return array_to_vector(F.concat(*parts))
 
 
 @dataclass

@@ -232,6 +232,27 @@ def target_crosstab(df: DataFrame, levels: DataFrame | None = None) -> DataFrame
         rate("target_1_count").alias("target_1_rate_pct"))
 
 
+def crosstab_of_values(df: DataFrame, target: str) -> DataFrame:
+    """Per level of every other categorical column and per value of ``target``, however many
+    it has: the level's rows with a target, those with this value, and their share."""
+    names = [c for c in roles(df).categorical if c != target]
+    pairs = [F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("category")) for c in names]
+    met = (df.select(col(target).cast("string").alias("target_value"), F.inline(F.array(*pairs)))
+           .groupBy("column_name", "category", "target_value").agg(F.count(F.lit(1)).alias("n")))
+    levels = met.groupBy("column_name", "category").agg(
+        F.sum(F.when(F.col("target_value").isNotNull(), F.col("n")).otherwise(0)).alias("total_samples"))
+    values = df.select(col(target).cast("string").alias("target_value")).distinct().filter("target_value is not null")
+    # Levels and values that never meet are part of the table: a row for each pair of them.
+    zero = levels.crossJoin(values).select("column_name", "category", "target_value", "total_samples", F.lit(0).alias("n"))
+    known = met.filter("target_value is not null").select(
+        "column_name", "category", "target_value", F.lit(0).alias("total_samples"), "n")
+    both = zero.unionByName(known).groupBy("column_name", "category", "target_value").agg(
+        F.sum("total_samples").alias("total_samples"), F.sum("n").alias("target_count"))
+    rate = F.when(F.col("total_samples") > 0, _pct(F.col("target_count"), F.col("total_samples"))).otherwise(0.0)
+    return both.select("column_name", F.coalesce("category", F.lit(MISSING_LEVEL)).alias("category"), "target_value",
+                       "total_samples", "target_count", rate.alias("target_rate_pct"))
+
+
 def profile_tables(raw: DataFrame, target: str = S.TARGET_COL,
                    id_col: str | None = S.ID_COL) -> dict[str, DataFrame]:
     """The five profile tables over one input, named as they are written."""

@@ -60,10 +60,10 @@ def activity_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @job
 def event_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    events = ev.event_table(tables.events_raw(spark, sf_dir))
+    events = ev.distinct_events(tables.events_raw(spark, sf_dir), "client_id", "event_type", "event_ts", "amount")
     return ev.rfm(events, WINDOW_START, WINDOW_END, WINDOW_END)
 
 
 @job
 def active_clients_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ev.daily_active(ev.event_table(tables.events_raw(spark, sf_dir)))
+    return ev.daily_active(ev.distinct_events(tables.events_raw(spark, sf_dir), "client_id", "event_type", "event_ts"))

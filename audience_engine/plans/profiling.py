@@ -58,6 +58,12 @@ def target_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pf.target_crosstab(_input(spark, sf_dir))
 
 
+@job
+def segment_crosstab(spark: SparkSession, sf_dir: str, target: str = "CustomerSegment") -> DataFrame:
+    """Every categorical column against the customer segment."""
+    return pf.crosstab_of_values(_input(spark, sf_dir), target)
+
+
 @job
 def profile_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the five profile tables, each replacing its earlier write; report row counts."""

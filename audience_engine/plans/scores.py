@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.columns import round_half_even, score_grid
 from audience_engine.operators import metrics as mt
-from audience_engine.operators import ordering
+from audience_engine.operators import events as ev
+from audience_engine.operators import ordering, run_review
 from audience_engine.operators import scoring as sc
 from audience_engine.plans.common import clean_customer_table, dedup_scores, labelled_scores
 from audience_engine.session import dataset_key, job, work_path
@@ -18,6 +19,8 @@ from audience_engine.sources import store, tables
 
 TOP_N = 20
 MAX_TOP_N = 500
+# Channel events have all arrived up to this day.
+EVENTS_COMPLETE_UNTIL = dt.date(2026, 7, 1)
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
 RANKED_SCORES_SQL = """
@@ -136,9 +139,27 @@ def score_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_scores(spark: SparkSession, sf_dir: str, top_n: int = TOP_N) -> DataFrame:
     if not 1 <= top_n <= MAX_TOP_N:
         raise ValueError(f"top_n must lie in 1..{MAX_TOP_N}")
-    ranked = score_rank(spark, sf_dir)
-    return ranked.filter(F.col("rank") <= top_n).select(
-        "run_id", "rank", "customer_id", "similarity_score")
+    rounded = dedup_scores(spark, sf_dir).select(
+        "run_id", "customer_id", round_half_even(F.col("similarity_score")).alias("similarity_score"))
+    # Spark keeps the first rows of each run in every task before it shuffles them, so
+    # neither a large run nor a common score gathers in one task.
+    best_first = Window.partitionBy("run_id").orderBy(F.desc("similarity_score"), "customer_id")
+    return (rounded.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top_n)
+            .select("run_id", F.col("rank").cast("long"), "customer_id", "similarity_score"))
+
+
+@job
+def conversion_report(spark: SparkSession, sf_dir: str, complete_until: dt.date = EVENTS_COMPLETE_UNTIL) -> DataFrame:
+    """How many of each run's best fifth, and of its others, made a deposit in the 30 days after."""
+    events = ev.distinct_events(tables.events_raw(spark, sf_dir), "client_id", "event_type", "event_ts", "amount")
+    deposits = events.filter((F.col("event_type") == "deposit") & (F.col("amount") > 0) & ~F.isnan("amount"))
+    return run_review.conversion_report(dedup_scores(spark, sf_dir), deposits, complete_until)
+
+
+@job
+def score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drift of each run's scores against the previous run of its config."""
+    return run_review.score_drift(dedup_scores(spark, sf_dir))
 
 
 @job

@@ -3,7 +3,7 @@
 import pytest
 
 from audience_engine.operators.frame import LeakageError
-from audience_engine.operators.model import check_features
+from audience_engine.operators.model import Encoding, check_features, collect_levels
 from audience_engine.plans import training
 
 
@@ -41,3 +41,16 @@ def test_a_fit_with_a_denylisted_feature_fails():
         check_features(["Age", "ResponsePropensity"])
     with pytest.raises(LeakageError):
         check_features(["Age", "HasMortgage"], extra_denylist=["HasMortgage"])
+
+
+def test_many_levels_are_encoded(spark):
+    rows = spark.range(2500).selectExpr("cast(id as double) as n", "concat('v', id) as level")
+    levels = collect_levels(rows, ["level"])
+    encoding = Encoding(["n"], ["level"], levels)
+    extra = rows.filter("n in (7, 2499)").unionByName(
+        spark.createDataFrame([(1.0, None), (2.0, "unseen")], "n double, level string"))
+    found = {r["n"]: r["v"].toArray() for r in extra.select("n", encoding.vector(extra).alias("v")).collect()}
+    for n in (7.0, 2499.0):
+        assert len(found[n]) == 2501 and found[n][0] == n
+        assert list(found[n][1:].nonzero()[0]) == [levels["level"].index(f"v{int(n)}")]
+    assert not found[1.0][1:].any() and not found[2.0][1:].any()
