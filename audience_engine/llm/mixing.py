@@ -59,12 +59,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most_times: int) ->
                     F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
 
-def take_words(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most_times: int = 3) -> DataFrame:
+def take_words(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most_times: int = 3,
+               also: Sequence[str] = ()) -> DataFrame:
     """How many words the mix takes of each row of (doc_id, source, size).
 
-    Adds source_size, target and taken; taken counts repeated passes.
+    Adds source_size, target and taken; taken counts repeated passes. Columns named in
+    ``also`` tell rows with one id apart and are returned too.
     """
-    rows = cut_lineage(sizes.select("doc_id", "source", "size",
+    rows = cut_lineage(sizes.select("doc_id", "source", "size", *also,
                                     F.xxhash64(F.lit("mix"), "doc_id").alias("key"))
                        .withColumn("range", F.shiftright("key", RANGE_SHIFT)))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("in_range"))
@@ -72,7 +74,7 @@ def take_words(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most_times:
         F.col("source").alias("of"), F.col("range").alias("at"),
         (F.sum("in_range").over(Window.partitionBy("source").orderBy("range")) - F.col("in_range")).alias("start"))
     targets = source_targets(rows, weights, most_times).withColumnRenamed("source", "name")
-    in_order = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size") \
+    in_order = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *also) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
@@ -82,7 +84,7 @@ def take_words(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most_times:
             .withColumn("passes", passes)
             .withColumn("before", F.col("start") + F.col("up_to") - F.col("size"))
             .withColumn("last_pass", budget - F.col("passes") * F.col("source_size") - F.col("before"))
-            .select("doc_id", "size", "source_size", "target", "source",
+            .select("doc_id", "size", "source_size", "target", "source", *also,
                     (F.col("size") * F.col("passes")
                      + F.greatest(F.lit(0), F.least("size", "last_pass"))).cast("long").alias("taken")))
 
@@ -97,11 +99,16 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_ti
 
     A document appears once for each full pass that takes it. Where a source's
     budget ends inside a document, that last copy holds only the words that fit.
+    A row is known by its id, source and text; equal rows share evenly what is taken
+    of them.
     """
-    taken = take_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), weights, most_times) \
-        .filter("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_hash"))
+    taken = (take_words(sizes, weights, most_times, also=["_hash"])
+             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_hash", F.col("size").alias("_size"))
+             .agg(F.floor(F.sum("taken") / F.count("*")).alias("_taken")).filter("_taken > 0"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     text = F.when(left < F.col("_size"), leading_words(F.col("text"), left)).otherwise(F.col("text"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(copies))
-            .withColumn("text", text).select(docs.columns))
+    same = (docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"])
+            & (F.xxhash64(docs["text"]) == taken["_hash"]))
+    return docs.join(taken, same).withColumn("_copy", F.explode(copies)).withColumn("text", text).select(docs.columns)

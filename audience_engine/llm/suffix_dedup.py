@@ -20,8 +20,8 @@ forty neighbouring windows share theirs. They stay one row in the first two pass
    passages.
 
 Null text is empty. Texts shorter than a window are kept whole. Rows that repeat an id
-and its text are judged as one document and don't remove each other. A null id comes
-first. Extra columns have no influence. An empty table gives an empty result.
+and its text are judged as one document and don't remove each other. Different texts
+under one id, or under none, are documents of their own. A null id comes first. Extra columns have no influence. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -146,8 +146,9 @@ def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
 def _windows(runs: DataFrame, length: int) -> DataFrame:
     """One row per window of the given runs that can be repeated: 96 bits of a digest of
     its bytes in ``high`` and the lower half of ``low``, whose upper half is the window's
-    start. Few full columns take the least space in a shuffle. Windows that reach far to the left of the anchor need a run that is shared
-    on the left, the others one that is shared on the right."""
+    start. Few full columns take the least space in a shuffle. Windows that reach far to
+    the left of the anchor need a run that is shared on the left, the others one that is
+    shared on the right."""
     half = (length - ANCHOR + 1) // 2
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +222,19 @@ def cut(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int]:
     return b"".join([*kept, code[at:]]), removed, runs
 
 
+def _one_number_per_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_number`` that keeps the order of the ids and differs
+    between texts: the id itself, or a new number if an id stands for several texts."""
+    keys = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    several = keys.groupBy("_id").agg(F.min("_hash").alias("least"), F.max("_hash").alias("most")).filter("least < most")
+    if several.isEmpty():
+        return docs.withColumn("_number", F.col("doc_id"))
+    numbers = written(keys.distinct().repartitionByRange("_id", "_hash").sortWithinPartitions("_id", "_hash")
+                      .withColumn("_number", F.monotonically_increasing_id()), "text_numbers")
+    same = docs["doc_id"].eqNullSafe(numbers["_id"]) & (F.xxhash64(docs["text"]) == numbers["_hash"])
+    return docs.join(numbers, same).drop("_id", "_hash")
+
+
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with a column ``cut``: kept_text, n_bytes, n_removed, n_spans and
     kept_sha256. Where a cut goes through a character, kept_text drops its rest;
@@ -233,6 +247,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             rows.append((kept.decode("utf-8", "ignore"), len(kept) + removed, removed, runs, sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = repeated_spans(docs, length).select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
-    return (docs.join(found, docs["doc_id"].eqNullSafe(found["_of"]), "left")
-            .withColumn("cut", result("text", "_spans")).drop("_of", "_spans"))
+    rows = _one_number_per_text(docs)
+    found = repeated_spans(rows.select(F.col("_number").alias("doc_id"), "text"), length) \
+        .select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
+    return (rows.join(found, F.col("_number").eqNullSafe(F.col("_of")), "left")
+            .withColumn("cut", result("text", "_spans")).drop("_of", "_spans", "_number"))

@@ -88,6 +88,15 @@ def test_repeated_rows_do_not_remove_each_other(docs):
     assert suffix_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_are_cut_each_for_itself(spark):
+    rng = random.Random(5)
+    passage, texts = sentence(rng, 40), [sentence(rng, 60) for _ in range(5)]
+    rows = [(1, texts[0] + "." + passage), (2, texts[1] + "!" + passage), (2, texts[2]), (None, texts[3]), (None, texts[4])]
+    found = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["text"], r["cut"]["kept_text"]) for r in found} == {
+        (i, t, t.removesuffix(passage) if t.startswith(texts[1]) else t) for i, t in rows}
+
+
 def test_near_copies_are_the_components_of_near_fingerprints(docs):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
