@@ -27,11 +27,19 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    A row is known by its id and its text, so different texts under one id, or under
+    none, are judged each for itself.
+    """
     prepare(spark)
-    groups = simhash.near_copy_groups(docs.select("doc_id", "text"))
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash.near_copy_groups(docs.select(row.alias("doc_id"), "text"))
+    kept = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).distinct()
+            .select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_hash").alias("_hash")))
+    return (docs.withColumn("_text", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
