@@ -63,7 +63,7 @@ class BytePairCoder:
     The vocabulary must hold every byte's symbol, with and without the word end.
     """
 
-    def __init__(self, description: str, remembered: int = 400_000):
+    def __init__(self, description: str, remembered: int = 150_000):
         spec = json.loads(description)
         model = spec["model"]
         ids: dict[str, int] = model["vocab"]
@@ -195,12 +195,12 @@ class BytePairCoder:
         """Number of tokens, ids as text and decoded text of each text.
 
         New words are encoded for many texts at once, but never for more than
-        some millions of characters, so that memory stays bounded.
+        about a million characters and one text, so that memory stays bounded.
         """
         start = size = 0
         for end, text in enumerate(texts, 1):
             size += len(text or "")
-            if size > 4_000_000 or end == len(texts):
+            if size > 1_000_000 or end == len(texts):
                 yield from self._codes(texts[start:end])
                 start, size = end, 0
 
@@ -225,12 +225,13 @@ def column_after(k: np.ndarray, width: int) -> np.ndarray:
 def _coder(file_name: str) -> BytePairCoder:
     """One coder per Python worker, from the file that Spark sent to its node.
 
-    The remembered codes have no reference cycles, so the cycle collector, which
-    would walk through all of them again and again, is off in these workers.
+    The cycle collector leaves the vocabulary out. It stays on for the rest, because
+    Spark uses a worker again for other jobs.
     """
-    gc.disable()
     with open(SparkFiles.get(file_name), encoding="utf-8") as f:
-        return BytePairCoder(f.read())
+        coder = BytePairCoder(f.read())
+    gc.freeze()
+    return coder
 
 
 def _send(spark, vocabulary: str) -> str:

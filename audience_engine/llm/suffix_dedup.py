@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from audience_engine.llm.common import written
 
 ANCHOR = 24              # bytes of an anchor
-SLICE = 1 << 22          # windows looked at together, to bound memory
+SLICE = 1 << 20          # windows looked at together, to bound memory
 POSITION_BITS = 24       # a position in a slice, below the hash, makes the leftmost of equals smallest
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                               0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
