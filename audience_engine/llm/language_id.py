@@ -4,7 +4,9 @@ A text becomes a vector: counts of its letter n-grams of length one to three, we
 few texts of the sample have them, and normalised. Each language has several
 centroids, found by clustering its sample texts, because a language looks different
 in headings, prose and lists. The language of the closest centroid by cosine is the
-prediction; a text that is far from every centroid is rejected.
+prediction. A text is rejected if it is farther from every centroid than nearly all sample
+texts of similar length were from centroids learned without them: short texts have few
+n-grams and are far from everything, so one limit for all lengths would fit none.
 
 Null texts and texts without a letter get ``und`` and score 0, and are rejected.
 With no labelled text at all, every text does. Texts count whole, however long. Rows
@@ -29,6 +31,7 @@ UNKNOWN = "und"
 SLOTS = 1 << 12          # places of the hashed n-gram vector
 SLICE = 1 << 20          # characters looked at together, to bound memory
 NEAREST_CODES = 1 << 16  # code points with a table entry; the others count as one letter
+SIMILAR = 200            # sample texts, at least, that set the limit for a length
 
 
 @functools.cache
@@ -62,14 +65,29 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     return total if any_letter else None
 
 
+@dataclass
+class Limits:
+    """The least cosine of an accepted text: by the logarithm of its length, times a share
+    for its language, which is below 1 where the sample shows a language only loosely."""
+
+    lengths: np.ndarray
+    scores: np.ndarray
+    shares: dict[str, float]
+
+    def least(self, length: np.ndarray | float, language: str | None = None) -> np.ndarray | float:
+        """Below the shortest sample text the limit falls with the square root of the length."""
+        short = np.exp2(np.minimum(0, length - self.lengths[0]) / 2)
+        return np.interp(length, self.lengths, self.scores) * short * self.shares.get(language, 1.0)
+
+
 @dataclass
 class Centroids:
-    """Weights of the n-grams, centroids as rows, and the language of each row."""
+    """Weights of the n-grams, centroids as rows, the language of each row, and its limits."""
 
     weights: np.ndarray
     rows: np.ndarray
     languages: list[str]
-    least_score: float
+    limits: Limits
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         v = np.log1p(counts) * self.weights
@@ -83,7 +101,7 @@ class Centroids:
         scores = self.rows @ self.vector(counts)
         k = int(scores.argmax())
         score = float(min(1.0, max(0.0, scores[k])))
-        return self.languages[k], score, score < self.least_score
+        return self.languages[k], score, bool(score < self.limits.least(np.log2(counts.sum()), self.languages[k]))
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -100,12 +118,36 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def clusters(vectors: np.ndarray, languages: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    return {lang: cluster(vectors[languages == lang], k) for lang in sorted(set(languages))}
+
+
+def learn_limits(vectors: np.ndarray, lengths: np.ndarray, languages: np.ndarray, k: int,
+                 rejected_below: float) -> Limits:
+    """Limits from the cosines that each half of the texts has with centroids of the other half."""
+    scores, half = np.zeros(len(vectors)), np.arange(len(vectors)) % 2
+    for h in set(half) if len(vectors) > 1 else ():
+        other = np.concatenate([*clusters(vectors[half != h], languages[half != h], k).values()])
+        scores[half == h] = (vectors[half == h] @ other.T).max(axis=1)
+    steps = np.arange(lengths.min(), lengths.max() + 1)
+    least = []
+    for step in steps:
+        away = np.abs(lengths - step)
+        similar = np.argsort(away, kind="stable")[:max(SIMILAR, int((away <= 0.5).sum()))]
+        least.append(rejected_below * np.quantile(scores[similar], 0.01, method="lower"))
+    limits = Limits(steps, np.array(least), {})
+    reached = rejected_below * scores / np.maximum(limits.least(lengths), 1e-12)
+    limits.shares = {lang: min(1.0, float(np.quantile(reached[languages == lang], 0.01, method="lower")))
+                     for lang in set(languages)}
+    return limits
+
+
 def learn_centroids(labelled: DataFrame, per_language: int = 4, most_documents: int = 6000,
-                    rejected_below: float = 0.5) -> Centroids:
+                    rejected_below: float = 0.8) -> Centroids:
     """Centroids from rows of (doc_id, text, lang).
 
-    Fits on a sample of about ``most_documents`` rows. Texts are rejected whose score
-    is below ``rejected_below`` times the lowest that a sample text reached.
+    Fits on a sample of about ``most_documents`` rows. Texts are rejected whose score is below
+    ``rejected_below`` times what 99 of 100 sample texts of similar length reached.
     """
     sample = bounded_sample(labelled.filter("text is not null and lang is not null"), "doc_id", most_documents)
 
@@ -118,17 +160,17 @@ def learn_centroids(labelled: DataFrame, per_language: int = 4, most_documents:
     rows = sample.select("doc_id", "lang", packed("text").alias("counts")).filter("counts is not null") \
         .orderBy("lang", "doc_id").collect()
     if not rows:
-        return Centroids(np.ones(SLOTS), np.zeros((0, SLOTS)), [], 0.0)
+        return Centroids(np.ones(SLOTS), np.zeros((0, SLOTS)), [], Limits(np.zeros(1), np.zeros(1), {}))
     counts = np.stack([np.frombuffer(r["counts"], np.uint16) for r in rows]).astype(np.float32)
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
+    lengths = np.log2(counts.sum(axis=1))
     np.log1p(counts, out=counts)
     counts *= weights
     counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
     languages = np.array([r["lang"] for r in rows])
-    found = {lang: cluster(counts[languages == lang], per_language) for lang in sorted(set(languages))}
-    centroids = np.concatenate([*found.values()])
-    lowest = float((counts @ centroids.T).max(axis=1).min())
-    return Centroids(weights, centroids, [lang for lang, c in found.items() for _ in c], rejected_below * lowest)
+    found = clusters(counts, languages, per_language)
+    limits = learn_limits(counts, lengths, languages, per_language, rejected_below)
+    return Centroids(weights, np.concatenate([*found.values()]), [lang for lang, c in found.items() for _ in c], limits)
 
 
 def language(text: Column, centroids: Centroids) -> Column:

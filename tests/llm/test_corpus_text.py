@@ -214,3 +214,16 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark):
     found = table.select("doc_id", "lang", language_id.language(F.col("text"), centroids).alias("x")).collect()
     assert all(r.x.lang_pred == r.lang and not r.x.rejected and 0 < r.x.score <= 1 for r in found if r.doc_id < 999)
     assert all((r.x.lang_pred, r.x.score, r.x.rejected) == ("und", 0.0, True) for r in found if r.doc_id >= 999)
+
+
+def test_gibberish_and_unlearned_languages_are_rejected_but_short_texts_stay(spark):
+    rng = random.Random(10)
+    # Invented languages, made up for the test; each has some very short texts.
+    parts = {"aa": ["tha", "ing", "ou", "er", "wi"], "bb": ["sch", "ung", "ei", "ö", "ck"], "zz": ["yky", "ää", "llo", "uu", "npa"]}
+    write = lambda k, n: " ".join("".join(rng.choices(parts[k], k=rng.randint(1, 3))) for _ in range(n))
+    rows = [(n, write(k, 1 if n % 20 < 2 else rng.randint(30, 300)), k) for n, k in enumerate(["aa", "bb"] * 300)]
+    centroids = language_id.learn_centroids(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=3000))
+    assert all(centroids.nearest(text)[2] for text in (letters, write("zz", 400)))
+    clean = [write(k, n) for k in ("aa", "bb") for n in (1, 2, 5, 20, 100, 1000) for _ in range(20)]
+    assert sum(centroids.nearest(text)[2] for text in clean) <= 0.02 * len(clean)
