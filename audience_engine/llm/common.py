@@ -76,6 +76,28 @@ def bounded_sample(rows: DataFrame, id_column: str, at_most: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 32)) < limit)
 
 
+def sample_of_each(rows: DataFrame, group: str, id_column: str, at_most: int, at_least: int = 50) -> DataFrame:
+    """About ``at_most`` rows with an equal number of each group, or all of a group that has fewer.
+
+    A group keeps about ``at_least`` rows, or all it has, however many groups there are.
+    Chosen as in ``bounded_sample``, with a share for each group fixed by one count.
+    """
+    counts = {r[group]: r["count"] for r in rows.groupBy(group).count().collect()}
+    left, each = at_most, at_least
+    for k, n in enumerate(sorted(counts.values())):
+        each = max(at_least, left // (len(counts) - k))
+        if n > each:
+            break
+        left -= n
+    limits = [(g, int(each / n * (1 << 32))) for g, n in counts.items() if n > each]
+    if not limits:
+        return rows
+    shares = rows.sparkSession.createDataFrame(limits, "_group string, _limit long")
+    place = F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 32))
+    return (rows.join(F.broadcast(shares), F.col(group) == F.col("_group"), "left")
+            .filter(F.col("_limit").isNull() | (place < F.col("_limit"))).select(rows.columns))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df``, written as Parquet in the shared work folder and read again.
 
@@ -93,4 +115,4 @@ def words(text: Column) -> Column:
 
 
 __all__ = ["ROWS_PER_BATCH", "SPACES", "bounded_sample", "corpus_job", "cut_lineage",
-           "documents", "fold_of", "prepare", "words", "written"]
+           "documents", "fold_of", "prepare", "sample_of_each", "words", "written"]

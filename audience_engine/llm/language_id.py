@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.llm.common import bounded_sample
+from audience_engine.llm.common import sample_of_each
 
 UNKNOWN = "und"
 SLOTS = 1 << 12          # places of the hashed n-gram vector
@@ -146,10 +146,11 @@ def learn_centroids(labelled: DataFrame, per_language: int = 4, most_documents:
                     rejected_below: float = 0.8) -> Centroids:
     """Centroids from rows of (doc_id, text, lang).
 
-    Fits on a sample of about ``most_documents`` rows. Texts are rejected whose score is below
+    Fits on a sample of about ``most_documents`` rows, drawn for each language, so that rare
+    ones are learned too. Texts are rejected whose score is below
     ``rejected_below`` times what 99 of 100 sample texts of similar length reached.
     """
-    sample = bounded_sample(labelled.filter("text is not null and lang is not null"), "doc_id", most_documents)
+    sample = sample_of_each(labelled.filter("text is not null and lang is not null"), "lang", "doc_id", most_documents)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
@@ -157,8 +158,9 @@ def learn_centroids(labelled: DataFrame, per_language: int = 4, most_documents:
         return pd.Series([None if c is None else np.minimum(c, 65_000).astype(np.uint16).tobytes() for c in counts],
                          dtype=object)
 
-    rows = sample.select("doc_id", "lang", packed("text").alias("counts")).filter("counts is not null") \
-        .orderBy("lang", "doc_id").collect()
+    # Filtered here: Spark would move a filter on the counts before the sampling, and count every text.
+    rows = [r for r in sample.select("doc_id", "lang", packed("text").alias("counts")).orderBy("lang", "doc_id").collect()
+            if r["counts"] is not None]
     if not rows:
         return Centroids(np.ones(SLOTS), np.zeros((0, SLOTS)), [], Limits(np.zeros(1), np.zeros(1), {}))
     counts = np.stack([np.frombuffer(r["counts"], np.uint16) for r in rows]).astype(np.float32)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from audience_engine.llm import bpe, language_id, mixing, quality_rules, simhash, suffix_dedup, toxicity
-from audience_engine.llm.common import prepare
+from audience_engine.llm.common import prepare, sample_of_each
 
 SYLLABLES = ["ka", "lo", "mi", "ru", "tes", "von", "dar", "eli", "so", "pun"]
 
@@ -227,3 +227,14 @@ def test_gibberish_and_unlearned_languages_are_rejected_but_short_texts_stay(spa
     assert all(centroids.nearest(text)[2] for text in (letters, write("zz", 400)))
     clean = [write(k, n) for k in ("aa", "bb") for n in (1, 2, 5, 20, 100, 1000) for _ in range(20)]
     assert sum(centroids.nearest(text)[2] for text in clean) <= 0.02 * len(clean)
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    words = F.when(F.col("id") % 2000 == 7, "ykyää lloun paää").otherwise("thaing ouer withe")
+    table = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words, words).alias("text"),
+                                       F.when(F.col("id") % 2000 == 7, "zz").otherwise("aa").alias("lang"))
+    sample = {r["lang"]: r["count"] for r in sample_of_each(table, "lang", "doc_id", 400).groupBy("lang").count().collect()}
+    assert sample["zz"] == 20 and 300 < sample["aa"] < 460
+    centroids = language_id.learn_centroids(table, most_documents=400)
+    assert centroids.nearest("ykyää lloun paää")[0] == "zz"
+    assert set(centroids.languages) == {"aa", "zz"}
