@@ -30,7 +30,7 @@ from audience_engine.llm.common import sample_of_each
 UNKNOWN = "und"
 SLOTS = 1 << 12          # places of the hashed n-gram vector
 SLICE = 1 << 20          # characters looked at together, to bound memory
-NEAREST_CODES = 1 << 16  # code points with a table entry; the others count as one letter
+NEAREST_CODES = 1 << 16  # code points with a table entry; the letters above count as one
 SIMILAR = 200            # sample texts, at least, that set the limit for a length
 
 
@@ -53,7 +53,8 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
         far = code >= NEAREST_CODES
         letters = letter_codes()[np.where(far, 0, code)]
         if far.any():
-            letters[far] = NEAREST_CODES
+            high = [c for c in np.unique(code[far]) if chr(c).isalpha()]
+            letters[np.isin(code, high)] = NEAREST_CODES
         keep = letters > 0
         keep[1:] |= keep[:-1].copy()          # one space behind each word
         any_letter = any_letter or bool(letters.any())

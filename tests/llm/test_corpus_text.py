@@ -238,3 +238,9 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     centroids = language_id.learn_centroids(table, most_documents=400)
     assert centroids.nearest("ykyää lloun paää")[0] == "zz"
     assert set(centroids.languages) == {"aa", "zz"}
+
+
+def test_high_code_points_count_as_letters_only_if_they_are():
+    assert language_id.ngram_counts("😀🎉 😀") is None
+    assert language_id.ngram_counts("𐐀𐐁 😀") is not None
+    assert (language_id.ngram_counts("ab 😀 cd") == language_id.ngram_counts("ab cd")).all()
