@@ -42,21 +42,21 @@ def _records(pages: DataFrame, captured_at: Column, least_shared: int) -> DataFr
     latest = large.groupBy(F.col("digest").alias("of")).agg(F.max("page_id").alias("latest"), F.count("*").alias("n")) \
         .filter("n > 1")
     revisits = (large.join(latest, F.col("digest") == F.col("of")).filter("page_id < latest")
-                .select(F.col("page_id").alias("revisit"), "latest").distinct())
+                .select(F.col("page_id").alias("revisit"), "of", "latest").distinct())
     lines = lambda *parts: F.concat_ws("\r\n", *parts)
     http = F.concat(lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=UTF-8"),
                           F.concat(F.lit("Content-Length: "), F.octet_length(payload))), F.lit("\r\n\r\n"))
     block = F.when(F.col("latest").isNull(), F.concat(http, payload)).otherwise(http)
     url = F.regexp_replace("url", r"[\r\n]", "")
-    return (pages.select("page_id", "url", "html", captured_at.alias("at"))
-            .join(revisits, F.col("page_id") == F.col("revisit"), "left")
+    return (pages.select("page_id", "url", "html", captured_at.alias("at"), F.sha1(payload).alias("digest"))
+            .join(revisits, (F.col("page_id") == F.col("revisit")) & (F.col("digest") == F.col("of")), "left")
             .select(F.concat(lines(
                 F.lit("WARC/1.1"),
                 F.concat(F.lit("WARC-Type: "), F.when(F.col("latest").isNull(), "response").otherwise("revisit")),
                 F.concat(F.lit(f"WARC-Record-ID: <{RECORD_NAME}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
                 F.concat(F.lit("WARC-Date: "), F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
                 F.concat(F.lit("WARC-Target-URI: "), url),
-                F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.sha1(payload)),
+                F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
                 F.when(F.col("latest").isNotNull(), lines(
                     F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
                     F.concat(F.lit(f"WARC-Refers-To: <{RECORD_NAME}"), F.col("latest"), F.lit(">")))),

@@ -33,6 +33,17 @@ def test_archives_give_back_every_payload_in_global_order(spark, pages):
     assert warc.archive_and_index(pages.limit(0), F.timestamp_seconds("page_id")).count() == 0
 
 
+def test_payloads_under_one_page_id_are_archived_each_for_itself(spark):
+    prepare(spark)
+    a, b, c = ("<p>%s</p>" % x * 300 for x in "abc")
+    rows = [(1, a), (1, b), (1, c), (2, a), (3, b)]
+    pages = spark.createDataFrame([(n, "http://a.example/", html) for n, html in rows], "page_id long, url string, html string")
+    index = warc.archive_and_index(pages, F.timestamp_seconds("page_id")).collect()
+    digest = {hashlib.sha1(x.encode()).hexdigest(): x for x in (a, b, c)}
+    assert sorted((r.page_id, digest[r.payload_digest][3], r.refers_to or 0) for r in index) \
+        == [(1, "a", 2), (1, "b", 3), (1, "c", 0), (2, "a", 0), (3, "b", 0)]
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 7, 8])
 def test_loser_tree_merges_any_number_of_runs(k):
     rng = random.Random(k)
