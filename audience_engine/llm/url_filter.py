@@ -2,7 +2,7 @@
 
 A given rule names a host and the beginning of a path; it fits the host and its
 subdomains, and the longest fitting rule decides. Urls that no rule fits are judged by
-what the decided ones have in common: Spark's FP-growth finds combinations of URL
+what the decided ones have in common: FP-growth finds combinations of URL
 tokens that go with one verdict, rules of enough support and confidence stay, and an
 inverted index from tokens to rules finds those that a url fulfils. The most confident
 one decides; without any, the url is allowed.
@@ -14,21 +14,22 @@ decided urls nothing is mined.
 
 from __future__ import annotations
 
+import math
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-VERDICT = "verdict="
-MOST_TOKENS = 12
 # (verdict, host, beginning of the path)
 HostRule = tuple[str, str, str]
+# (tokens, verdict, confidence)
+MinedRule = tuple[frozenset[str], str, float]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -57,7 +58,7 @@ def tokens(host: str, path: str) -> list[str]:
     found = {"host:" + ".".join(labels[k:]) for k in range(len(labels))}
     found |= {"word:" + w for label in labels for w in label.split("-") if "-" in label}
     found |= {"path:" + re.sub(r"\d+", "0", part.lower()) for part in path.split("/") if part}
-    return sorted(found)[:MOST_TOKENS] if len(found) > MOST_TOKENS else sorted(found)
+    return sorted(found)
 
 
 def url_tokens(host: Column, path: Column) -> Column:
@@ -68,29 +69,89 @@ def url_tokens(host: Column, path: Column) -> Column:
     return split(host, path)
 
 
-def mine_rules(decided: DataFrame, least_support: float = 0.005, least_confidence: float = 0.9,
-               most_rules: int = 2000) -> list[tuple[frozenset[str], str, float]]:
+def grow(found: tuple[int, ...], baskets: Counter, least: int, least_confidence: float
+         ) -> Iterator[tuple[tuple[int, ...], str, int, float]]:
+    """Rules (tokens, verdict, urls, confidence) of ``found`` and more tokens, from the urls that
+    have all of ``found``, counted by their more frequent tokens and verdict.
+
+    A token that all these urls have adds nothing to a rule, and nothing adds to a rule without
+    exceptions. Leaving out both keeps long urls with the same parts from giving every combination.
+    """
+    verdicts: Counter = Counter()
+    sizes: Counter = Counter()
+    for (others, verdict), n in baskets.items():
+        verdicts[verdict] += n
+        for token in others:
+            sizes[token] += n
+    total = sum(verdicts.values())
+    if max(verdicts.values()) < least:
+        return
+    for verdict, n in verdicts.items():
+        if n >= least and n / total >= least_confidence:
+            yield found, verdict, n, n / total
+    if len(verdicts) == 1:
+        return
+    for token, size in sizes.items():
+        if least <= size < total:
+            having: Counter = Counter()
+            for (others, verdict), n in baskets.items():
+                if token in others:
+                    having[others[:others.index(token)], verdict] += n
+            yield from grow((*found, token), having, least, least_confidence)
+
+
+def without_longer(rules: list[MinedRule]) -> list[MinedRule]:
+    """Rules, best first, without those that contain a better one: they never decide."""
+    kept: list[MinedRule] = []
+    by_token: dict[str, list[frozenset[str]]] = defaultdict(list)
+    for rule in rules:
+        if not any(shorter <= rule[0] for token in rule[0] for shorter in by_token.get(token, ())):
+            kept.append(rule)
+            by_token[min(rule[0])].append(rule[0])
+    return kept
+
+
+def mine_rules(decided: DataFrame, least_support: float = 0.005, least_confidence: float = 0.9) -> list[MinedRule]:
     """Rules (tokens, verdict, confidence) from rows of (tokens, verdict), best first.
 
-    Of rules with one verdict and equal confidence the shorter one comes first, and
-    ``most_rules`` bounds the model.
+    Of rules with equal confidence the shorter one comes first. Each frequent token is a
+    task's start: it gets the more frequent tokens of its urls, and grows rules from them.
     """
-    baskets = decided.select(F.array_append("tokens", F.concat(F.lit(VERDICT), "verdict")).alias("items"))
-    if baskets.isEmpty():
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(baskets)
-    found = (model.associationRules.filter(F.col("consequent")[0].startswith(VERDICT))
-             .select("antecedent", F.substring(F.col("consequent")[0], len(VERDICT) + 1, 100).alias("verdict"),
-                     "confidence", "support")
-             .orderBy(F.desc("confidence"), F.size("antecedent"), F.desc("support"), F.array_sort("antecedent"))
-             .limit(most_rules).collect())
-    return [(frozenset(r["antecedent"]), r["verdict"], r["confidence"]) for r in found]
+    baskets = decided.groupBy("tokens", "verdict").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        least = max(1, math.ceil(least_support * (baskets.agg(F.sum("n")).first()[0] or 0)))
+        frequent = [r["token"] for r in baskets.select(F.explode("tokens").alias("token"), "n").groupBy("token")
+                    .agg(F.sum("n").alias("n")).filter(F.col("n") >= least).orderBy(F.desc("n"), "token").collect()]
+        place = {token: k for k, token in enumerate(frequent)}
+
+        def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = []
+                for found, verdict, n in zip(batch["tokens"], batch["verdict"], batch["n"]):
+                    known = sorted(place[t] for t in found if t in place)
+                    rows += [(token, known[:k], verdict, n) for k, token in enumerate(known)]
+                yield pd.DataFrame(rows, columns=["token", "others", "verdict", "n"])
+
+        def grown(urls: pd.DataFrame) -> pd.DataFrame:
+            counted = Counter({(tuple(o), v): n for o, v, n in zip(urls["others"], urls["verdict"], urls["n"])})
+            rules = grow((int(urls["token"].iloc[0]),), counted, least, least_confidence)
+            return pd.DataFrame([(list(t), v, n, c) for t, v, n, c in rules], columns=["tokens", "verdict", "n", "confidence"])
+
+        found = (baskets.mapInPandas(starts, "token int, others array<int>, verdict string, n long")
+                 .groupBy("token", "others", "verdict").agg(F.sum("n").alias("n"))
+                 .groupBy("token").applyInPandas(grown, "tokens array<int>, verdict string, n long, confidence double")
+                 .collect())
+    finally:
+        baskets.unpersist()
+    rules = [(sorted(frequent[t] for t in r["tokens"]), r["verdict"], r["n"], r["confidence"]) for r in found]
+    rules.sort(key=lambda r: (-r[3], len(r[0]), -r[2], r[0]))
+    return without_longer([(frozenset(needed), verdict, confidence) for needed, verdict, _, confidence in rules])
 
 
 class RuleIndex:
     """Mined rules by one of their tokens each, so that a url meets few of them."""
 
-    def __init__(self, rules: list[tuple[frozenset[str], str, float]]):
+    def __init__(self, rules: list[MinedRule]):
         self.rules = rules
         common: dict[str, int] = defaultdict(int)
         for needed, _, _ in rules:

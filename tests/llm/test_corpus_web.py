@@ -1,6 +1,7 @@
 """Archives, url rules and nearest neighbours on small invented rows."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -68,6 +69,32 @@ def test_longest_host_rule_wins_and_mined_rules_judge_the_rest(spark):
     assert url_filter.judge_urls(rows.limit(0), RULES).count() == 0
 
 
+def test_all_tokens_of_deep_urls_count(spark):
+    deep = "/".join(f"part{chr(97 + k)}" for k in range(24))
+    urls = [f"http://h{n}.com/{'good' if n % 2 else 'bad'}/{deep}/{'zgood' if n % 2 else 'zbad'}" for n in range(60)]
+    urls += [f"http://a.net/{deep}/zbad", f"http://a.net/{deep}/zgood"]
+    rows = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(rows, RULES).collect()}
+    assert [got[n] for n in (60, 61)] == ["block", "allow"]
+
+
+def test_mined_rules_decide_as_all_combinations_would(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(400):
+        found = sorted(t for t in "abcdefg" if rng.random() < 0.5)
+        rows.append((found, "block" if ("a" in found and "b" in found) != (rng.random() < 0.04) else "allow"))
+    index = url_filter.RuleIndex(url_filter.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.02))
+    every = []
+    for needed in (set(c) for k in range(1, 8) for c in itertools.combinations("abcdefg", k)):
+        verdicts = [v for found, v in rows if needed <= set(found)]
+        every += [(-verdicts.count(v) / len(verdicts), len(needed), -verdicts.count(v), sorted(needed), v)
+                  for v in ("allow", "block") if verdicts.count(v) >= max(8, 0.9 * len(verdicts))]
+    every.sort()
+    for found, _ in rows:
+        assert index.verdict(found) == next((r[4] for r in every if set(r[3]) <= set(found)), None)
+
+
 def test_nearest_neighbours_reach_the_true_ones(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 12)).astype(np.float32)
