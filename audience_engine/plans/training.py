@@ -4,7 +4,7 @@
 selection on training rows only, encode, fit boosted trees with early
 stopping on an inner split, and evaluate on the untouched test rows.  The
 fitted model is saved under the shared work folder and reused by every job
-that scores, so one fit serves training reports, scoring and evaluation.
+that scores or evaluates. Jobs that report on training fit each time.
 """
 
 from __future__ import annotations
@@ -187,13 +187,13 @@ def train_audience_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 @job
 def train_gbt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees with the minority class weighted by the majority/minority ratio."""
-    m = ensure_model(spark, sf_dir, "weighted")
+    m = fit_and_save(spark, sf_dir, "weighted")
     return spark.createDataFrame([(m.rounds, m.info["auc"])], "trees bigint, test_auc double")
 
 
 @job
 def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
-    m = ensure_model(spark, sf_dir)
+    m = fit_and_save(spark, sf_dir)
     best = m.info["best_round"]
     rows = [(r, v, r == best) for r, v in enumerate(m.info["curve"], start=1)]
     return spark.createDataFrame(rows, "round int, val_metric double, best boolean")
@@ -310,6 +310,6 @@ def leakage_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test AUC of the same fit with and without the suspect column."""
     rows = []
     for variant, name in (("with_suspects", "with_suspects"), ("main", "without_suspects")):
-        m = ensure_model(spark, sf_dir, variant)
+        m = fit_and_save(spark, sf_dir, variant)
         rows.append((name, len(m.encoding.names), m.info["auc"]))
     return spark.createDataFrame(rows, "variant string, features bigint, test_auc double")

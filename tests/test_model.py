@@ -1,5 +1,7 @@
 """End-to-end model checks on the smallest tables: train, save, reload, score."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from audience_engine.operators.frame import LeakageError
@@ -54,3 +56,19 @@ def test_many_levels_are_encoded(spark):
         assert len(found[n]) == 2501 and found[n][0] == n
         assert list(found[n][1:].nonzero()[0]) == [levels["level"].index(f"v{int(n)}")]
     assert not found[1.0][1:].any() and not found[2.0][1:].any()
+
+
+@pytest.mark.parametrize("name, variants", [("train_gbt", ["weighted"]), ("early_stopping", ["main"]),
+                                            ("leakage_ablation", ["with_suspects", "main"])])
+def test_training_reports_fit_even_if_a_saved_model_exists(spark, monkeypatch, name, variants):
+    fitted = []
+
+    def fit(spark, sf_dir, variant="main"):
+        fitted.append(variant)
+        return SimpleNamespace(rounds=2, info={"auc": 0.7, "best_round": 1, "curve": [0.2, 0.1]},
+                               encoding=SimpleNamespace(names=["a"]))
+
+    monkeypatch.setattr(training, "fit_and_save", fit)
+    monkeypatch.setattr(training, "ensure_model", lambda *_: pytest.fail("a saved model was reused"))
+    getattr(training, name)(spark, "unused").collect()
+    assert fitted == variants
