@@ -126,8 +126,7 @@ def classification_report(df: DataFrame, group_cols: Sequence[str], score: str =
 def lift_at_k(df: DataFrame, group_cols: Sequence[str], id_col: str, score: str = "score",
               label: str = "label", pcts: Sequence[int] = (5, 20)) -> DataFrame:
     """Positive rate of the first ceil(pct% × n) rows by score (ties by id) over the base rate."""
-    pos = ordering.positions(df, group_cols, desc_score_bucket(F.col(score)),
-                             [F.col(score).desc(), F.col(id_col).asc()])
+    pos = ordering.sorted_positions(df, group_cols, [F.col(score).desc(), F.col(id_col).asc()])
     totals = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"),
                                         F.avg(F.col(label).cast("double")).alias("_rate"))
     j = pos.join(totals, list(group_cols)) if group_cols else pos.crossJoin(totals)

@@ -1,8 +1,8 @@
 """Ranking, histograms and summaries of score tables.
 
 Score tables are (run_id, customer_id, similarity_score).  Ranks are
-numbered per run without a run-wide window: ordering.positions splits every
-run by its score grid cell, so a run of any size spreads over many tasks.
+numbered per run without a run-wide window: ordering.sorted_positions spreads a
+run of any size, and a score that many of its customers share, over many tasks.
 """
 
 from __future__ import annotations
@@ -26,9 +26,7 @@ def rank_scores(scores: DataFrame, run: str = RUN, customer: str = CUSTOMER,
     """Round to 4 decimals (half to even) and number 1..n per run by rounded score
     descending, ties by customer id ascending."""
     r = scores.select(run, customer, round_half_even(F.col(score)).alias(score))
-    bucket = (F.lit(S.SCORE_GRID) - score_grid(F.col(score))).cast("long")
-    ranked = ordering.positions(r, [run], bucket, [F.col(score).desc(), F.col(customer).asc()],
-                                name="rank")
+    ranked = ordering.sorted_positions(r, [run], [F.col(score).desc(), F.col(customer).asc()], name="rank")
     return ranked.select(run, customer, score, "rank")
 
 

@@ -2,9 +2,8 @@
 
 Salted samples order customers by the unsigned CRC-32 of the id followed by
 a salt (ties by id), so the draw is the same on every run and partitioning.
-Positions in that order come from ordering.positions, which splits each
-config by hash buckets, so even a config that matches a third of all
-customers is numbered by many tasks.
+The rows per hash bucket tell where a draw ends, so only the bucket it ends in is
+sorted, and a config that matches a third of all customers needs no task of its own.
 """
 
 from __future__ import annotations
@@ -20,25 +19,32 @@ from audience_engine.operators import ordering
 from audience_engine.operators.rules import SeedConfig, is_true
 
 
-def salted_positions(df: DataFrame, id_col: str, salt: str, group_cols=(),
-                     name: str = "position") -> DataFrame:
-    crc = salted_crc(col(id_col), salt)
-    with_crc = df.withColumn("crc", crc)
-    return ordering.positions(with_crc, list(group_cols), ordering.crc_bucket(F.col("crc")),
-                              [F.col("crc").asc(), col(id_col).asc()], name=name)
+def _salted_order(df: DataFrame, id_col: str, salt: str):
+    """``df`` with the salted hash of its ids, and the bucket and sort columns of that order."""
+    return (df.withColumn("crc", salted_crc(col(id_col), salt)), ordering.crc_bucket(F.col("crc")),
+            [F.col("crc").asc(), col(id_col).asc()])
 
 
 def salted_sample(ids: DataFrame, id_col: str, n: int, salt: str) -> DataFrame:
     """The first min(n, rows) ids in salted order with their hash and 1-based position."""
-    pos = salted_positions(ids.select(id_col), id_col, salt)
-    return pos.filter(F.col("position") <= n).select(
+    rows, bucket, order = _salted_order(ids.select(id_col), id_col, salt)
+    return ordering.positions(rows, [], bucket, order, at_most=n).select(
         id_col, F.col("crc").cast("long").alias("crc"), F.col("position").cast("int").alias("position"))
 
 
 def holdout_split(ids: DataFrame, id_col: str, n: int, salt: str) -> DataFrame:
-    pos = salted_positions(ids.select(id_col), id_col, salt)
-    return pos.select(id_col, F.when(F.col("position") <= n, F.lit("holdout"))
-                      .otherwise(F.lit("pool")).alias("side"))
+    rows, bucket, order = _salted_order(ids.select(id_col), id_col, salt)
+    return ordering.among_first(rows, [], bucket, order, F.lit(n)).select(
+        id_col, F.when(F.col("first"), F.lit("holdout")).otherwise(F.lit("pool")).alias("side"))
+
+
+def first_salted(ids: DataFrame, id_col: str, quotas: DataFrame, salt: str) -> DataFrame:
+    """(config_id, id) rows: each config's first ones in salted order, as many as the small
+    table ``quotas`` (config_id, quota) allows."""
+    rows, bucket, order = _salted_order(ids.select("config_id", id_col).join(F.broadcast(quotas), "config_id"),
+                                        id_col, salt)
+    return ordering.among_first(rows, ["config_id"], bucket, order, F.col("quota")).filter("first") \
+        .select("config_id", id_col)
 
 
 def seed_labels(flags: DataFrame, id_col: str) -> DataFrame:
@@ -84,15 +90,11 @@ def balanced_seeds(positives: DataFrame, negatives: DataFrame, configs: Iterable
     config, both in salted order.  Returns (config_id, id, label)."""
     configs = list(configs)
     spark = positives.sparkSession
-    limits = F.broadcast(_limits(spark, configs))
-    pos = salted_positions(positives.select("config_id", id_col), id_col, salt, ["config_id"])
-    pos = pos.join(limits, "config_id")
-    kept_pos = pos.filter(F.col("position") <= F.col("max_seeds"))
+    limits = _limits(spark, configs)
+    kept_pos = first_salted(positives, id_col, limits.select("config_id", F.col("max_seeds").alias("quota")), salt)
     kept_counts = kept_pos.groupBy("config_id").agg(F.count(F.lit(1)).alias("_kept"))
-    quota = limits.join(kept_counts, "config_id", "left").select(
+    quotas = limits.join(kept_counts, "config_id", "left").select(
         "config_id", F.floor(F.coalesce(F.col("_kept"), F.lit(0)).cast("decimal(20,0)")
-                             * F.col("neg_ratio")).cast("long").alias("_quota"))
-    neg = salted_positions(negatives.select("config_id", id_col), id_col, salt, ["config_id"])
-    kept_neg = neg.join(F.broadcast(quota), "config_id").filter(F.col("position") <= F.col("_quota"))
-    return kept_pos.select("config_id", id_col, F.lit(1).alias("label")).unionByName(
-        kept_neg.select("config_id", id_col, F.lit(0).alias("label")))
+                             * F.col("neg_ratio")).cast("long").alias("quota"))
+    kept_neg = first_salted(negatives, id_col, quotas, salt)
+    return kept_pos.withColumn("label", F.lit(1)).unionByName(kept_neg.withColumn("label", F.lit(0)))

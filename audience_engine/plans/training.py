@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import round_half_even, score_grid
+from audience_engine.functions.columns import round_half_even
 from audience_engine.operators import clean as cl
 from audience_engine.operators import metrics as mt
 from audience_engine.operators import model as md
@@ -267,9 +267,8 @@ def rank_predictions(pred: DataFrame, id_col: str = S.MODEL_ID_COL,
     """Round probabilities to 4 decimals, rank by score then id, then apply the threshold."""
     r = pred.select(F.col(id_col).alias("client_id"),
                     round_half_even(F.col("probability")).alias("similarity_score"))
-    bucket = (F.lit(S.SCORE_GRID) - score_grid(F.col("similarity_score"))).cast("long")
-    ranked = ordering.positions(r, [], bucket, [F.col("similarity_score").desc(),
-                                                F.col("client_id").asc()], name="rank")
+    ranked = ordering.sorted_positions(r, [], [F.col("similarity_score").desc(), F.col("client_id").asc()],
+                                       name="rank")
     if threshold is not None:
         ranked = ranked.filter(F.col("similarity_score") >= F.lit(threshold))
     return ranked.select("client_id", "similarity_score", "rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +86,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Lets Spark delete a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written as Parquet in the shared work folder and read again.
+
+    Cuts the lineage as a checkpoint does, in less space, and later plans know the
+    table's size, so a small one is broadcast. The shuffles behind the write are not
+    needed any more once it has ended, so their files go at once.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "tables", name, uuid.uuid4().hex)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def job(fn):
     """Mark a function of (spark, input folder) as a job: it runs with the session
     settings above (UTC time zone, adaptive execution)."""
