@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm import (bpe, language_id, mixing, neighbours, quality_rules, simhash,
-                                suffix_dedup, toxicity, url_filter, warc)
+from audience_engine.llm import (bpe, divergence, language_id, line_dedup, merkle, mixing, neighbours, quality_rules,
+                                simhash, suffix_dedup, toxicity, url_filter, warc)
 from audience_engine.llm.common import corpus_job, documents, fold_of
 from audience_engine.sources.tables import read_table
 
@@ -115,3 +115,35 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+@corpus_job
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hash tree over all documents, and a trial of its proofs on documents changed on purpose.
+
+    A seventh of the documents gets one character more in ``n_chars`` after the tree is
+    built; their proofs must not lead to the root any more.
+    """
+    def leaf(n_chars: Column) -> Column:
+        return merkle.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.coalesce(fold_of("doc_id", 7) == 0, F.lit(False))
+    rows = documents(spark, sf_dir).select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                                           F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed_leaf"))
+    found = merkle.manifest(rows, group="lang", order="doc_id")
+    folded = merkle.folded_root(F.coalesce("changed_leaf", "leaf"), F.col("siblings"), F.col("sides"))
+    return (found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"),
+                         folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+@corpus_job
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and each source's own terms."""
+    return divergence.source_divergence(documents(spark, sf_dir).select("lang", "source", "text"))
+
+
+@corpus_job
+def drop_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without lines that an earlier document has."""
+    kept = line_dedup.without_shared_lines(documents(spark, sf_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept_text", 256).alias("kept_sha256"))
