@@ -28,9 +28,10 @@ def _split(text: Column) -> Column:
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, text_hash, position, high, low) for each line that is long enough."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(_split(F.translate("text", CAPITALS, CAPITALS.lower()))).alias("position", "line"))
-    key = F.btrim("line", F.lit(WHITE_SPACE))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_split(F.col("text"))).alias("position", "line"))
+    bare = F.btrim("line", F.lit(WHITE_SPACE))
+    # Where all characters are ASCII, lower() changes A-Z only, and it is much faster.
+    key = F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, CAPITALS, CAPITALS.lower()))
     return (lines.select("doc_id", "text_hash", "position", key.alias("key")).filter(F.length("key") >= min_chars)
             .select("doc_id", "text_hash", "position", F.xxhash64("key").alias("high"),
                     F.xxhash64(F.lit(1), "key").alias("low")))
@@ -59,9 +60,10 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int
                .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
                .agg(F.array_sort(F.collect_set("position")).alias("dropped")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    text, own = F.col("row.text"), _split(F.col("row.text"))
-    kept = F.when(F.col("dropped").isNull(), F.coalesce(text, F.lit(""))).otherwise(_without(own, F.col("dropped")))
-    result = F.struct(kept.alias("kept_text"), F.size(own).cast("long").alias("n_lines"),
+    text = F.col("row.text")
+    kept = F.when(F.col("dropped").isNull(), F.coalesce(text, F.lit(""))).otherwise(_without(F.col("own"), F.col("dropped")))
+    result = F.struct(kept.alias("kept_text"), F.size("own").cast("long").alias("n_lines"),
                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
     return (rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("of_text")), "left")
+            .select("row", "dropped", _split(text).alias("own"))
             .select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "lines"], result.alias("lines")))
