@@ -32,9 +32,10 @@ from audience_engine.session import written
 
 UNITS = 1_000_000_000     # shares are counted in billionths
 SMOOTHING = 5             # added to each term's count
-TERMS_IN_BLOCK = 64       # terms multiplied at once
-SOURCES_IN_BLOCK = 32     # sources multiplied at once
-TERMS_IN_MEMORY = 300_000  # distinct counts that a task holds before it passes them on
+TERMS_IN_ROW = 1024       # terms that one row brings to a task
+TERMS_IN_BLOCK = 16       # terms multiplied at once; few of them have few levels
+SOURCES_IN_BLOCK = 64     # sources multiplied at once
+TERMS_IN_MEMORY = 500_000  # distinct counts that a task holds before it passes them on
 SLICE = 1 << 20           # bytes of a text looked at together
 
 # Terms are runs of letters A-Z, a-z and of all characters beyond ASCII; in UTF-8 these have
@@ -55,13 +56,13 @@ def terms_of(text: bytes) -> Iterator[list[bytes]]:
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, occurrences, documents) over all texts, and a row with a null term
     for each language and source."""
-    def table(groups: dict) -> pa.RecordBatch:
-        rows = [(lang, source, term, n, documents[term]) for (lang, source), (occurrences, documents) in groups.items()
-                for term, n in [(None, 0), *occurrences.items()]]
-        lang, source, term, n, documents = zip(*rows)
+    def table(lang: str, source: str, occurrences: Counter, documents: Counter) -> pa.RecordBatch:
+        terms = list(occurrences)
         return pa.RecordBatch.from_arrays(
-            [pa.array(lang), pa.array(source), pa.array(term, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()),
-             pa.array(documents, pa.int64())], ["lang", "source", "term", "occurrences", "documents"])
+            [pa.repeat(lang, len(terms) + 1), pa.repeat(source, len(terms) + 1),
+             pa.array([None, *terms], pa.binary()).cast(pa.string()), pa.array([0, *occurrences.values()], pa.int64()),
+             pa.array([0, *[documents[t] for t in terms]], pa.int64())],
+            ["lang", "source", "term", "occurrences", "documents"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict = {}
@@ -76,10 +77,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 documents.update(seen)
                 held += len(occurrences) - before
                 if held > TERMS_IN_MEMORY:
-                    yield table(groups)
+                    yield from (table(*group, *counts) for group, counts in groups.items())
                     groups, held = {}, 0
-        if groups:
-            yield table(groups)
+        yield from (table(*group, *counts) for group, counts in groups.items())
 
     def filled(name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
@@ -94,41 +94,45 @@ def shares(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
     return np.array([1 + UNITS * (int(c) + SMOOTHING) // (total + SMOOTHING * terms) for c in counts], np.int64)
 
 
-def priced_block(counts: np.ndarray, totals: list[int], terms: int) -> np.ndarray:
-    """For each pair of sources, the sum of their shares' differences over a block of terms.
+def _one_hot(counts: np.ndarray, totals: list[int], terms: int) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Indicator columns for each source and level: where each source's columns start, the
+    share that each column stands for, and the matrix."""
+    starts, level_shares, columns = [], [], []
+    for own, total in zip(counts.T, totals):
+        levels, level = np.unique(own, return_inverse=True)
+        starts.append(sum(map(len, level_shares)))
+        columns.append(starts[-1] + level)
+        level_shares.append(shares(levels, total, terms))
+    matrix = np.zeros((len(counts), sum(map(len, level_shares))))
+    matrix[np.arange(len(counts)), np.stack(columns)] = 1
+    return starts, np.concatenate(level_shares), matrix
 
-    ``counts`` has a row for each term of the block and a column for each source.
+
+def pair_prices(counts: np.ndarray, totals: list[int], terms: int) -> np.ndarray:
+    """For each pair of sources, the sum of their shares' differences over the given terms.
+
+    ``counts`` has a row for each term and a column for each source.
     """
     n = len(totals)
     prices = np.zeros((n, n), np.int64)
-    if not len(counts):
-        return prices
-    blocks = []
-    for first in range(0, n, SOURCES_IN_BLOCK):
-        starts, level_shares, columns = [], [], []
-        for g in range(first, min(first + SOURCES_IN_BLOCK, n)):
-            levels, level = np.unique(counts[:, g], return_inverse=True)
-            starts.append(sum(map(len, level_shares)))
-            columns.append(starts[-1] + level.reshape(-1))
-            level_shares.append(shares(levels, totals[g], terms))
-        share = np.concatenate(level_shares)
-        one_hot = np.zeros((len(counts), len(share)))
-        for column in columns:
-            one_hot[np.arange(len(counts)), column] = 1
-        blocks.append((first, starts, share, one_hot))
-    for k, (row, row_starts, row_share, row_hot) in enumerate(blocks):
-        for column, starts, share, one_hot in blocks[k:]:
-            joint = (row_hot.T @ one_hot).astype(np.int64)        # whole numbers, at most the terms of the block
-            gaps = joint * np.abs(row_share[:, None] - share[None, :])
-            part = np.add.reduceat(np.add.reduceat(gaps, row_starts, axis=0), starts, axis=1)
-            prices[row:row + len(row_starts), column:column + len(starts)] = part
-            prices[column:column + len(starts), row:row + len(row_starts)] = part.T
+    for first in range(0, len(counts), TERMS_IN_BLOCK):
+        some = counts[first:first + TERMS_IN_BLOCK]
+        blocks = [(g, *_one_hot(some[:, g:g + SOURCES_IN_BLOCK], totals[g:g + SOURCES_IN_BLOCK], terms))
+                  for g in range(0, n, SOURCES_IN_BLOCK)]
+        for k, (row, row_starts, row_share, row_hot) in enumerate(blocks):
+            for column, starts, share, one_hot in blocks[k:]:
+                joint = (row_hot.T @ one_hot).astype(np.int64)        # whole numbers, at most the terms of the block
+                gaps = joint * np.abs(row_share[:, None] - share[None, :])
+                part = np.add.reduceat(np.add.reduceat(gaps, row_starts, axis=0), starts, axis=1)
+                prices[row:row + len(row_starts), column:column + len(starts)] += part
+                if column != row:
+                    prices[column:column + len(starts), row:row + len(row_starts)] += part.T
     return prices
 
 
 def _pair_differences(terms: DataFrame, langs: DataFrame) -> DataFrame:
     """(lang, source, item, value): the difference of each source from each other of its language."""
-    n_blocks = F.greatest(F.ceil(F.col("terms") / TERMS_IN_BLOCK), F.lit(1)).cast("long")
+    n_blocks = F.greatest(F.ceil(F.col("terms") / TERMS_IN_ROW), F.lit(1)).cast("long")
     filled = (terms.join(langs.select("lang", n_blocks.alias("blocks")), "lang")
               .groupBy("lang", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"))
               .agg(F.collect_list("counts").alias("rows")))
@@ -144,7 +148,7 @@ def _pair_differences(terms: DataFrame, langs: DataFrame) -> DataFrame:
                 for t, term in enumerate(row["rows"] or ()):
                     for c in term:
                         counts[t, place[c["source"]]] = c["n"]
-                prices = priced_block(counts, [s["total"] for s in row["sources"]], row["terms"])
+                prices = pair_prices(counts, [s["total"] for s in row["sources"]], row["terms"])
                 a, b = np.nonzero(~np.eye(len(names), dtype=bool))
                 of = pa.array(names, pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([row["lang"]] * len(a), pa.string()), of.take(pa.array(a)),

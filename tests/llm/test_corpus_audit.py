@@ -148,7 +148,7 @@ def test_one_hot_products_price_more_sources_than_a_block_holds():
     totals = [int(t) + 10**13 for t in counts.sum(axis=0)]        # shares need more than 64 bits on the way
     share = np.stack([divergence.shares(counts[:, g], totals[g], 50) for g in range(75)], axis=1)
     plain = np.abs(share[:, :, None] - share[:, None, :]).sum(axis=0)
-    assert (divergence.priced_block(counts, totals, 50) == plain).all()
+    assert (divergence.pair_prices(counts, totals, 50) == plain).all()
 
 
 def test_terms_of_a_text_longer_than_a_slice(monkeypatch):
