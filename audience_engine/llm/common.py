@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import functools
 import tempfile
-import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.session import apply_defaults, cut_lineage, work_path
+from audience_engine.session import apply_defaults, cut_lineage, written
 from audience_engine.sources.tables import read_table
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
@@ -98,17 +97,6 @@ def sample_of_each(rows: DataFrame, group: str, id_column: str, at_most: int, at
             .filter(F.col("_limit").isNull() | (place < F.col("_limit"))).select(rows.columns))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df``, written as Parquet in the shared work folder and read again.
-
-    Cuts the lineage as a checkpoint does. Columns of numbers take a fraction of a
-    checkpoint's space, so this suits tables with many rows for each document.
-    """
-    path = work_path(df.sparkSession, name, uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The words of a text as an array; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
