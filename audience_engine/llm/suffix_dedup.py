@@ -190,9 +190,10 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         .withColumn("repeated", (F.col("place").bitwiseAND(F.lit(1)) == 1)
                     | not_first(Window.partitionBy("anchor", "own"), "doc_id", "place"))
         .filter("repeated or kinds").select("doc_id", "place", "repeated"), "repeated_anchors")
-    runs = (_edge_runs(docs, judged.filter("not repeated"), length)
-            .withColumn("on_left", shared("left")).withColumn("on_right", shared("right"))
-            .filter("on_left or on_right"))
+    # Saved between the passes, so that the shuffle files of one are gone before the next.
+    runs = written(_edge_runs(docs, judged.filter("not repeated"), length)
+                   .withColumn("on_left", shared("left")).withColumn("on_right", shared("right"))
+                   .filter("on_left or on_right"), "repeated_edges")
     edges = (_windows(runs, length).repartition("high")   # unpacked behind the shuffle
              .select("doc_id", "high", F.col("low").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"),
                      F.shiftright("low", 32).alias("start"))
@@ -201,7 +202,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     start, n = F.shiftright("place", 32), F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))
     spans = judged.filter("repeated").select("doc_id", start.alias("start"), n.alias("n")).union(edges)
     packed = F.shiftleft("start", 32) + F.col("start") + F.col("n") + (length - 1)
-    return spans.groupBy("doc_id").agg(F.collect_set(packed).alias("spans"))
+    return written(spans.groupBy("doc_id").agg(F.collect_set(packed).alias("spans")), "repeated_spans")
 
 
 def cut(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int]:
