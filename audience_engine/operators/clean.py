@@ -169,7 +169,7 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             F.sum("over").alias("outliers"),
             (F.sum(F.col("capped") * F.col("f")) / F.sum("f")).alias("mean"),
             F.min_by("capped", F.struct(-F.col("f"), F.col("capped"))).alias("mode"))
-        medians = quantile_arrays(freq, [0.5], value="capped", weight="f").select(
+        medians = quantile_arrays(capped, [0.5], value="capped").select(
             "feature", F.col("quantiles")[0].alias("median"))
         fills = fills.join(medians, "feature", "left")
         fill_rows = {r["feature"]: r for r in fills.collect()}

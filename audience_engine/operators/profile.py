@@ -138,10 +138,8 @@ def numeric_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataFram
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
     if approx_accuracy is None:
-        freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("f"))
-        distinct = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
-        pcts = quantile_arrays(freq, [q for _, q in PERCENTILES], key="column_name",
-                               weight="f").withColumnRenamed("quantiles", "_p")
+        distinct = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+        pcts = quantile_arrays(long, [q for _, q in PERCENTILES], key="column_name").withColumnRenamed("quantiles", "_p")
         quant = distinct.join(pcts, "column_name", "left")
     else:
         quant = long.groupBy("column_name").agg(

@@ -1,120 +1,62 @@
-"""Exact quantiles with linear interpolation, computed without one task per column.
+"""Exact quantiles with linear interpolation, in three scans at every size.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task.  Here the values of each key are first split into about a thousand
-ranges by a Greenwald-Khanna sketch (``percentile_approx``, bounded memory),
-the rows per range are counted, and running counts over that small table
-locate the ranges that hold the order statistics a quantile needs.  Only
-those ranges are sorted, each on its own task, so no task ever holds more
-than about 1/1000 of a column's distinct values (plus ties of one value).
+task.  Here a sketch (``percentile_approx``, bounded memory) first gives two values
+around each wanted quantile.  They cut the values of a key into ranges, whose rows
+are counted exactly, and the counts tell which ranges hold the order statistics that
+the quantiles lie between.  Only the values of those ranges are shuffled and sorted:
+about one row in 500 for each quantile.  Wrong guesses of the sketch cost time, never
+exactness, because the counts decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_RANGES = 1000
-SKETCH_ACCURACY = 10_000
-# A key with at most this many distinct values is sorted in one task by Spark's own
-# ``percentile`` over (value, frequency) pairs: its memory is bounded by this count.
-MAX_DISTINCT_IN_TASK = 200_000
-
-
-def exact_quantiles(long: DataFrame, levels: Sequence[float], key: str = "feature",
-                    value: str = "value", weight: str | None = None,
-                    ranges: int = SKETCH_RANGES) -> DataFrame:
-    """Per key and level: the exact quantile of the non-null values (position q × (n − 1),
-    linear interpolation between the neighbouring order statistics).
+from audience_engine.session import written
 
-    ``weight`` names an optional column of row multiplicities.  Returns
-    (key, level_index int, level double, quantile double); keys without values
-    are absent.
-    """
-    spark = long.sparkSession
-    rows = long.filter(F.col(value).isNotNull())
-    w = F.col(weight) if weight else F.lit(1)
-    freq = rows.groupBy(key, value).agg(F.sum(w).cast("long").alias("_f"))
-    distinct = {r[key]: r["_d"] for r in
-                freq.groupBy(key).agg(F.count(F.lit(1)).alias("_d")).collect()}
-    small = [k for k, d in distinct.items() if d <= MAX_DISTINCT_IN_TASK]
-    large = [k for k, d in distinct.items() if d > MAX_DISTINCT_IN_TASK]
-    parts = []
-    if small:
-        parts.append(_in_task(freq.filter(F.col(key).isin(small)), levels, key, value))
-    if large:
-        parts.append(_by_ranges(freq.filter(F.col(key).isin(large)), levels, key, value, ranges))
-    if not parts:
-        schema = f"{key} string, level_index int, level double, quantile double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _in_task(freq: DataFrame, levels: Sequence[float], key: str, value: str) -> DataFrame:
-    qs = F.array(*[F.lit(float(q)) for q in levels])
-    agg = freq.groupBy(key).agg(F.percentile(value, qs, F.col("_f")).alias("_q"))
-    return agg.select(key, F.posexplode("_q").alias("level_index", "quantile")).select(
-        key, F.col("level_index").cast("int"),
-        F.element_at(qs, F.col("level_index") + 1).alias("level"), "quantile")
+MARGIN = 0.001            # distance of the cuts from a wanted quantile, as a share of the rows
+SKETCH_ACCURACY = 10_000
 
 
-def _by_ranges(freq: DataFrame, levels: Sequence[float], key: str, value: str,
-               ranges: int) -> DataFrame:
-    spark = freq.sparkSession
-    cuts = [i / ranges for i in range(1, ranges)]
-    # Range boundaries split a key's distinct values evenly, which bounds every sort below.
-    bounds = freq.groupBy(key).agg(
-        F.array_distinct(F.percentile_approx(value, F.array(*[F.lit(c) for c in cuts]),
-                                             SKETCH_ACCURACY)).alias("_bounds"))
-    # One row per key with at most ``ranges`` boundaries: a table bounded by the key count.
-    fb = freq.join(F.broadcast(bounds), key).withColumn(
-        "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
-    per_bucket = fb.groupBy(key, "_b").agg(F.sum("_f").alias("_bn"))
-    wk = Window.partitionBy(key).orderBy("_b")
-    offsets = per_bucket.select(
-        key, "_b", "_bn",
-        F.coalesce(F.sum("_bn").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_before"),
-        F.sum("_bn").over(Window.partitionBy(key)).alias("_n"))
-    lv = spark.createDataFrame([(i, float(q)) for i, q in enumerate(levels)],
-                               "level_index int, level double")
-    pos = offsets.select(key, "_n").distinct().crossJoin(F.broadcast(lv)).select(
-        key, "level_index", "level",
-        (F.col("level") * (F.col("_n") - 1)).alias("_pos"))
-    pos = pos.select("*", F.floor("_pos").cast("long").alias("_lo"),
-                     F.ceil("_pos").cast("long").alias("_hi"))
-    ends = pos.select(key, "level_index", F.lit("lo").alias("_end"), F.col("_lo").alias("_rank")) \
-        .unionByName(pos.select(key, "level_index", F.lit("hi").alias("_end"),
-                                F.col("_hi").alias("_rank")))
-    located = ends.join(offsets, key).filter(
-        (F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_bn"))) \
-        .select(key, "level_index", "_end", "_b", (F.col("_rank") - F.col("_before")).alias("_r"))
-    wanted = located.select(key, "_b").distinct()
-    inside = fb.join(wanted, [key, "_b"], "left_semi")
-    wb = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = inside.withColumn("_cum", F.sum("_f").over(wb))
-    hit = located.join(cum, [key, "_b"]).filter(
-        (F.col("_cum") - F.col("_f") <= F.col("_r")) & (F.col("_r") < F.col("_cum"))) \
-        .select(key, "level_index", "_end", F.col(value).alias("_v"))
-    pair = hit.groupBy(key, "level_index").agg(
-        F.first(F.when(F.col("_end") == "lo", F.col("_v")), ignorenulls=True).alias("_vlo"),
-        F.first(F.when(F.col("_end") == "hi", F.col("_v")), ignorenulls=True).alias("_vhi"))
-    out = pair.join(pos.select(key, "level_index", "level", "_pos", "_lo"), [key, "level_index"])
-    frac = F.col("_pos") - F.col("_lo")
-    q = F.when(F.col("_vhi") == F.col("_vlo"), F.col("_vlo")) \
-        .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-    return out.select(key, "level_index", "level", q.alias("quantile"))
+def _interpolated(low: Column, high: Column, share: Column) -> Column:
+    """The point at ``share`` of the way, taken from the nearer end as numpy does, so that
+    results agree to the last digit."""
+    gap = high - low
+    return F.when(low == high, low).when(share >= 0.5, high - gap * (1 - share)).otherwise(low + gap * share)
 
 
 def quantile_arrays(long: DataFrame, levels: Sequence[float], key: str = "feature",
-                    value: str = "value", weight: str | None = None) -> DataFrame:
-    """(key, quantiles array in level order) per key with values."""
-    q = exact_quantiles(long, levels, key, value, weight)
-    return q.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("level_index", "quantile"))),
-                    lambda s: s["quantile"]).alias("quantiles"))
+                    value: str = "value") -> DataFrame:
+    """(key, quantiles) per key with values: the exact quantiles of its non-null values in
+    level order, each at position level × (n − 1) of the sorted values."""
+    cuts = sorted({min(max(q + d, 0.0), 1.0) for q in levels for d in (-MARGIN, MARGIN)})
+    rows = long.filter(F.col(value).isNotNull()).select(key, value)
+    sketch = written(rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.percentile_approx(value, F.array(*[F.lit(c) for c in cuts]), SKETCH_ACCURACY).alias("_cuts")), "sketches")
+    ranged = rows.join(sketch.drop("_rows"), key).select(
+        key, value, sum((F.get("_cuts", F.lit(k)) < F.col(value)).cast("int") for k in range(len(cuts))).alias("_range"))
+
+    at = [F.lit(float(q)) * (F.col("_rows") - 1) for q in levels]      # positions, from 0
+    wanted = F.array_distinct(F.array(*[end(p).cast("long") for p in at for end in (F.floor, F.ceil)]))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    holding = written(
+        ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .join(sketch.select(key, "_rows"), key)
+        .withColumn("_wanted", F.filter(wanted, lambda p: (p >= F.col("_before")) & (p < F.col("_before") + F.col("_n"))))
+        .filter(F.size("_wanted") > 0).select(key, "_range", "_before", "_wanted"), "quantile_ranges")
+
+    upto = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_before") + F.col("_upto")
+    found = (ranged.join(holding.select(key, "_range"), [key, "_range"], "left_semi")
+             .groupBy(key, "_range", value).agg(F.count(F.lit(1)).alias("_n")))
+    statistics = (found.withColumn("_upto", F.sum("_n").over(upto)).join(holding, [key, "_range"])
+                  .select(key, value, F.explode(F.filter("_wanted", lambda p: (p >= end - F.col("_n")) & (p < end))).alias("_at")))
+    by_position = statistics.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_at", value))).alias("_values"))
+    return by_position.join(sketch.select(key, "_rows"), key).select(key, F.array(*[
+        _interpolated(F.col("_values")[F.floor(p)], F.col("_values")[F.ceil(p)], p - F.floor(p)) for p in at]).alias("quantiles"))

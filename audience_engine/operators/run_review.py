@@ -70,7 +70,7 @@ def score_drift(scores: DataFrame, alert: float = DRIFT_ALERT) -> DataFrame:
              .filter("previous_run_id is not null"))
     values = (scores.filter("similarity_score is not null").groupBy("run_id", "similarity_score")
               .agg(F.count(F.lit(1)).alias("n")))
-    edges = quantile_arrays(values, quantile_levels(10), key="run_id", value="similarity_score", weight="n")
+    edges = quantile_arrays(scores, quantile_levels(10), key="run_id", value="similarity_score")
     inner = F.array_distinct("quantiles")
     inner = F.slice(inner, 2, F.greatest(F.size(inner) - 2, F.lit(0)))
     cut = pairs.join(edges.select(F.col("run_id").alias("previous_run_id"), inner.alias("edges")), "previous_run_id")

@@ -5,6 +5,7 @@ import numpy as np
 
 from audience_engine.operators import woe
 from audience_engine.operators.frame import Roles
+from audience_engine.operators.quantiles import quantile_arrays
 
 
 def labelled(spark, n=1000, seed=9):
@@ -79,15 +80,12 @@ def test_selection_reason_precedence(spark):
     assert got["ok"] == (False, "Force removed (user-specified)")
 
 
-def test_ranged_exact_quantiles_match_numpy(spark, monkeypatch):
-    from audience_engine.operators import quantiles as qt
-    monkeypatch.setattr(qt, "MAX_DISTINCT_IN_TASK", 5)
+def test_quantiles_equal_numpy_to_the_last_digit(spark):
     rng = random.Random(4)
     rows = [("a", rng.lognormvariate(0, 2)) for _ in range(3000)]
-    rows += [("b", float(rng.randint(0, 9))) for _ in range(2000)] + [("c", 1.0), ("c", 2.0)]
+    rows += [("b", float(rng.randint(0, 9))) for _ in range(2000)] + [("c", 1.0), ("c", 2.0), ("d", -7.3), ("e", None)]
+    rows += [("f", 0.1 if k % 3 else rng.gauss(0, 1e9)) for k in range(1201)] + [("g", k / 7) for k in range(12)]
     df = spark.createDataFrame(rows, "feature string, value double")
-    levels = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
-    got = {r.feature: r.quantiles for r in qt.quantile_arrays(df, levels).collect()}
-    for key in "abc":
-        values = [v for f, v in rows if f == key]
-        assert np.allclose(got[key], [np.quantile(values, q) for q in levels], rtol=1e-12)
+    levels = [*woe.quantile_levels(10), 0.01, 0.25, 0.99]
+    got = {r.feature: r.quantiles for r in quantile_arrays(df.repartition(6), levels).collect()}
+    assert got == {key: np.quantile([v for f, v in rows if f == key], levels).tolist() for key in "abcdfg"}
