@@ -1,11 +1,11 @@
-"""The audience model: encoding, boosted trees with early stopping, saving and scoring.
-
-Training is Spark MLlib's ``GBTClassifier`` on a dense vector built by
-built-in expressions: numeric features as they are, then one 0/1 indicator
-per categorical level.  Everything the model learned besides the trees
-(cleaning statistics, kept features, levels, slot names) is saved beside the
-trees as a small JSON document, so scoring elsewhere reproduces the training
-transformations exactly and never refits on the scored rows.
+"""The audience model: encoding, saving and scoring.
+
+The model is a boosted-tree ensemble of Spark MLlib (see operators.boosting) on a
+sparse vector: numeric features as they are, then one 0/1 indicator per categorical
+level.  Everything the model learned besides the trees is saved beside them, the
+levels as a table and the rest (cleaning statistics, kept features) as a small JSON
+document, so scoring elsewhere reproduces the training transformations exactly and
+never refits on the scored rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,12 @@ from audience_engine.functions.columns import col
 from audience_engine.operators.clean import CleaningModel
 from audience_engine.operators.frame import LeakageError
 
-# Boosted-tree settings: 200 rounds at most, learning rate 0.05, depth 5 (up to 32
-# leaves), 80% row and feature subsampling, at least 20 rows per leaf.
+# Settings of MLlib's own boosting, which the parameter search fits: learning rate 0.05, depth 5
+# (up to 32 leaves), 80% row and feature subsampling, at least 20 rows per leaf.
 GBT_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=5, subsamplingRate=0.8,
                   featureSubsetStrategy="0.8", minInstancesPerNode=20, maxBins=32, seed=42,
                   lossType="logistic")
-PATIENCE = 20
+SLOT_SCHEMA = "slot int, feature string, level string, name string"
 
 
 def collect_levels(df: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
@@ -64,23 +65,41 @@ class Encoding:
     def names(self) -> list[str]:
         return [s[3] for s in self.slots()]
 
-    def vector(self, df: DataFrame) -> F.Column:
-        """Dense feature vector: numerics, then 1.0 where a categorical holds a level.
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the slots as a table, one row for each number and each level."""
+        spark.createDataFrame(self.slots(), SLOT_SCHEMA).write.mode("overwrite").parquet(path)
 
-        Null and unseen levels give all zeros for that feature.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, numeric: Sequence[str], categorical: Sequence[str]) -> "Encoding":
+        levels: dict[str, list[str]] = {f: [] for f in categorical}
+        for r in spark.read.parquet(path).filter("level is not null").orderBy("slot").collect():
+            levels[r["feature"]].append(r["level"])
+        return cls(list(numeric), list(categorical), levels)
+
+    def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the vector ``features``: numerics, then 1 where a
+        categorical feature holds a level.
+
+        Null and unseen levels give all zeros for that feature. A row stores only what isn't
+        zero, however many levels there are, and the vector says which slots are yes or no,
+        so trees look for thresholds in numbers only.
         """
-        numbers = [col(f).cast("double") if f in df.columns else F.lit(0.0) for f in self.numeric]
-        parts = [F.array(*numbers).cast("array<double>")]
-        for f in self.categorical:
-            levels = self.levels.get(f, [])
-            if levels:
-                c = col(f).cast("string") if f in df.columns else F.lit(None).cast("string")
-                # One expression a feature, however many levels it has.
-                at = F.coalesce(F.array_position(F.lit(levels), c), F.lit(0)).cast("int")
-                parts.append(F.when(at == 0, F.array_repeat(F.lit(0.0), len(levels))).otherwise(F.concat(
-                    F.array_repeat(F.lit(0.0), at - 1), F.array(F.lit(1.0)),
-                    F.array_repeat(F.lit(0.0), F.lit(len(levels)) - at))))
-        return array_to_vector(F.concat(*parts))
+        numbers = [F.coalesce(col(f).cast("double"), F.lit(0.0)) if f in df.columns else F.lit(0.0) for f in self.numeric]
+        known = [f for f in self.categorical if self.levels.get(f)]
+        # With a sign before it, the empty text is a level like any other.
+        texts = [F.concat(F.lit("="), col(f).cast("string")) if f in df.columns else F.lit(None).cast("string") for f in known]
+        number_cols, text_cols, index_cols, slot_cols = (
+            [f"_{kind}{k}" for k in range(n)] for kind, n in
+            (("number", len(numbers)), ("text", len(texts)), ("index", len(texts)), ("slots", len(texts))))
+        out = df.select(*[col(k) for k in keep], *[c.alias(n) for c, n in zip(numbers + texts, number_cols + text_cols)])
+        if known:
+            for f, text, index in zip(known, text_cols, index_cols):
+                out = StringIndexerModel.from_labels([f"={level}" for level in self.levels[f]], inputCol=text, outputCol=index,
+                                                     handleInvalid="keep").transform(out)
+            # The last index stands for null and unseen levels; it has no slot.
+            out = OneHotEncoder(inputCols=index_cols, outputCols=slot_cols, dropLast=True).fit(out).transform(out)
+        return VectorAssembler(inputCols=number_cols + slot_cols, outputCol="features").transform(out) \
+            .select(*[col(k) for k in keep], "features")
 
 
 @dataclass
@@ -98,8 +117,7 @@ class AudienceModel:
                             *[col(f) if f in df.columns else F.lit(0).alias(f)
                               for f in self.features])
         cleaned = self.cleaning.transform(aligned, keep=keep)
-        return cleaned.select(*[col(k) for k in keep],
-                              self.encoding.vector(cleaned).alias("features"))
+        return self.encoding.transform(cleaned, keep)
 
     def predict(self, df: DataFrame, keep: Sequence[str] = (S.MODEL_ID_COL,)) -> DataFrame:
         """Positive-class probability per row; a row's value depends only on that row."""
@@ -111,10 +129,9 @@ class AudienceModel:
     # -- persistence -----------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.write().overwrite().save(f"{path}/trees")
+        self.encoding.save(spark, f"{path}/slots")
         meta = {"cleaning": json.loads(self.cleaning.to_json()),
-                "encoding": {"numeric": self.encoding.numeric,
-                             "categorical": self.encoding.categorical,
-                             "levels": self.encoding.levels},
+                "encoding": {"numeric": self.encoding.numeric, "categorical": self.encoding.categorical},
                 "features": self.features, "rounds": self.rounds, "info": self.info}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").json(f"{path}/meta")
@@ -124,7 +141,7 @@ class AudienceModel:
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
         enc = meta["encoding"]
         return cls(CleaningModel.from_json(json.dumps(meta["cleaning"])),
-                   Encoding(enc["numeric"], enc["categorical"], enc["levels"]),
+                   Encoding.load(spark, f"{path}/slots", enc["numeric"], enc["categorical"]),
                    meta["features"], GBTClassificationModel.load(f"{path}/trees"),
                    meta["rounds"], meta.get("info", {}))
 
@@ -143,66 +160,6 @@ def gbt(weight_col: str | None = "weight", **overrides) -> GBTClassifier:
     return est
 
 
-def with_weights(df: DataFrame, weights: dict, label: str = S.LABEL_COL) -> DataFrame:
-    w = F.lit(1.0)
-    for k, v in weights.items():
-        w = F.when(F.col(label) == F.lit(k), F.lit(float(v))).otherwise(w)
-    return df.withColumn("weight", w)
-
-
-def early_stopping_curve(losses: Sequence[float], patience: int = PATIENCE,
-                         max_rounds: int = GBT_PARAMS["maxIter"]) -> tuple[list[float], int]:
-    """Validation scores (negated log loss, higher is better) round by round, stopping
-    after ``patience`` rounds without improvement; returns the evaluated scores and the
-    best round (first on ties)."""
-    scores, best, best_round = [], None, 0
-    for r, loss in enumerate(losses[:max_rounds], start=1):
-        v = -float(loss)
-        scores.append(v)
-        if best is None or v > best:
-            best, best_round = v, r
-        if r - best_round >= patience:
-            break
-    return scores, best_round
-
-
-def fit_with_early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, weights: dict | None,
-                            patience: int = PATIENCE, **overrides):
-    """Boosted trees with early stopping on an inner validation split.
-
-    Spark cannot continue a fitted ensemble, so the fit grows in steps: fit
-    ``1.5 × patience`` rounds and score every round on ``valid_rows``; while the
-    patience window is not yet exhausted, refit with twice as many rounds, up
-    to the cap.  The final model keeps the trees up to the best round.
-    """
-    cap = int(overrides.get("maxIter", GBT_PARAMS["maxIter"]))
-    weight_col = "weight" if weights else None
-    fit_w = with_weights(fit_rows, weights) if weights else fit_rows
-    valid_w = with_weights(valid_rows, weights) if weights else valid_rows
-    rounds = min(cap, patience + patience // 2)
-    while True:
-        model = gbt(weight_col, **{**overrides, "maxIter": rounds}).fit(fit_w)
-        losses = model.evaluateEachIteration(valid_w)
-        curve, best = early_stopping_curve(losses, patience, cap)
-        if len(curve) < rounds or rounds - best >= patience or rounds >= cap:
-            break
-        rounds = min(cap, 2 * rounds)
-    return first_trees(model, best), curve, best
-
-
-def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The ensemble of a model's first ``n`` trees: what a fit of ``n`` rounds gives."""
-    if n >= model.getNumTrees:
-        return model
-    context = SparkSession.getActiveSession().sparkContext
-    java, spark_ml = model._java_obj, context._jvm.org.apache.spark.ml
-    trees = context._gateway.new_array(spark_ml.regression.DecisionTreeRegressionModel, n)
-    weights = context._gateway.new_array(context._jvm.double, n)
-    for k in range(n):
-        trees[k], weights[k] = java.trees()[k], float(java.treeWeights()[k])
-    return GBTClassificationModel(spark_ml.classification.GBTClassificationModel(java.uid(), trees, weights))
-
-
 def check_features(features: Sequence[str], extra_denylist: Sequence[str] = (),
                    allow: Sequence[str] = ()) -> None:
     """A fit fails when a denylisted (or rule) column is still among its features."""

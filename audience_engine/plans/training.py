@@ -24,12 +24,14 @@ from audience_engine.operators import model as md
 from audience_engine.operators import ordering
 from audience_engine.operators import splits as sp
 from audience_engine.operators import woe
+from audience_engine.operators.boosting import Boosting, fit_boosted_trees
 from audience_engine.operators.frame import (Roles, exclude_cold_starts, feature_roles,
                                              model_frame, training_frame)
 from audience_engine.plans.common import (LATEST_SNAPSHOT, clean_customer_table,
                                           input_fingerprint, raw_customers)
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.session import dataset_key, job, work_path
+from audience_engine.sources.sinks import write_tables
 from audience_engine.sources.tables import table_path
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs.
@@ -43,9 +45,12 @@ FROM c
 """
 
 # Bumped whenever training changes, so a model saved by older code is never reused.
-MODEL_TAG = "gbt-v7"
+MODEL_TAG = "gbt-v8"
 SEED = 42
 ROWS_PER_FIT_TASK = 25_000
+# The audience model takes steps of 0.1, which needs half the rounds of 0.05.
+AUDIENCE_BOOSTING = Boosting(step=0.1, seed=SEED)
+SLOW_BOOSTING = Boosting(step=0.05, seed=SEED)
 
 
 @dataclass
@@ -57,7 +62,7 @@ class TrainSettings:
     extra_denylist: Sequence[str] = ()
     allow: Sequence[str] = ()
     class_weighted: bool = False
-    gbt_overrides: dict | None = None
+    boosting: Boosting = AUDIENCE_BOOSTING
 
 
 def test_metrics(pred: DataFrame) -> dict:
@@ -93,7 +98,8 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
                                   woe.identical_screen(train, roles.features),
                                   woe.iv_table(train, roles),
                                   var_rm=settings.var_rm, var_kp=settings.var_kp)
-        kept_set = {r["feature"] for r in sel.filter("kept").select("feature").collect()}
+        screened = [tuple(r) for r in sel.select("feature", "feature_type", "iv", "kept", "reason").collect()]
+        kept_set = {r[0] for r in screened if r[3]}
         kept = [f for f in roles.features if f in kept_set]
         md.check_features(kept, settings.extra_denylist, allow=settings.allow)
         cleaned_train = cleaning.transform(train, keep=(S.MODEL_ID_COL, S.LABEL_COL))
@@ -106,13 +112,12 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
         # in proportion to the data.
         tasks = -(-split.count() // ROWS_PER_FIT_TASK)
         vec = staged.features_frame(inner, keep=(S.LABEL_COL, "split")) \
-            .repartition(tasks, F.xxhash64(F.col("features").cast("string"))) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        weights = sp.class_weights(train) if settings.class_weighted else None
-        trees, curve, best = md.fit_with_early_stopping(
-            vec.filter(F.col("split") == "train"), vec.filter(F.col("split") == "test"),
-            weights, **(settings.gbt_overrides or {}))
-        vec.unpersist()
+            .repartition(tasks, F.xxhash64(F.col("features").cast("string")))
+        weights = sp.class_weights(train) if settings.class_weighted else {}
+        weight = F.lit(1.0)
+        for value, w in weights.items():
+            weight = F.when(F.col(S.LABEL_COL) == value, F.lit(float(w))).otherwise(weight)
+        trees, curve, best = fit_boosted_trees(vec, S.LABEL_COL, F.col("split") == "test", weight, settings.boosting)
         model = md.AudienceModel(cleaning, encoding, kept, trees, best)
         pred = model.predict(test, keep=(S.LABEL_COL,)).withColumnRenamed("probability", "score")
         metrics = test_metrics(pred)
@@ -121,7 +126,7 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
         model.info = {"train_rows": n.get("train", 0), "test_rows": n.get("test", 0),
                       "features_kept": len(kept), "encoded": len(encoding.names),
                       "curve": curve, "best_round": best,
-                      "weights": {str(k): v for k, v in (weights or {}).items()},
+                      "weights": {str(k): v for k, v in weights.items()}, "screened": screened,
                       **metrics}
         return model
     finally:
@@ -150,16 +155,38 @@ def fit_and_save(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.
         settings = TrainSettings(allow=("ResponsePropensity",))
         frame = training_frame(raw, allow=settings.allow)
     elif variant == "weighted":
-        settings = TrainSettings(class_weighted=True)
+        settings = TrainSettings(class_weighted=True, boosting=SLOW_BOOSTING)
         frame = training_frame(raw)
     else:
         settings = TrainSettings()
         frame = training_frame(raw)
     model = train_model(frame, feature_roles(frame), settings)
     model.save(spark, path)
+    info = model.info
+    ranking = sorted(info["screened"], key=lambda row: (-row[2], row[0]))
+    measures = [(name, float(info[name])) for name in ("auc", "average_precision", "ks", "accuracy", "train_rows", "test_rows")
+                if info[name] is not None]
+    write_tables(spark, {
+        "iv_ranking": spark.createDataFrame(ranking, "feature string, feature_type string, iv double, kept boolean, reason string"),
+        "metrics": spark.createDataFrame(measures, "metric string, value double"),
+        "importances": spark.createDataFrame(importances(spark, path, model.encoding.names), "name string, importance double")},
+        f"{path}/reports")
     return md.AudienceModel.load(spark, path)
 
 
+def importances(spark: SparkSession, path: str, names: Sequence[str]) -> list[tuple[str, float]]:
+    """Each encoded column's share of the total gain over all saved trees, the largest first.
+
+    A split's gain counts for the weight of the rows that it divides.
+    """
+    nodes = spark.read.parquet(f"{path}/trees/data").select("nodeData.*")
+    gains = {r["slot"]: r["gain"] for r in nodes.filter("split.featureIndex >= 0")
+             .groupBy(F.col("split.featureIndex").alias("slot"))
+             .agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain")).collect()}
+    total = sum(gains.values()) or 1.0
+    return sorted(((name, gains.get(k, 0.0) / total) for k, name in enumerate(names)), key=lambda t: (-t[1], t[0]))
+
+
 def saved_model(spark: SparkSession, sf_dir: str, variant: str = "main") -> md.AudienceModel:
     """The saved model; scoring fails when none has been trained."""
     path = model_path(spark, sf_dir, variant)
@@ -201,33 +228,24 @@ def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @job
 def feature_importance(spark: SparkSession, sf_dir: str, top_n: int = 15) -> DataFrame:
-    """The top encoded columns by their total gain over all trees, as shares of the whole.
-
-    A split's gain counts for every row that it divides.
-    """
+    """The top encoded columns by their total gain over all trees, as shares of the whole."""
     if not 1 <= top_n <= 500:
         raise ValueError("top_n must lie in 1..500")
-    m = ensure_model(spark, sf_dir)
-    nodes = spark.read.parquet(f"{model_path(spark, sf_dir, 'main')}/trees/data").select("nodeData.*")
-    gains = {r["slot"]: r["gain"] for r in nodes.filter("split.featureIndex >= 0")
-             .groupBy(F.col("split.featureIndex").alias("slot"))
-             .agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain")).collect()}
-    names = m.encoding.names
-    imp = [gains.get(k, 0.0) for k in range(len(names))]
-    total = sum(imp) or 1.0
-    ranked = sorted(zip(names, imp), key=lambda t: (-t[1], t[0]))[:top_n]
-    rows = [(i + 1, n, v / total) for i, (n, v) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "rank int, name string, importance double")
+    model = ensure_model(spark, sf_dir)
+    ranked = importances(spark, model_path(spark, sf_dir, "main"), model.encoding.names)[:top_n]
+    return spark.createDataFrame([(k, *row) for k, row in enumerate(ranked, 1)], "rank int, name string, importance double")
 
 
 @job
 def one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The encoded vector's slots over all features of the labelled frame."""
+    """Save the encoded vector's slots over all features of the labelled frame, and read them back."""
     frame = training_frame(raw_customers(spark, sf_dir))
     roles = feature_roles(frame)
     enc = md.Encoding(list(roles.numeric), list(roles.categorical),
                       md.collect_levels(frame, roles.categorical))
-    return spark.createDataFrame(enc.slots(), "slot int, feature string, level string, name string")
+    path = f"{model_path(spark, sf_dir, 'all_features')}/slots"
+    enc.save(spark, path)
+    return spark.read.schema(md.SLOT_SCHEMA).parquet(path)
 
 
 @job

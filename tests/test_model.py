@@ -3,7 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from audience_engine.operators.boosting import Boosting, fit_boosted_trees
 from audience_engine.operators.frame import LeakageError
 from audience_engine.operators.model import Encoding, check_features, collect_levels
 from audience_engine.plans import training
@@ -46,14 +48,14 @@ def test_a_fit_with_a_denylisted_feature_fails():
 
 
 def test_many_levels_are_encoded(spark):
-    rows = spark.range(2500).selectExpr("cast(id as double) as n", "concat('v', id) as level")
+    rows = spark.range(100_000).selectExpr("cast(id as double) as n", "concat('v', id) as level")
     levels = collect_levels(rows, ["level"])
     encoding = Encoding(["n"], ["level"], levels)
-    extra = rows.filter("n in (7, 2499)").unionByName(
+    extra = rows.filter("n in (7, 99999)").unionByName(
         spark.createDataFrame([(1.0, None), (2.0, "unseen")], "n double, level string"))
-    found = {r["n"]: r["v"].toArray() for r in extra.select("n", encoding.vector(extra).alias("v")).collect()}
-    for n in (7.0, 2499.0):
-        assert len(found[n]) == 2501 and found[n][0] == n
+    found = {r["n"]: r["v"].toArray() for r in encoding.transform(extra, ["n"]).withColumnRenamed("features", "v").collect()}
+    for n in (7.0, 99999.0):
+        assert len(found[n]) == 100_001 and found[n][0] == n
         assert list(found[n][1:].nonzero()[0]) == [levels["level"].index(f"v{int(n)}")]
     assert not found[1.0][1:].any() and not found[2.0][1:].any()
 
@@ -72,3 +74,27 @@ def test_training_reports_fit_even_if_a_saved_model_exists(spark, monkeypatch, n
     monkeypatch.setattr(training, "ensure_model", lambda *_: pytest.fail("a saved model was reused"))
     getattr(training, name)(spark, "unused").collect()
     assert fitted == variants
+
+
+def test_boosting_stops_after_the_best_auc_and_repeats_itself(spark):
+    """Invented rows: one feature decides, one hints, one is noise."""
+    rows = spark.range(3000).selectExpr("id", "pmod(xxhash64(id), 100) / 100.0 as a", "pmod(xxhash64(id, 2), 5) as b",
+                                        "pmod(xxhash64(id, 3), 100) as noise") \
+        .withColumn("label", F.expr("cast(a + b / 10 + pmod(xxhash64(id, 4), 60) / 100.0 > 1.0 as int)"))
+    vectors = Encoding(["a", "b", "noise"], [], {}).transform(rows, ["label", "id"])
+    settings = Boosting(max_rounds=40, patience=3, step=0.3, max_depth=2)
+    model, scores, best = fit_boosted_trees(vectors, "label", F.expr("id % 4 = 0"), settings=settings)
+    assert scores[best - 1] == max(scores) > 0.8 and len(scores) == min(40, best + 3)
+    assert model.getNumTrees == best + 1          # the first is the mean
+    again, _, _ = fit_boosted_trees(vectors.repartition(1), "label", F.expr("id % 4 = 0"), settings=settings)
+    p = [[r.probability[1] for r in m.transform(vectors).orderBy("id").collect()] for m in (model, again)]
+    assert max(abs(x - y) for x, y in zip(*p)) < 1e-9
+    assert abs(sum(p[0]) / 3000 - rows.agg(F.avg("label")).first()[0]) < 0.02
+
+
+def test_training_writes_its_reports(spark, sf001, model):
+    path = f"{training.model_path(spark, sf001, 'main')}/reports"
+    ranking = spark.read.parquet(f"{path}/iv_ranking").collect()
+    assert {r.feature for r in ranking if r.kept} == set(model.features)
+    assert abs(spark.read.parquet(f"{path}/importances").agg(F.sum("importance")).first()[0] - 1) < 1e-9
+    assert {r.metric: r.value for r in spark.read.parquet(f"{path}/metrics").collect()}["auc"] == model.info["auc"]
