@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -127,10 +126,8 @@ def generate_versions(spark: SparkSession, model: AudienceModel | None, snapshot
                           F.col("probability").alias("similarity_score")))
         scored = cut_lineage(scored)   # the model is applied once
         ranked = sc.rank_scores(scored).join(scored.select("run_id", "process_id").distinct(), "run_id")
-        store.write_partitioned(ranked.withColumnRenamed("run_id", "version_id"),
-                                f"{root}/scores", ["version_id"])
-        store.write_partitioned(sc.histogram(scored).withColumnRenamed("run_id", "version_id"),
-                                f"{root}/histograms", ["version_id"])
+        store.publish(ranked.withColumnRenamed("run_id", "version_id"), f"{root}/scores", ["version_id"])
+        store.publish(sc.histogram(scored).withColumnRenamed("run_id", "version_id"), f"{root}/histograms", ["version_id"])
         means = ranked.groupBy("process_id").agg(F.avg("similarity_score").alias("avg_score"))
         j = versions.join(counts, "process_id", "left").join(means, "process_id", "left")
         valid = F.coalesce(F.col("valid_candidates"), F.lit(0))
@@ -172,7 +169,7 @@ SEED_TARGET = "seed_label"
 
 
 def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFrame,
-                batch_date: dt.date, result_path: str, publish_lock: threading.Lock) -> tuple:
+                batch_date: dt.date, result_path: str) -> tuple:
     pos = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 1)).count()
     neg = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 0)).count()
     if pos + neg < MIN_SEEDS:
@@ -194,14 +191,8 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
                          F.col(S.ID_COL).alias("customer_id"),
                          F.col("probability").alias("similarity_score"),
                          F.current_timestamp().alias("scored_at"))
-    # Configs train in parallel but share one result table: writes and the read-back
-    # of the written batch happen one config at a time.
     scores = cut_lineage(scores)   # the model is applied once
-    with publish_lock:
-        publish_batches(scores, result_path)
-        published = read_batches(spark, result_path).filter(
-            (F.col("config_id") == config.config_id) & (F.col("batch_date") == F.lit(batch_date)))
-        result_count = published.count()
+    result_count = read_batches(spark, result_path, publish_batches(scores, result_path)).count()
     candidate_count = scores.count()
     ks = model.info.get("ks")
     return (config.config_id, "success", pos, neg, candidate_count, result_count,
@@ -223,12 +214,10 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
         .persist(StorageLevel.MEMORY_AND_DISK)
     root = work_path(spark, "seed_batches", dataset_key(sf_dir))
     result_path = f"{root}/results"
-    publish_lock = threading.Lock()
 
     def run(config):
         try:
-            return _run_config(spark, config, seeds, labelled, batch_date, result_path,
-                               publish_lock)
+            return _run_config(spark, config, seeds, labelled, batch_date, result_path)
         except Exception as exc:  # a failed config is logged and the batch goes on
             log.exception("seed config %s failed", config.config_id)
             return (config.config_id, "failed", None, None, None, None, None, None,

@@ -19,9 +19,9 @@ def snapshot_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def candidate_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save each audience's latest upload as its snapshot, replacing the earlier one."""
     path = work_path(spark, "candidates", dataset_key(sf_dir))
-    store.write_partitioned(snapshot_rows(spark, sf_dir), path, ["process_id"])
-    return store.read_partitioned(spark, path, ["process_id"]).select(
-        "process_id", "upload_id", "uploaded_at", "row_no", "raw_id", "id_type")
+    rows = snapshot_rows(spark, sf_dir).select("process_id", "upload_id", "uploaded_at", "row_no", "raw_id", "id_type")
+    saved = store.publish(rows, path, ["process_id"])
+    return store.read(spark, path, rows.schema, ["process_id"], saved)
 
 
 def matches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def clean_customer_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean customer table: one current, normalised row per customer.
 

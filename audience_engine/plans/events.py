@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import events as ev
+from audience_engine.plans.common import input_fingerprint, is_folder
 from audience_engine.session import dataset_key, job, work_path
 from audience_engine.sources import tables
 from audience_engine.streaming import events as st
@@ -37,7 +38,11 @@ GROUP BY client_id, event_type
 
 
 def _stream_paths(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", STREAM_TAG, dataset_key(sf_dir), name)
+    """Folders of a stream's table and checkpoint. A feed that is one file has its own for
+    each state of that file, because a stream never rereads a file name it has seen."""
+    source = tables.table_path(sf_dir, "activity_events")
+    state = "folder" if is_folder(spark, source) else input_fingerprint(spark, source)
+    base = work_path(spark, "streams", STREAM_TAG, dataset_key(sf_dir), state, name)
     return f"{base}/table", f"{base}/checkpoint"
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audience_engine import settings as S
 from audience_engine.functions.columns import round_half_even, score_grid
@@ -294,9 +295,8 @@ def score_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_path(spark, "score_versions", dataset_key(sf_dir))
     scores = dedup_scores(spark, sf_dir).select(
         "run_id", "customer_id", "config_id", "batch_date", "similarity_score", "scored_at")
-    store.store_versions(scores, path)
-    return store.read_versions(spark, path).select(
-        "run_id", "customer_id", "config_id", "batch_date", "similarity_score", "scored_at")
+    saved = store.publish(scores, path, ["run_id"])
+    return store.read(spark, path, scores.schema, ["run_id"], saved)
 
 
 def batch_results(scores: DataFrame) -> DataFrame:
@@ -321,25 +321,28 @@ def batch_results(scores: DataFrame) -> DataFrame:
                     sc.to_result_decimal(pct, 7, 6).alias("score_pct"))
 
 
-def publish_batches(scores: DataFrame, path: str) -> None:
-    """Write batch results partitioned by config_id and batch_date, replacing only the
-    batches being (re)published."""
-    store.write_partitioned(batch_results(scores), path, ["config_id", "batch_date"])
+BATCH_KEYS = ["config_id", "batch_date"]
+BATCH_SCHEMA = T.StructType([
+    T.StructField("config_id", T.LongType()), T.StructField("batch_date", T.DateType()),
+    T.StructField("customer_id", T.StringType()), T.StructField("similarity_score", T.DecimalType(9, 8)),
+    T.StructField("score_rank", T.IntegerType()), T.StructField("score_pct", T.DecimalType(7, 6))])
+
+
+def publish_batches(scores: DataFrame, path: str) -> str:
+    """Write batch results by config_id and batch_date, replacing only the batches being
+    (re)published. Returns the write's id."""
+    return store.publish(batch_results(scores), path, BATCH_KEYS)
 
 
 @job
 def batch_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_path(spark, "batch_results", dataset_key(sf_dir))
-    publish_batches(dedup_scores(spark, sf_dir), path)
-    return read_batches(spark, path)
+    return read_batches(spark, path, publish_batches(dedup_scores(spark, sf_dir), path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The published batch table with its partition columns in their declared types."""
-    return spark.read.parquet(path).select(
-        F.col("config_id").cast("long").alias("config_id"),
-        F.col("batch_date").cast("date").alias("batch_date"),
-        "customer_id", "similarity_score", "score_rank", "score_pct")
+def read_batches(spark: SparkSession, path: str, write_id: str | None = None) -> DataFrame:
+    """The published batch table, or the part of it that one write published."""
+    return store.read(spark, path, BATCH_SCHEMA, BATCH_KEYS, write_id)
 
 
 # Retention of published batches: twelve months before the as-of date.
@@ -352,14 +355,9 @@ def batch_retention(spark: SparkSession, sf_dir: str, as_of: dt.date = RETENTION
                     months: int = RETENTION_MONTHS) -> DataFrame:
     """Publish the batches, then drop every batch partition older than the retention period."""
     path = work_path(spark, "batch_retention", dataset_key(sf_dir))
-    publish_batches(dedup_scores(spark, sf_dir), path)
-    cutoff = (F.add_months(F.lit(as_of), -months))
-    table = spark.read.parquet(path)
-    expired = (table.select("config_id", "batch_date").distinct()
-               .filter(F.col("batch_date") < cutoff).collect())
-    store.drop_partitions(spark, path, [{"config_id": r["config_id"], "batch_date": r["batch_date"]}
-                                        for r in expired])
-    kept = read_batches(spark, path)
+    saved = publish_batches(dedup_scores(spark, sf_dir), path)
+    store.drop_versions(spark, path, BATCH_KEYS, F.col("batch_date").cast("date") < F.add_months(F.lit(as_of), -months))
+    kept = read_batches(spark, path, saved)
     return kept.groupBy("config_id", "batch_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
@@ -368,8 +366,11 @@ def split_export(spark: SparkSession, sf_dir: str, max_rows: int = 10_000) -> Da
     """Export each version's ranked scores to its own folder, at most ``max_rows`` per file."""
     path = work_path(spark, "exports", dataset_key(sf_dir))
     ranked = score_rank(spark, sf_dir)
-    store.write_partitioned(ranked, path, ["run_id"], max_records_per_file=max_rows)
-    return store.file_counts(spark, path)
+    saved = store.publish(ranked, path, ["run_id"], max_records_per_file=max_rows)
+    exported = store.read(spark, path, ranked.schema, ["run_id"], saved, with_file=True)
+    return (exported.groupBy("run_id", "file").agg(F.count(F.lit(1)).alias("in_file"))
+            .groupBy("run_id").agg(F.sum("in_file").alias("rows"), F.count(F.lit(1)).alias("files"),
+                                   F.max("in_file").alias("largest_file")))
 
 
 # ---------------------------------------------------------------------------------------
