@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -54,3 +55,15 @@ def test_stages_accept_an_empty_table(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, "")
         assert kept.count() == 0, name
+
+
+def test_columns_named_like_those_of_the_stages_come_back_unchanged(spark, docs):
+    names = ["_id", "_hash", "_number", "cut", "_text", "_judged", "_copy", "judged", "row", "a.b"]
+    kept = docs.select("*", *[F.concat(F.lit(f"{n} "), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))).alias(n)
+                              for n in names])
+    columns = kept.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == columns, name
+    rows = kept.collect()
+    assert rows and all(r[n] == f"{n} {'none' if r.doc_id is None else r.doc_id}" for r in rows for n in names)
