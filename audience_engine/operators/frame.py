@@ -47,6 +47,16 @@ class Adapter:
 
 BANK = Adapter()
 
+# The products that audiences can be built for. The term deposit goes by three names.
+PRODUCTS = {"term_deposit": BANK, "td_offer": BANK, "deposit": BANK}
+
+
+def adapter_for(product: str) -> Adapter:
+    """The adapter of a product; an unknown name is an error, not another product's table."""
+    if product not in PRODUCTS:
+        raise ValueError(f"unknown product {product!r}; known are {', '.join(sorted(PRODUCTS))}")
+    return PRODUCTS[product]
+
 
 def model_frame(raw: DataFrame, adapter: Adapter = BANK, for_scoring: bool = False,
                 extra_denylist: Iterable[str] = (), allow: Iterable[str] = ()) -> DataFrame:

@@ -12,7 +12,8 @@ from audience_engine.operators import frame as fr
 from audience_engine.operators import woe
 from audience_engine.plans.common import (BASELINE_END, LATEST_SNAPSHOT, clean_customer_table,
                                           labelled_frame, raw_customers)
-from audience_engine.session import job
+from audience_engine.session import dataset_key, job, work_path, written
+from audience_engine.sources.sinks import write_tables
 
 # Forced removals and keeps of the default selection run.
 FORCED_REMOVALS = ("MarketingScore",)
@@ -91,10 +92,17 @@ def impute_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.transform(frame, categorical_only=True)
 
 
+def saved_cleaning(spark: SparkSession, sf_dir: str, name: str, frame: DataFrame, roles: fr.Roles) -> cl.CleaningModel:
+    """Fit caps and fills, save them, and return them as another job would load them."""
+    path = work_path(spark, "cleaning", dataset_key(sf_dir), name)
+    fitted_cleaning(frame, roles).save(spark, path)
+    return cl.CleaningModel.load(spark, path)
+
+
 @job
 def clean_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame, roles = labelled_frame(spark, sf_dir)
-    return fitted_cleaning(frame, roles).report(spark)
+    return saved_cleaning(spark, sf_dir, "all", frame, roles).report(spark)
 
 
 @job
@@ -103,7 +111,7 @@ def clean_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     fit_rows = frame.filter(F.col(S.SNAPSHOT_COL) < F.lit(LATEST_SNAPSHOT))
     apply_rows = frame.filter(~(F.col(S.SNAPSHOT_COL) < F.lit(LATEST_SNAPSHOT))
                               | F.col(S.SNAPSHOT_COL).isNull())
-    return fitted_cleaning(fit_rows, roles).transform(apply_rows)
+    return saved_cleaning(spark, sf_dir, "earlier_snapshots", fit_rows, roles).transform(apply_rows)
 
 
 @job
@@ -119,11 +127,12 @@ def screen_identical(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def selection(frame: DataFrame, roles: fr.Roles, iv_frame: DataFrame | None = None,
-              var_rm=FORCED_REMOVALS, var_kp=FORCED_KEEPS) -> DataFrame:
+              var_rm=FORCED_REMOVALS, var_kp=FORCED_KEEPS, iv_limit: float = S.IV_LIMIT,
+              missing_limit: float = S.MISSING_LIMIT, identical_limit: float = S.IDENTICAL_LIMIT) -> DataFrame:
     ivs = woe.iv_table(iv_frame if iv_frame is not None else frame, roles)
-    return woe.select_features(woe.missing_screen(frame, roles.features),
-                               woe.identical_screen(frame, roles.features), ivs,
-                               var_rm=var_rm, var_kp=var_kp)
+    return woe.select_features(woe.missing_screen(frame, roles.features, missing_limit),
+                               woe.identical_screen(frame, roles.features, identical_limit), ivs,
+                               iv_limit=iv_limit, var_rm=var_rm, var_kp=var_kp)
 
 
 @job
@@ -133,12 +142,42 @@ def var_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @job
-def analyze_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def analyze_features(spark: SparkSession, sf_dir: str, iv_limit: float = S.IV_LIMIT, missing_limit: float = S.MISSING_LIMIT,
+                     identical_limit: float = S.IDENTICAL_LIMIT) -> DataFrame:
+    """Rank every feature by IV and apply the screens. The ranking and the list of removed
+    features are written as tables; the ranking is returned."""
     frame, roles = labelled_frame(spark, sf_dir)
     cleaned = fitted_cleaning(frame, roles).transform(frame, keep=(S.MODEL_ID_COL, S.LABEL_COL))
-    sel = selection(frame, roles, iv_frame=cleaned, var_rm=(), var_kp=())
-    return sel.orderBy(F.desc("iv"), "feature").select(
-        "feature", "feature_type", "iv", "kept", "reason")
+    found = written(selection(frame, roles, cleaned, (), (), iv_limit, missing_limit, identical_limit).orderBy(F.desc("iv"), "feature")
+                    .select("feature", "feature_type", "iv", "kept", "reason"), "feature_analysis")
+    path = work_path(spark, "feature_analysis", dataset_key(sf_dir))
+    write_tables(spark, {"iv_ranking": found, "removed": found.filter("not kept").select("feature", "reason")}, path)
+    return spark.read.schema(found.schema).parquet(f"{path}/iv_ranking").orderBy(F.desc("iv"), "feature")
+
+
+@job
+def modeling_table(spark: SparkSession, sf_dir: str, iv_limit: float = 0.01, missing_limit: float = 0.05,
+                   identical_limit: float = 0.8, product: str = "term_deposit") -> DataFrame:
+    """Write the training table that is left under the given limits: the label and the kept
+    features, capped and filled. Returns its columns as they are read back."""
+    adapter = fr.adapter_for(product)
+    frame = fr.training_frame(raw_customers(spark, sf_dir), adapter)
+    roles = fr.feature_roles(frame)
+    cleaned = fitted_cleaning(frame, roles).transform(frame, keep=(S.LABEL_COL,))
+    chosen = selection(frame, roles, cleaned, (), (), iv_limit, missing_limit, identical_limit).filter("kept")
+    kept = {r["feature"] for r in chosen.select("feature").collect()}
+    narrowed = [f for f in frame.columns if f in kept]
+    path = work_path(spark, "modeling_tables", dataset_key(sf_dir), product)
+    cleaned.select(S.LABEL_COL, *[col(f) for f in narrowed]).write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path)
+    cells = [F.struct(F.lit(k).alias("position"), col(c).cast("string").alias("value")) for k, c in enumerate(table.columns)]
+    distinct = (table.select(F.inline(F.array(*cells))).distinct().groupBy("position")
+                .agg(F.count("value").alias("distinct_values")))
+    columns = spark.createDataFrame([(k, *c) for k, c in enumerate(table.dtypes)],
+                                    "position int, column_name string, column_type string")
+    return (columns.crossJoin(table.agg(F.count(F.lit(1)).alias("rows"))).join(distinct, "position", "left")
+            .select("position", "column_name", "column_type", "rows", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
+            .orderBy("position"))
 
 
 def _numeric_long(spark: SparkSession, sf_dir: str):
