@@ -85,7 +85,7 @@ class Lexicon:
         """Summed weights of the words that match, the best entry of each word."""
         if not len(self.automaton):
             return 0.0
-        text = fold(text)
+        text = " ".join(WORD.findall(fold(text)))      # a phrase may go on behind a line break or a comma
         best: dict[int, float] = {}
         harmless: list[tuple[int, int]] = []
         for end, (entry, whole, beginning) in self.automaton.iter(text):
@@ -140,13 +140,13 @@ def _term_counts(sample: DataFrame, wanted: frozenset[str] | None = None) -> Dat
 
 
 def learn_lexicon(labelled: DataFrame, most_documents: int = 20_000, least_evidence: float = 14.0,
-                  least_odds: float = 8.0, most_entries: int = 20_000) -> Lexicon:
+                  least_odds: float = 8.0) -> Lexicon:
     """A lexicon from rows of (doc_id, text, toxic 0 or 1).
 
     Fits on a sample of about ``most_documents`` rows, copies of a text counted once.
     Entries are ``least_odds`` times likelier in toxic documents, in so many of them
-    that chance would do this once in exp(``least_evidence``) tries; the
-    ``most_entries`` with most evidence stay, which bounds the model.
+    that chance would do this once in exp(``least_evidence``) tries. The sample
+    bounds how many there can be.
     """
     sample = bounded_sample(labelled.filter("text is not null and toxic is not null"), "doc_id", most_documents)
     sample = cut_lineage(sample.select("text", "toxic").dropDuplicates(["text"]))
@@ -158,14 +158,12 @@ def learn_lexicon(labelled: DataFrame, most_documents: int = 20_000, least_evide
     share = n_toxic / (n_toxic + n_clean)
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / share)
     entries = (_term_counts(sample).filter("toxic > 0").withColumns({"odds": odds, "evidence": evidence})
-               .filter((F.col("odds") >= least_odds) & (F.col("evidence") >= least_evidence))
-               .orderBy(F.desc("evidence"), "term").limit(most_entries).collect())
+               .filter((F.col("odds") >= least_odds) & (F.col("evidence") >= least_evidence)).collect())
     lexicon = Lexicon(weights={r["term"]: math.log(r["odds"]) for r in entries})
     # Words of the lexicon that clean documents use too: the pairs in which they do are exceptions.
     shared = frozenset(r["term"].strip() for r in entries if r["term"].endswith(" ") and r["clean"] > 0)
     if shared:
-        harmless = (_term_counts(sample, shared).filter((F.col("clean") >= 3) & (F.col("toxic") == 0))
-                    .orderBy(F.desc("clean"), "term").limit(most_entries).collect())
+        harmless = (_term_counts(sample, shared).filter((F.col("clean") >= 3) & (F.col("toxic") == 0)).collect())
         lexicon.exceptions = frozenset(r["term"] for r in harmless)
 
     density = F.pandas_udf(lambda texts: texts.map(lexicon.density), "double")

@@ -191,7 +191,7 @@ def test_toxic_words_are_found_under_disguise():
     plain = "some harmless words here "
     for text in ("you gromble", "GR0MBLE!", "grоmble", "snarfolings"):
         assert lexicon.score(plain + text) > 0.5
-    for text in ("a gromble pie", "grombles", "presnarfo", "", None):
+    for text in ("a gromble pie", "a gromble\npie", "a gromble,  pie", "grombles", "presnarfo", "", None):
         assert lexicon.score(plain + text if text else text) < 0.5
 
 
