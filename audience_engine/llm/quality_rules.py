@@ -44,8 +44,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     Repeated windows are found inside the row. A window is a number: its hash above
     and its position below, in as many bits as the text needs. After sorting, equal
-    windows are neighbours. The positions of windows with an equal neighbour are
-    sorted again, and each adds the words that the next one doesn't cover.
+    windows are neighbours. In long texts few bits are left for the hash, so windows
+    with an equal neighbour are sorted once more by their words. The positions of those
+    that still have one are sorted, and each adds the words that the next doesn't cover.
     """
     n, bits = F.col("n_words"), F.col("bits")
 
@@ -63,6 +64,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
     def position(window: Column) -> Column:
         return window - F.call_function("shiftleft", above(window), bits)
 
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *[F.get("words", (at + k).cast("int")) for k in range(3)]).alias("window"), at.alias("at"))
+
+    def found_again(window: Column, i: Column) -> Column:
+        return (F.coalesce(window["window"] == F.get("spelled", i - 1)["window"], F.lit(False))
+                | F.coalesce(window["window"] == F.get("spelled", i + 1)["window"], F.lit(False)))
+
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select("doc_id", words(F.col("text")).alias("words"), lines.alias("lines"),
@@ -74,8 +82,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
                          F.length(F.bin(F.size("words"))).alias("bits"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     windows = F.sort_array(F.transform(F.slice("words", F.lit(1), F.greatest(n - 2, F.lit(0)).cast("int")), number))
-    found = (sized.select(*counts, "bits", windows.alias("windows"))
-             .select(*counts, F.sort_array(F.transform(F.filter("windows", repeated), position)).alias("at")))
+    alike = F.transform(F.filter("windows", repeated), position)
+    found = (sized.select(*counts, "bits", "words", windows.alias("windows"))
+             .select(*counts, F.sort_array(F.transform(alike, spelled)).alias("spelled"))
+             .select(*counts, F.sort_array(F.transform(F.filter("spelled", found_again), lambda window: window["at"])).alias("at")))
     gaps = F.transform("at", lambda p, i: F.least(F.coalesce(F.get("at", i + 1) - p, F.lit(3)), F.lit(3)))
     return found.select(*counts, F.aggregate(gaps, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_repeat_words"))
 

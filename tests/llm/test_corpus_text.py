@@ -144,6 +144,12 @@ def test_text_counts(docs):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_a_very_long_text_of_different_words_repeats_nothing(spark):
+    text = "array_join(sequence(1, 8000000), ' ')"
+    docs = spark.range(2).selectExpr("id AS doc_id", f"{text} || if(id = 1, ' 5 6 7 8', '') AS text")
+    assert {r.doc_id: r.n_repeat_words for r in quality_rules.text_counts(docs).collect()} == {0: 0, 1: 8}
+
+
 def test_learned_rules_separate_what_the_labels_separate(spark):
     rng = random.Random(4)
     rows = [(n, sentence(rng, 80) if n % 4 else " ".join(w + "%$" for w in sentence(rng, 80).split()), int(n % 4 > 0))
