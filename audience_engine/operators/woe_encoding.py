@@ -1,81 +1,81 @@
 """WOE encoding: replace each kept feature by the weight of evidence of its bin or level.
 
-The WOE maps (at most eleven bins per numeric feature, the capped level list
-per categorical one) are fitted on training rows and applied as literal
-CASE and map lookups, so encoding is a projection with no join or shuffle.
-Missing values and levels or bins the training rows never filled get 0.
+Numbers become the position of their quantile bin, so bins and levels are both texts and
+one table (feature, value, woe) holds what was learned, however many levels there are.
+Encoding joins that table to the rows' (feature, value) pairs and puts each row together
+again by aggregation. Missing values, and levels or bins that the training rows never
+filled, count 0.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine import settings as S
 from audience_engine.functions.columns import col, missing
 from audience_engine.operators import woe
 from audience_engine.operators.frame import Roles
+from audience_engine.session import written
 
 
 @dataclass
-class WoeMaps:
-    numeric: dict[str, dict]       # feature -> {"edges": [...], "woe": {bin index: woe}}
-    categorical: dict[str, dict]   # feature -> {level: woe}
+class WoeEncoding:
+    features: list[str]
+    edges: dict[str, list[float]]    # of the numeric features
+    table: DataFrame                 # feature, value, woe
 
-    def column(self, df: DataFrame, feature: str) -> Column:
-        if feature in self.numeric:
-            spec = self.numeric[feature]
-            edges = spec["edges"]
-            v = F.when(missing(col(feature), df.schema[feature].dataType), F.lit(None)) \
-                .otherwise(col(feature).cast("double"))
-            inner = edges[1:-1] if len(edges) > 2 else []
-            b = F.lit(0)
-            for e in inner:
-                b = b + F.when(F.lit(e) < v, F.lit(1)).otherwise(F.lit(0))
-            table = F.create_map(*[x for k, w in spec["woe"].items()
-                                   for x in (F.lit(int(k)), F.lit(float(w)))]) \
-                if spec["woe"] else None
-            looked = F.element_at(table, b) if table is not None else F.lit(None)
-            return F.when(v.isNull(), F.lit(0.0)).otherwise(F.coalesce(looked, F.lit(0.0)))
-        spec = self.categorical.get(feature, {})
-        if not spec:
-            return F.lit(0.0)
-        table = F.create_map(*[x for k, w in spec.items() for x in (F.lit(k), F.lit(float(w)))])
-        c = col(feature).cast("string")
-        return F.when(c.isNull(), F.lit(0.0)).otherwise(
-            F.coalesce(F.element_at(table, c), F.lit(0.0)))
+    def encode(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the vector ``features``, one WOE per feature in their order."""
+        # Saved numbers stay the same when a lost task runs again.
+        rows = written(df.select(*[col(c) for c in dict.fromkeys([*keep, *self.features])],
+                                 F.monotonically_increasing_id().alias("_row")), "woe_rows")
+        pairs = rows.select("_row", *[col(c).alias(f"_keep{k}") for k, c in enumerate(keep)],
+                            F.inline_outer(_pairs(rows, self.features, self.edges)))
+        found = pairs.join(self.table, ["feature", "value"], "left")
+        columns = [f"_woe{k}" for k in range(len(self.features))]
+        encoded = found.groupBy("_row", *[f"_keep{k}" for k in range(len(keep))]).agg(
+            *[F.coalesce(F.sum(F.when(F.col("feature") == f, F.col("woe"))), F.lit(0.0)).alias(c)
+              for f, c in zip(self.features, columns)])
+        return VectorAssembler(inputCols=columns, outputCol="features").transform(encoded).select(
+            *[F.col(f"_keep{k}").alias(c) for k, c in enumerate(keep)], "features")
 
-    def encode(self, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        return df.select(*[col(k) for k in keep],
-                         *[self.column(df, f).alias(f) for f in features])
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.table.write.mode("overwrite").parquet(f"{path}/woe")
+        spark.createDataFrame([(k, f, self.edges.get(f)) for k, f in enumerate(self.features)],
+                              "place int, feature string, edges array<double>") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
 
-    def to_json(self) -> str:
-        return json.dumps({"numeric": self.numeric, "categorical": self.categorical})
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WoeEncoding":
+        features = spark.read.parquet(f"{path}/features").orderBy("place").collect()
+        return cls([r["feature"] for r in features],
+                   {r["feature"]: r["edges"] for r in features if r["edges"] is not None},
+                   spark.read.parquet(f"{path}/woe"))
 
 
-def fit_woe_maps(frame: DataFrame, roles: Roles, features: Sequence[str]) -> WoeMaps:
-    """Fit the WOE of every bin or level of the given features on labelled rows."""
-    spark: SparkSession = frame.sparkSession
-    num = [f for f in roles.numeric if f in set(features)]
-    cat = [f for f in roles.categorical if f in set(features)]
-    numeric, categorical = {}, {}
-    if num:
-        long = woe.numeric_triples(frame, num)
-        edges = woe.quantile_edges(long)
-        binned = woe.assign_bins(long, woe.edges_table(spark, edges))
-        counts = binned.groupBy("feature", "bin").agg(
-            F.count_if(F.col("label") == 1).alias("positive"),
-            F.count_if(F.col("label") == 0).alias("negative"), F.count(F.lit(1)).alias("total"))
-        table = woe._woe_from_counts(counts, "bin").collect()
-        numeric = {f: {"edges": edges.get(f, []), "woe": {}} for f in num}
-        for r in table:
-            numeric[r["feature"]]["woe"][str(r["bin"])] = r["woe"]
-    if cat:
-        table = woe.woe_categorical(woe.categorical_triples(frame, cat)).collect()
-        categorical = {f: {} for f in cat}
-        for r in table:
-            categorical[r["feature"]][r["level"]] = r["woe"]
-    return WoeMaps(numeric, categorical)
+def _pairs(df: DataFrame, features: Sequence[str], edges: dict[str, list[float]]) -> Column:
+    """Each row's (feature, value) pairs without the missing ones; a number's value is its bin."""
+    pairs = []
+    for f in features:
+        value = col(f).cast("string")
+        if f in edges:
+            number = F.when(~missing(col(f), df.schema[f].dataType), col(f).cast("double"))
+            value = sum([(F.lit(e) < number).cast("int") for e in edges[f][1:-1]],
+                        F.when(number.isNotNull(), 0)).cast("string")
+        pairs.append(F.struct(F.lit(f).alias("feature"), value.alias("value")))
+    return F.filter(F.array(*pairs), lambda pair: pair["value"].isNotNull())
+
+
+def fit_woe_encoding(frame: DataFrame, roles: Roles, features: Sequence[str]) -> WoeEncoding:
+    """Learn the WOE of every bin and level of the given features from labelled rows."""
+    numeric = [f for f in roles.numeric if f in set(features)]
+    found = woe.quantile_edges(woe.numeric_triples(frame, numeric)) if numeric else {}
+    edges = {f: found.get(f, []) for f in numeric}
+    pairs = frame.select(col(S.LABEL_COL).alias("label"), F.inline(_pairs(frame, features, edges)))
+    table = woe.woe_categorical(pairs).select("feature", F.col("level").alias("value"), "woe")
+    return WoeEncoding(list(features), edges, table)

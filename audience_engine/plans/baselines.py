@@ -3,10 +3,11 @@ search of boosted-tree settings."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from audience_engine.operators import model as md
 from audience_engine.operators import splits as sp
 from audience_engine.operators import woe
 from audience_engine.operators.frame import feature_roles, training_frame
-from audience_engine.operators.woe_encoding import fit_woe_maps
+from audience_engine.operators.preparation import FeaturePreparation, SharedPreparation
+from audience_engine.operators.woe_encoding import WoeEncoding, fit_woe_encoding
 from audience_engine.plans.common import raw_customers
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
-from audience_engine.plans.training import SEED, ensure_model
+from audience_engine.plans.training import SEED
 from audience_engine.session import dataset_key, job, work_path
 
 FOLDS = 5
@@ -41,16 +43,13 @@ def woe_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
                               var_kp=FORCED_KEEPS)
     kept_set = {r["feature"] for r in sel.filter("kept").select("feature").collect()}
     kept = [f for f in roles.features if f in kept_set]
-    maps = fit_woe_maps(train, roles, kept)
-    assembler = VectorAssembler(inputCols=kept, outputCol="features")
-    fit_rows = assembler.transform(maps.encode(train, kept, keep=(S.LABEL_COL,)))
+    path = work_path(spark, "baselines", dataset_key(sf_dir), f"woe_logistic-{uuid.uuid4().hex}")
+    fit_woe_encoding(train, roles, kept).save(spark, f"{path}/encoding")
+    encoding = WoeEncoding.load(spark, f"{path}/encoding")
     lr = LogisticRegression(featuresCol="features", labelCol=S.LABEL_COL, maxIter=100)
-    model = lr.fit(fit_rows)
-    path = work_path(spark, "baselines", dataset_key(sf_dir), "woe_logistic")
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(maps.to_json(), ",".join(kept))], "woe_maps string, features string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/woe_maps")
-    scored = model.transform(assembler.transform(maps.encode(test, kept, keep=(S.LABEL_COL,))))
+    model = lr.fit(encoding.encode(train, keep=(S.LABEL_COL,)))
+    model.write().save(f"{path}/model")
+    scored = model.transform(encoding.encode(test, keep=(S.LABEL_COL,)))
     pred = scored.select(vector_to_array("probability")[1].alias("score"), S.LABEL_COL)
     auc = mt.roc_auc(pred, []).first()["auc"]
     split.unpersist()
@@ -62,29 +61,31 @@ def cv_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified 5-fold search over tree depth and learning rate, by exact AUC.
 
     Folds come from each row's hash position within its class, so every fold
-    keeps the class shares and the assignment is repeatable.  The search runs
-    its fits in parallel and refits the best setting on all training rows.
+    keeps the class shares and the assignment is repeatable.  Cleaning, feature
+    selection and encoding are learned anew from each fold's training rows.  The
+    search runs its fits in parallel and refits the best setting on all training rows.
     """
-    base = ensure_model(spark, sf_dir)
     frame = training_frame(raw_customers(spark, sf_dir))
+    roles = feature_roles(frame)
     train = sp.stratified_split(frame, SEED, 0.2).filter(F.col("split") == "train").drop("split")
     numbered = sp.numbered(train, SEED + 7)
-    folded = numbered.withColumn("fold", ((F.col("_pos") - 1) % FOLDS).cast("int")).drop("_pos")
-    vec = base.features_frame(folded, keep=(S.LABEL_COL, "fold")) \
+    folded = numbered.withColumn("fold", ((F.col("_pos") - 1) % FOLDS).cast("int")).drop("_pos") \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    preparation = FeaturePreparation(numeric=list(roles.numeric), categorical=list(roles.categorical),
+                                     removed=list(FORCED_REMOVALS), forced=list(FORCED_KEEPS))
     est = md.gbt(None, maxIter=30)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, [3, 5])
             .addGrid(est.stepSize, [0.05, 0.1]).build())
     evaluator = BinaryClassificationEvaluator(labelCol=S.LABEL_COL, metricName="areaUnderROC",
                                               numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=FOLDS, parallelism=4, seed=SEED)
-    fitted = cv.fit(vec)
+    cv = CrossValidator(estimator=SharedPreparation(stages=[preparation, est]), estimatorParamMaps=grid,
+                        evaluator=evaluator, foldCol="fold", numFolds=FOLDS, parallelism=4, seed=SEED)
+    fitted = cv.fit(folded)
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     rows = [(int(p[est.maxDepth]), float(p[est.stepSize]), 30, float(m), i == best)
             for i, (p, m) in enumerate(zip(grid, fitted.avgMetrics))]
     path = work_path(spark, "baselines", dataset_key(sf_dir), "cv_best")
     fitted.bestModel.write().overwrite().save(path)
-    vec.unpersist()
+    folded.unpersist()
     return spark.createDataFrame(
         rows, "max_depth int, step_size double, max_iter int, mean_auc double, best boolean")

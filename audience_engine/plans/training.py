@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from audience_engine import settings as S
 from audience_engine.functions.columns import round_half_even
-from audience_engine.operators import clean as cl
 from audience_engine.operators import metrics as mt
 from audience_engine.operators import model as md
 from audience_engine.operators import ordering
 from audience_engine.operators import splits as sp
-from audience_engine.operators import woe
 from audience_engine.operators.boosting import Boosting, fit_boosted_trees
 from audience_engine.operators.frame import (Roles, exclude_cold_starts, feature_roles,
                                              model_frame, training_frame)
+from audience_engine.operators.preparation import prepare
 from audience_engine.plans.common import (LATEST_SNAPSHOT, clean_customer_table,
                                           input_fingerprint, raw_customers)
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
@@ -93,19 +92,8 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
     try:
         train = split.filter(F.col("split") == "train").drop("split")
         test = split.filter(F.col("split") == "test").drop("split")
-        cleaning = cl.fit_cleaning(train, roles.numeric, roles.categorical)
-        sel = woe.select_features(woe.missing_screen(train, roles.features),
-                                  woe.identical_screen(train, roles.features),
-                                  woe.iv_table(train, roles),
-                                  var_rm=settings.var_rm, var_kp=settings.var_kp)
-        screened = [tuple(r) for r in sel.select("feature", "feature_type", "iv", "kept", "reason").collect()]
-        kept_set = {r[0] for r in screened if r[3]}
-        kept = [f for f in roles.features if f in kept_set]
-        md.check_features(kept, settings.extra_denylist, allow=settings.allow)
-        cleaned_train = cleaning.transform(train, keep=(S.MODEL_ID_COL, S.LABEL_COL))
-        kept_cat = [f for f in roles.categorical if f in kept_set]
-        encoding = md.Encoding([f for f in roles.numeric if f in kept_set], kept_cat,
-                               md.collect_levels(cleaned_train, kept_cat))
+        found = prepare(train, roles, settings.var_rm, settings.var_kp, settings.extra_denylist, settings.allow)
+        cleaning, encoding, kept = found.cleaning, found.encoding, found.kept
         staged = md.AudienceModel(cleaning, encoding, kept, None, 0)
         inner = sp.stratified_split(train, settings.seed + 1, 0.2, hash_columns=hashed)
         # Every tree is several short stages; tasks of some thousand rows keep their number
@@ -126,7 +114,7 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
         model.info = {"train_rows": n.get("train", 0), "test_rows": n.get("test", 0),
                       "features_kept": len(kept), "encoded": len(encoding.names),
                       "curve": curve, "best_round": best,
-                      "weights": {str(k): v for k, v in weights.items()}, "screened": screened,
+                      "weights": {str(k): v for k, v in weights.items()}, "screened": found.screened,
                       **metrics}
         return model
     finally:
