@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -166,6 +166,8 @@ def generate_version(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MIN_SEEDS = 100
 SEED_TARGET = "seed_label"
+BATCH_LOG_SCHEMA = ("config_id bigint, status string, pos_count bigint, neg_count bigint, candidate_count bigint, "
+                    "result_count bigint, auc double, ks double, fail_reason string")
 
 
 def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFrame,
@@ -223,16 +225,20 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
             return (config.config_id, "failed", None, None, None, None, None, None,
                     f"{type(exc).__name__}: {exc}")
 
-    # Configs are independent Spark jobs; a small pool runs several at once.
+    def logged(rows: list[tuple]) -> DataFrame:
+        out = spark.createDataFrame(rows, BATCH_LOG_SCHEMA)
+        if rows:
+            out.coalesce(1).write.mode("append").parquet(f"{root}/execution_log")
+        return out
+
+    results = [(cid, "failed", None, None, None, None, None, None, msg) for cid, msg in errors.items()]
+    logged(results)
+    # Configs are independent Spark jobs; a small pool runs several at once. Each is logged
+    # as soon as it ends, so a batch that is stopped leaves the rows of the finished ones.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, configs))
-    results += [(cid, "failed", None, None, None, None, None, None, msg)
-                for cid, msg in errors.items()]
+        for ended in as_completed([pool.submit(run, config) for config in configs]):
+            results.append(ended.result())
+            logged(results[-1:])
     seeds.unpersist()
     labelled.unpersist()
-    out = spark.createDataFrame(
-        sorted(results, key=lambda r: r[0]),
-        "config_id bigint, status string, pos_count bigint, neg_count bigint, "
-        "candidate_count bigint, result_count bigint, auc double, ks double, fail_reason string")
-    out.write.mode("append").parquet(f"{root}/execution_log")
-    return out
+    return spark.createDataFrame(sorted(results, key=lambda r: r[0]), BATCH_LOG_SCHEMA)
