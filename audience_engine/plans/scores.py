@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from audience_engine import settings as S
 from audience_engine.functions.columns import round_half_even, score_grid
+from audience_engine.operators import calibration
 from audience_engine.operators import metrics as mt
 from audience_engine.operators import events as ev
 from audience_engine.operators import ordering, run_review
@@ -163,6 +164,13 @@ def score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_review.score_drift(dedup_scores(spark, sf_dir))
 
 
+@job
+def calibrated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run's scores as subscription rates, so that runs can be compared."""
+    scores = dedup_scores(spark, sf_dir).select("run_id", "customer_id", "similarity_score")
+    return calibration.calibrate(scores, labelled_scores(spark, sf_dir))
+
+
 @job
 def rank_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.competition_rank(dedup_scores(spark, sf_dir))
