@@ -8,7 +8,7 @@ sorted, and a config that matches a third of all customers needs no task of its
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.columns import col, salted_crc
 from audience_engine.operators import ordering
+from audience_engine.operators.frame import is_denylisted
 from audience_engine.operators.rules import SeedConfig, is_true
 
 
@@ -98,3 +99,20 @@ def balanced_seeds(positives: DataFrame, negatives: DataFrame, configs: Iterable
                              * F.col("neg_ratio")).cast("long").alias("quota"))
     kept_neg = first_salted(negatives, id_col, quotas, salt)
     return kept_pos.withColumn("label", F.lit(1)).unionByName(kept_neg.withColumn("label", F.lit(0)))
+
+
+def usable_features(columns: Sequence[str], config: SeedConfig, wanted: Sequence[str] | None = None
+                    ) -> tuple[list[str] | None, list[str]]:
+    """The columns that a config's model may use, and the ``wanted`` ones that don't exist.
+
+    Id, target and date, denylisted columns and those that the config's rules mention are
+    out; ``wanted`` narrows the rest, unless it is empty. Case doesn't matter. With an unknown
+    name there is no list at all.
+    """
+    names = {c.lower() for c in columns}
+    unknown = [w for w in wanted or () if w is None or w.lower() not in names]
+    if unknown:
+        return None, [str(w) for w in unknown]
+    chosen = {w.lower() for w in wanted} if wanted else names
+    barred = [S.ID_COL, S.TARGET_COL, S.SNAPSHOT_COL, *config.rule_columns]
+    return [c for c in columns if c.lower() in chosen and not is_denylisted(c, barred)], []

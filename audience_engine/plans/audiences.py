@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import cold_start
+from audience_engine.functions.columns import cold_start, round_half_even
 from audience_engine.operators import candidates as cd
+from audience_engine.operators import insights
 from audience_engine.operators import rules as rl
 from audience_engine.operators import scoring as sc
 from audience_engine.operators import seeds as sd
@@ -84,6 +85,18 @@ def universe_shift(spark: SparkSession, sf_dir: str, top_cap: int = 10_000) -> D
         F.least(F.lit(top_cap), F.col("pool")).cast("long").alias("top"), "top_outside_share")
 
 
+@job
+def audience_insights(spark: SparkSession, sf_dir: str, top_n: int = 5) -> DataFrame:
+    """The features in which each run's selected audience differs most from its config's seeds."""
+    clean = clean_customer_table(spark, sf_dir)
+    configs, _ = rl.load_configs(tables.seed_configs(spark, sf_dir), clean.schema)
+    scores = dedup_scores(spark, sf_dir)
+    thresholds = tables.audience_runs(spark, sf_dir).select(F.col("version_id").alias("run_id"), "similarity_threshold")
+    rounded = scores.withColumn("similarity_score", round_half_even(F.col("similarity_score")))
+    chosen = sc.apply_threshold(rounded, thresholds).select("run_id", "config_id", F.col("customer_id").alias(S.ID_COL))
+    return insights.distinguishing_features(clean, configs, chosen, top_n)
+
+
 # ---------------------------------------------------------------------------------------
 # Version generation
 
@@ -174,9 +187,8 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
                 batch_date: dt.date, result_path: str) -> tuple:
     pos = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 1)).count()
     neg = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 0)).count()
-    if pos + neg < MIN_SEEDS:
-        return (config.config_id, "failed", pos, neg, None, None, None, None,
-                f"only {pos + neg} seeds, fewer than {MIN_SEEDS}")
+    if too_few_seeds(pos + neg):
+        return (config.config_id, "failed", pos, neg, None, None, None, None, too_few_seeds(pos + neg))
     own = seeds.filter(F.col("config_id") == config.config_id).select(
         S.ID_COL, F.col("label").cast("long").alias(SEED_TARGET))
     rows = labelled.join(own, S.ID_COL)
@@ -201,6 +213,41 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
             model.info["auc"], ks, None)
 
 
+def batch_seeds(labelled: DataFrame, configs: list[rl.SeedConfig]) -> DataFrame:
+    """(config_id, id, label): the balanced seeds that a scheduled batch trains each config on."""
+    flags = rl.rule_flags(labelled, configs, S.ID_COL)
+    pos = flags.filter(rl.is_true(F.col("pos"))).select("config_id", S.ID_COL)
+    return sd.balanced_seeds(pos, sd.seed_negatives(flags, S.ID_COL), configs, S.ID_COL)
+
+
+def too_few_seeds(seeds: int) -> str | None:
+    return f"only {seeds} seeds, fewer than {MIN_SEEDS}" if seeds < MIN_SEEDS else None
+
+
+@job
+def seed_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a scheduled batch would do with each active config, and why it would fail.
+
+    Nothing is trained, scored or published. A config with several faults names them all.
+    """
+    clean = clean_customer_table(spark, sf_dir)
+    active = tables.seed_configs(spark, sf_dir).filter("is_active")
+    configs, invalid = rl.load_configs(active, clean.schema)
+    wanted = {r["config_id"]: r["feature_columns"] for r in active.select("config_id", "feature_columns").collect()}
+    seeds = batch_seeds(clean.filter(F.col(S.TARGET_COL).isNotNull()), configs)
+    counts = {(r["config_id"], r["label"]): r["count"] for r in seeds.groupBy("config_id", "label").count().collect()}
+    rows = [(cid, "failed", None, None, None, reason) for cid, reason in invalid.items()]
+    for config in configs:
+        pos, neg = (counts.get((config.config_id, label), 0) for label in (1, 0))
+        features, unknown = sd.usable_features(clean.columns, config, wanted[config.config_id])
+        reasons = [f"feature_columns names unknown columns: {', '.join(unknown)}" if unknown else None,
+                   too_few_seeds(pos + neg), "no feature is left" if features == [] else None]
+        reason = "; ".join(r for r in reasons if r) or None
+        rows.append((config.config_id, "failed" if reason else "ready", pos, neg, features, reason))
+    return spark.createDataFrame(sorted(rows, key=lambda r: r[0]), "config_id bigint, status string, pos_count bigint, "
+                                 "neg_count bigint, features array<string>, fail_reason string")
+
+
 @job
 def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATEST_SNAPSHOT,
                    parallelism: int = 4) -> DataFrame:
@@ -210,10 +257,7 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
     labelled = clean.filter(F.col(S.TARGET_COL).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     raw_configs = tables.seed_configs(spark, sf_dir).filter(F.col("is_active"))
     configs, errors = rl.load_configs(raw_configs, clean.schema, active_only=True)
-    flags = rl.rule_flags(labelled, configs, S.ID_COL)
-    pos = flags.filter(rl.is_true(F.col("pos"))).select("config_id", S.ID_COL)
-    seeds = sd.balanced_seeds(pos, sd.seed_negatives(flags, S.ID_COL), configs, S.ID_COL) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    seeds = batch_seeds(labelled, configs).persist(StorageLevel.MEMORY_AND_DISK)
     root = work_path(spark, "seed_batches", dataset_key(sf_dir))
     result_path = f"{root}/results"
 

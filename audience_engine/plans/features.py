@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import col
+from audience_engine.functions.columns import col, trim_whitespace
 from audience_engine.operators import clean as cl
+from audience_engine.operators import drift
 from audience_engine.operators import frame as fr
 from audience_engine.operators import woe
 from audience_engine.plans.common import (BASELINE_END, LATEST_SNAPSHOT, clean_customer_table,
@@ -221,36 +222,41 @@ def iv_ranking_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return woe.iv_table(frame, roles, approx_accuracy=10_000).select("feature", "feature_type", "iv")
 
 
+def _drift_periods(frame: DataFrame) -> DataFrame:
+    """The rows of the first quarter, marked as ``_baseline``, and those of the latest snapshot."""
+    first_quarter = F.col(S.SNAPSHOT_COL) <= F.lit(BASELINE_END)
+    return frame.filter(first_quarter | (F.col(S.SNAPSHOT_COL) >= F.lit(LATEST_SNAPSHOT))).withColumn("_baseline", first_quarter)
+
+
 @job
 def psi_drift(spark: SparkSession, sf_dir: str, alert: float = 0.25) -> DataFrame:
     """Population stability of every feature between the first quarter and the latest snapshot."""
     frame, roles = labelled_frame(spark, sf_dir)
-    period = (F.when(F.col(S.SNAPSHOT_COL) <= F.lit(BASELINE_END), F.lit("e"))
-              .when(F.col(S.SNAPSHOT_COL) >= F.lit(LATEST_SNAPSHOT), F.lit("a")))
-    tagged = frame.withColumn("_period", period).filter(F.col("_period").isNotNull())
-    num = woe.numeric_triples(tagged, roles.numeric, label="_period", keep_missing=True)
-    edges = woe.quantile_edges(num.filter((F.col("label") == "e") & F.col("value").isNotNull()))
-    binned = woe.assign_bins(num.filter(F.col("value").isNotNull()),
-                             woe.edges_table(spark, edges))
-    num_bins = binned.select("feature", "label", F.col("bin").cast("string").alias("b"))
-    num_missing = num.filter(F.col("value").isNull()).select(
-        "feature", "label", F.lit(None).cast("string").alias("b"))
-    cat = woe.categorical_triples(tagged, roles.categorical, label="_period", keep_missing=True)
-    cat_bins = cat.select("feature", "label", F.col("value").alias("b"))
-    allbins = num_bins.unionByName(num_missing).unionByName(cat_bins)
-    counts = allbins.groupBy("feature", "b").agg(
-        F.count_if(F.col("label") == "e").alias("ne"), F.count_if(F.col("label") == "a").alias("na"))
-    totals = tagged.agg(F.count_if(F.col("_period") == "e").alias("E"),
-                        F.count_if(F.col("_period") == "a").alias("A"))
-    e = F.col("ne") / F.col("E")
-    a = F.col("na") / F.col("A")
-    term = (a - e) * F.log((a + S.WOE_EPS) / (e + S.WOE_EPS))
-    psi = counts.crossJoin(totals).groupBy("feature").agg(F.sum(term).alias("psi"))
-    feats = spark.createDataFrame([(f, i) for i, f in enumerate(roles.features)],
-                                  "feature string, ordinal int")
-    return feats.join(psi, "feature", "left").orderBy("ordinal").select(
-        "feature", F.coalesce(F.col("psi"), F.lit(0.0)).alias("psi"),
-        (F.coalesce(F.col("psi"), F.lit(0.0)) > F.lit(alert)).alias("alert"))
+    found = drift.stability(drift.period_counts(_drift_periods(frame), roles, "_baseline"), ["feature"])
+    features = spark.createDataFrame(list(enumerate(roles.features)), "ordinal int, feature string")
+    psi = F.coalesce("psi", F.lit(0.0))
+    return features.join(found, "feature", "left").orderBy("ordinal").select(
+        "feature", psi.alias("psi"), (psi > alert).alias("alert"))
+
+
+# Segment names that stand for none, in lower case.
+NO_SEGMENT = ("", "na", "n/a", "null", "none", "nan")
+
+
+@job
+def feature_drift_by_segment(spark: SparkSession, sf_dir: str, segment: str = "CustomerSegment",
+                             alert: float = 0.25) -> DataFrame:
+    """Population stability of every feature within each customer segment, beside its overall one.
+
+    Periods are those of ``psi_drift``. Case and white space around a segment's name don't matter.
+    """
+    frame, roles = labelled_frame(spark, sf_dir)
+    measured = fr.Roles(roles.numeric, tuple(f for f in roles.categorical if f != segment))
+    name = F.lower(trim_whitespace(col(segment)))
+    rows = _drift_periods(frame).withColumn("_segment", F.when(~name.isin(*NO_SEGMENT), name))
+    return drift.drift_by_group(rows, measured, "_baseline", "_segment").select(
+        F.col("_segment").alias("segment"), "feature", "baseline_rows", "current_rows", "psi",
+        F.coalesce(F.col("psi") > alert, F.lit(False)).alias("alert"), "overall_psi")
 
 
 @job
