@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine.functions.columns import canonical_event_type
+from audience_engine.operators import woe
+from audience_engine.operators.frame import Roles
 
 # Declared layout of the channel event feed.
 EVENT_SCHEMA = T.StructType([
@@ -23,6 +25,9 @@ EVENT_SCHEMA = T.StructType([
 ])
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
+EVENT_TYPES = ("app login", "billing", "card purchase", "deposit", "transfer", "withdrawal")
+EVENT_MEASURES = ("recency_days", "frequency", "amount_sum", "amount_mean")
+
 
 def canonical(events: DataFrame) -> DataFrame:
     """Event types trimmed, underscores as spaces, lower case; other columns unchanged."""
@@ -70,6 +75,34 @@ def rfm(events: DataFrame, start: dt.date, end: dt.date, as_of: dt.date) -> Data
                       F.col("frequency").cast("long"), "amount_sum", "amount_mean")
 
 
+def feature_column(event_type: str, measure: str) -> str:
+    return f"{event_type.replace(' ', '_')}_{measure}"
+
+
+def event_features(customers: DataFrame, id_col: str, measures: DataFrame) -> DataFrame:
+    """Every customer with the recency, frequency and amounts of each event type as columns.
+
+    ``measures`` is the result of ``rfm``. Without events of a type, its frequency is 0 and
+    the others are null.
+    """
+    one_type = {t: F.col("event_type") == t for t in EVENT_TYPES}
+    wide = measures.groupBy(F.col("client_id").alias(id_col)).agg(*[
+        F.max(F.when(one_type[t], F.col(m))).alias(feature_column(t, m)) for t in EVENT_TYPES for m in EVENT_MEASURES])
+    return customers.join(wide, id_col, "left").fillna(0, [feature_column(t, "frequency") for t in EVENT_TYPES])
+
+
+def event_importance(features: DataFrame) -> DataFrame:
+    """Rank event types by the information value of their columns for the rows' ``label``."""
+    columns = [feature_column(t, m) for t in EVENT_TYPES for m in EVENT_MEASURES]
+    places = features.sparkSession.createDataFrame(
+        [(feature_column(t, m), t, m) for t in EVENT_TYPES for m in EVENT_MEASURES], "feature string, event_type string, measure string")
+    found = woe.iv_table(features.filter("label is not null"), Roles(tuple(columns), ())).join(places, "feature")
+    best = {m: F.max(F.when(F.col("measure").startswith(m), F.col("iv"))).alias(f"{m}_iv") for m in ("recency", "frequency", "amount")}
+    ranks = Window.orderBy(F.desc("importance"), "event_type")      # six rows
+    return found.groupBy("event_type").agg(*best.values(), F.max("iv").alias("importance")) \
+        .withColumn("rank", F.row_number().over(ranks))
+
+
 def daily_active(events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Per (UTC day, event type): exact event count and distinct clients.
 

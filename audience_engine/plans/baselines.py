@@ -4,9 +4,10 @@ search of boosted-tree settings."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -18,15 +19,32 @@ from audience_engine.operators import metrics as mt
 from audience_engine.operators import model as md
 from audience_engine.operators import splits as sp
 from audience_engine.operators import woe
-from audience_engine.operators.frame import feature_roles, training_frame
+from audience_engine.operators.frame import exclude_cold_starts, feature_roles, training_frame
 from audience_engine.operators.preparation import FeaturePreparation, SharedPreparation
 from audience_engine.operators.woe_encoding import WoeEncoding, fit_woe_encoding
-from audience_engine.plans.common import raw_customers
+from audience_engine.plans.common import clean_customer_table, input_fingerprint, raw_customers
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
 from audience_engine.plans.training import SEED
 from audience_engine.session import dataset_key, job, work_path
+from audience_engine.sources.tables import table_path
 
 FOLDS = 5
+# Never told to sales staff as a reason.
+SENSITIVE = ("Age", "Gender", "Region")
+
+
+def baseline_path(spark: SparkSession, sf_dir: str) -> str:
+    table = input_fingerprint(spark, table_path(sf_dir, S.CUSTOMERS))
+    return work_path(spark, "baselines", f"{dataset_key(sf_dir)}-{table}", "woe_logistic")
+
+
+def saved_baseline(spark: SparkSession, sf_dir: str) -> tuple[WoeEncoding, LogisticRegressionModel]:
+    """The baseline that was fitted last on this input; fails when there is none."""
+    current = f"{baseline_path(spark, sf_dir)}/current"
+    if not md.path_exists(spark, f"{current}/_SUCCESS"):
+        raise FileNotFoundError(f"no baseline model saved at {current}")
+    path = spark.read.parquet(current).first()["path"]
+    return WoeEncoding.load(spark, f"{path}/encoding"), LogisticRegressionModel.load(f"{path}/model")
 
 
 @job
@@ -43,12 +61,15 @@ def woe_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
                               var_kp=FORCED_KEEPS)
     kept_set = {r["feature"] for r in sel.filter("kept").select("feature").collect()}
     kept = [f for f in roles.features if f in kept_set]
-    path = work_path(spark, "baselines", dataset_key(sf_dir), f"woe_logistic-{uuid.uuid4().hex}")
+    base = baseline_path(spark, sf_dir)
+    path = f"{base}/{uuid.uuid4().hex}"
     fit_woe_encoding(train, roles, kept).save(spark, f"{path}/encoding")
     encoding = WoeEncoding.load(spark, f"{path}/encoding")
     lr = LogisticRegression(featuresCol="features", labelCol=S.LABEL_COL, maxIter=100)
     model = lr.fit(encoding.encode(train, keep=(S.LABEL_COL,)))
     model.write().save(f"{path}/model")
+    # Readers follow this entry, so a new fit never changes a model in use.
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{base}/current")
     scored = model.transform(encoding.encode(test, keep=(S.LABEL_COL,)))
     pred = scored.select(vector_to_array("probability")[1].alias("score"), S.LABEL_COL)
     auc = mt.roc_auc(pred, []).first()["auc"]
@@ -56,6 +77,33 @@ def woe_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame([(len(kept), auc)], "features bigint, test_auc double")
 
 
+def reasons(customers: DataFrame, encoding: WoeEncoding, model: LogisticRegressionModel,
+            sensitive: Sequence[str] = SENSITIVE, top_n: int = 5) -> DataFrame:
+    """The features that raise each customer's score most: coefficient x weight of evidence.
+
+    Sensitive features count in the probability but are never given as a reason.
+    """
+    scored = model.transform(encoding.encode(customers, keep=(S.MODEL_ID_COL,)))
+    values = vector_to_array("features")
+    parts = F.array(*[F.struct(F.lit(f).alias("feature"), values[k].alias("woe"), (values[k] * float(c)).alias("contribution"))
+                      for k, (f, c) in enumerate(zip(encoding.features, model.coefficients)) if f not in sensitive])
+    # Structs sort by their first field, so the largest contribution comes first.
+    ranked = F.array_sort(F.transform(F.filter(parts, lambda p: p["contribution"] > 0), lambda p: F.struct(
+        (-p["contribution"]).alias("order"), p["feature"].alias("feature"), p["woe"].alias("woe"), p["contribution"].alias("contribution"))))
+    return scored.select(S.MODEL_ID_COL, vector_to_array("probability")[1].alias("probability"),
+                         F.posexplode(F.slice(ranked, 1, top_n)).alias("place", "reason")) \
+        .select(S.MODEL_ID_COL, (F.col("place") + 1).alias("rank"), "reason.feature", "reason.woe", "reason.contribution", "probability")
+
+
+@job
+def score_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each scored customer is a good lead, by the explainable baseline."""
+    if not md.path_exists(spark, f"{baseline_path(spark, sf_dir)}/current/_SUCCESS"):
+        woe_logistic(spark, sf_dir)
+    customers = exclude_cold_starts(clean_customer_table(spark, sf_dir)).withColumnRenamed(S.ID_COL, S.MODEL_ID_COL)
+    return reasons(customers, *saved_baseline(spark, sf_dir))
+
+
 @job
 def cv_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified 5-fold search over tree depth and learning rate, by exact AUC.

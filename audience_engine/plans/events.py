@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from audience_engine import settings as S
 from audience_engine.operators import events as ev
-from audience_engine.plans.common import input_fingerprint, is_folder
-from audience_engine.session import dataset_key, job, work_path
+from audience_engine.plans.common import clean_customer_table, input_fingerprint, is_folder
+from audience_engine.session import dataset_key, job, work_path, written
 from audience_engine.sources import tables
 from audience_engine.streaming import events as st
 
@@ -69,6 +71,19 @@ def event_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.rfm(events, WINDOW_START, WINDOW_END, WINDOW_END)
 
 
+@job
+def event_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Model features from the channel events: one row per customer, with the known label."""
+    customers = clean_customer_table(spark, sf_dir).select(S.ID_COL, F.col(S.TARGET_COL).alias(S.LABEL_COL))
+    return ev.event_features(customers, S.ID_COL, event_rfm(spark, sf_dir))
+
+
+@job
+def event_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which kinds of event tell subscribers from other customers."""
+    return ev.event_importance(written(event_features(spark, sf_dir), "event_features"))
+
+
 @job
 def active_clients_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.daily_active(ev.distinct_events(tables.events_raw(spark, sf_dir), "client_id", "event_type", "event_ts"))

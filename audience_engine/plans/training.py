@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
@@ -25,11 +25,11 @@ from audience_engine.operators import splits as sp
 from audience_engine.operators.boosting import Boosting, fit_boosted_trees
 from audience_engine.operators.frame import (Roles, exclude_cold_starts, feature_roles,
                                              model_frame, training_frame)
-from audience_engine.operators.preparation import prepare
+from audience_engine.operators.preparation import Preparation, prepare
 from audience_engine.plans.common import (LATEST_SNAPSHOT, clean_customer_table,
                                           input_fingerprint, raw_customers)
 from audience_engine.plans.features import FORCED_KEEPS, FORCED_REMOVALS
-from audience_engine.session import dataset_key, job, work_path
+from audience_engine.session import dataset_key, job, work_path, written
 from audience_engine.sources.sinks import write_tables
 from audience_engine.sources.tables import table_path
 
@@ -79,6 +79,20 @@ def test_metrics(pred: DataFrame) -> dict:
             "tn": cm["tn"], "fp": cm["fp"], "fn": cm["fn"], "tp": cm["tp"], "rows": total}
 
 
+def grow_trees(rows: DataFrame, found: Preparation, validation: Column, size: int, boosting: Boosting,
+               weights: dict | None = None) -> md.AudienceModel:
+    """Encode the rows as learned and fit trees until their AUC on the ``validation`` rows stops
+    rising. Trees are several short stages each, so the tasks are in proportion to ``size``."""
+    staged = md.AudienceModel(found.cleaning, found.encoding, found.kept, None, 0)
+    vec = staged.features_frame(rows, keep=(S.LABEL_COL, "split")) \
+        .repartition(-(-size // ROWS_PER_FIT_TASK), F.xxhash64(F.col("features").cast("string")))
+    weight = F.lit(1.0)
+    for value, w in (weights or {}).items():
+        weight = F.when(F.col(S.LABEL_COL) == value, F.lit(float(w))).otherwise(weight)
+    trees, curve, best = fit_boosted_trees(vec, S.LABEL_COL, validation, weight, boosting)
+    return md.AudienceModel(found.cleaning, found.encoding, found.kept, trees, best, {"curve": curve})
+
+
 def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainSettings()
                 ) -> md.AudienceModel:
     """Fit the audience model on a labelled model frame; returns it with its metrics.
@@ -93,27 +107,16 @@ def train_model(frame: DataFrame, roles: Roles, settings: TrainSettings = TrainS
         train = split.filter(F.col("split") == "train").drop("split")
         test = split.filter(F.col("split") == "test").drop("split")
         found = prepare(train, roles, settings.var_rm, settings.var_kp, settings.extra_denylist, settings.allow)
-        cleaning, encoding, kept = found.cleaning, found.encoding, found.kept
-        staged = md.AudienceModel(cleaning, encoding, kept, None, 0)
         inner = sp.stratified_split(train, settings.seed + 1, 0.2, hash_columns=hashed)
-        # Every tree is several short stages; tasks of some thousand rows keep their number
-        # in proportion to the data.
-        tasks = -(-split.count() // ROWS_PER_FIT_TASK)
-        vec = staged.features_frame(inner, keep=(S.LABEL_COL, "split")) \
-            .repartition(tasks, F.xxhash64(F.col("features").cast("string")))
         weights = sp.class_weights(train) if settings.class_weighted else {}
-        weight = F.lit(1.0)
-        for value, w in weights.items():
-            weight = F.when(F.col(S.LABEL_COL) == value, F.lit(float(w))).otherwise(weight)
-        trees, curve, best = fit_boosted_trees(vec, S.LABEL_COL, F.col("split") == "test", weight, settings.boosting)
-        model = md.AudienceModel(cleaning, encoding, kept, trees, best)
+        model = grow_trees(inner, found, F.col("split") == "test", split.count(), settings.boosting, weights)
         pred = model.predict(test, keep=(S.LABEL_COL,)).withColumnRenamed("probability", "score")
         metrics = test_metrics(pred)
         counts = split.groupBy("split").count().collect()
         n = {r["split"]: r["count"] for r in counts}
         model.info = {"train_rows": n.get("train", 0), "test_rows": n.get("test", 0),
-                      "features_kept": len(kept), "encoded": len(encoding.names),
-                      "curve": curve, "best_round": best,
+                      "features_kept": len(found.kept), "encoded": len(found.encoding.names),
+                      "curve": model.info["curve"], "best_round": model.rounds,
                       "weights": {str(k): v for k, v in weights.items()}, "screened": found.screened,
                       **metrics}
         return model
@@ -251,14 +254,52 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sp.stratified_split(frame, SEED, 0.2).select(S.MODEL_ID_COL, S.LABEL_COL, "split")
 
 
+def out_of_time_split(frame: DataFrame) -> DataFrame:
+    """Add ``split``: 'oot' from the latest snapshot on, and 'train', 'valid' or 'test' before it."""
+    is_oot = F.col(S.SNAPSHOT_COL) >= F.lit(LATEST_SNAPSHOT)
+    rest = sp.three_way_split(frame.filter(~is_oot | F.col(S.SNAPSHOT_COL).isNull()), SEED)
+    return rest.unionByName(frame.filter(is_oot).withColumn("split", F.lit("oot")))
+
+
 @job
 def split_oot(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = training_frame(raw_customers(spark, sf_dir))
-    is_oot = F.col(S.SNAPSHOT_COL) >= F.lit(LATEST_SNAPSHOT)
-    oot = frame.filter(is_oot).withColumn("split", F.lit("oot"))
-    rest = sp.three_way_split(frame.filter(~is_oot | F.col(S.SNAPSHOT_COL).isNull()), SEED)
-    cols = [S.MODEL_ID_COL, S.SNAPSHOT_COL, S.LABEL_COL, "split"]
-    return rest.select(*cols).unionByName(oot.select(*cols))
+    return out_of_time_split(frame).select(S.MODEL_ID_COL, S.SNAPSHOT_COL, S.LABEL_COL, "split")
+
+
+def split_metrics(pred: DataFrame) -> list[tuple]:
+    """(split, rows, positives, AUC, average precision, KS, lift of the best fifth, KS gap to the
+    training rows) of each set of (split, client_id, snapshot_date, label, probability) rows."""
+    scored = written(pred.select("split", F.col("probability").alias("score"), "label",
+                                 F.struct(S.MODEL_ID_COL, S.SNAPSHOT_COL, "label").alias("customer")), "split_scores")
+    lifts = mt.lift_at_k(scored, ["split"], "customer", pcts=(20,)).select("split", "lift")
+    found = {r["split"]: r for r in mt.curve_summary(scored, ["split"]).join(lifts, "split").collect()}
+    fitted = found["train"]["ks"] if "train" in found else None
+
+    def gap(ks: float | None) -> float | None:
+        return None if ks is None or fitted is None else fitted - ks
+
+    return [(name, r["positives"] + r["negatives"], r["positives"], r["auc"], r["ap"], r["ks"], r["lift"], gap(r["ks"]))
+            for name, r in sorted(found.items())]
+
+
+@job
+def oot_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit on training rows alone and measure the model there, on held-out rows and on a later snapshot.
+
+    Validation rows only choose the number of trees. The model is saved with the measures.
+    """
+    settings = TrainSettings()
+    frame = training_frame(raw_customers(spark, sf_dir))
+    split = written(out_of_time_split(frame), "out_of_time_rows")
+    found = prepare(split.filter("split = 'train'").drop("split"), feature_roles(frame), settings.var_rm, settings.var_kp)
+    watched = split.filter("split in ('train', 'valid')")
+    model = grow_trees(watched, found, F.col("split") == "valid", watched.count(), settings.boosting)
+    rows = split_metrics(model.predict(split, keep=("split", S.MODEL_ID_COL, S.SNAPSHOT_COL, S.LABEL_COL)))
+    model.info["splits"] = rows
+    model.save(spark, model_path(spark, sf_dir, "out_of_time"))
+    return spark.createDataFrame(rows, "split string, rows bigint, positives bigint, auc double, average_precision double, "
+                                 "ks double, lift_top20 double, ks_gap double")
 
 
 @job
