@@ -52,9 +52,18 @@ def entity_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.entity_ids(raw_customers(spark, sf_dir))
 
 
+def report_path(spark: SparkSession, sf_dir: str) -> str:
+    """Where jobs write what they left out of an input."""
+    return work_path(spark, "reports", dataset_key(sf_dir))
+
+
 @job
 def cold_start_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return fr.cold_start_flags(raw_customers(spark, sf_dir))
+    """Flag customers without activity. How many rows that excludes is written as a report."""
+    flags = fr.cold_start_flags(raw_customers(spark, sf_dir))
+    counts = flags.agg(F.count(F.lit(1)).alias("rows"), F.count_if("cold_start").alias("excluded"))
+    write_tables(spark, {"cold_starts": counts}, report_path(spark, sf_dir))
+    return flags
 
 
 # The trained column list used to demonstrate alignment of a candidate table.
@@ -63,8 +72,11 @@ ALIGN_DEMO_COLUMNS = ("CreditScore", "Age", "Region", "SavingsGoal", "NetWorth",
 
 @job
 def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    aligned, _absent = fr.align_columns(clean_customer_table(spark, sf_dir),
-                                        ALIGN_DEMO_COLUMNS, keep=(S.ID_COL,))
+    """Candidates in the trained columns. Those that the table lacks are written as a report."""
+    aligned, absent = fr.align_columns(clean_customer_table(spark, sf_dir),
+                                       ALIGN_DEMO_COLUMNS, keep=(S.ID_COL,))
+    write_tables(spark, {"absent_columns": spark.createDataFrame([(c,) for c in absent], "column_name string")},
+                 report_path(spark, sf_dir))
     return aligned
 
 

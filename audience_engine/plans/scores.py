@@ -14,8 +14,9 @@ from audience_engine.operators import calibration
 from audience_engine.operators import metrics as mt
 from audience_engine.operators import events as ev
 from audience_engine.operators import ordering, run_review
+from audience_engine.operators.model import path_exists
 from audience_engine.operators import scoring as sc
-from audience_engine.plans.common import clean_customer_table, dedup_scores, labelled_scores
+from audience_engine.plans.common import clean_customer_table, dedup_scores, input_fingerprint, labelled_scores
 from audience_engine.session import dataset_key, job, work_path
 from audience_engine.sources import store, tables
 
@@ -132,9 +133,23 @@ def score_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.rank_scores(dedup_scores(spark, sf_dir))
 
 
+HISTOGRAM_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("bin", T.IntegerType()), T.StructField("lower", T.DoubleType()),
+    T.StructField("upper", T.DoubleType()), T.StructField("count", T.LongType())])
+
+
+def _histogram_path(spark: SparkSession, sf_dir: str) -> str:
+    """Where the histograms of these scores are kept; changed scores have others."""
+    scores = input_fingerprint(spark, tables.table_path(sf_dir, S.SCORES))
+    return work_path(spark, "histograms", f"{dataset_key(sf_dir)}-{scores}")
+
+
 @job
 def score_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sc.histogram(dedup_scores(spark, sf_dir))
+    """Store each run's histogram and read it back."""
+    path = _histogram_path(spark, sf_dir)
+    saved = store.publish(sc.histogram(dedup_scores(spark, sf_dir)), path, ["run_id"])
+    return store.read(spark, path, HISTOGRAM_SCHEMA, ["run_id"], saved)
 
 
 @job
@@ -178,7 +193,11 @@ def rank_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @job
 def threshold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sc.threshold_counts(score_histogram(spark, sf_dir))
+    """Audience sizes from the stored histograms, without reading a score where they exist."""
+    path = _histogram_path(spark, sf_dir)
+    if not path_exists(spark, f"{path}/versions") or store.read(spark, path, HISTOGRAM_SCHEMA, ["run_id"]).isEmpty():
+        score_histogram(spark, sf_dir)
+    return sc.threshold_counts(store.read(spark, path, HISTOGRAM_SCHEMA, ["run_id"]))
 
 
 @job

@@ -5,7 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from audience_engine.plans import candidates, events, scores, training
+from audience_engine.plans import candidates, events, features, scores, training
 from audience_engine.sources import store
 from audience_engine.sources.customers import read_csv
 
@@ -81,3 +81,18 @@ def test_a_changed_customer_table_is_another_model(spark, tmp_path):
     assert before == training.model_path(spark, str(tmp_path), "main")
     spark.range(4).write.mode("overwrite").parquet(table)
     assert training.model_path(spark, str(tmp_path), "main") != before
+
+
+def test_what_jobs_leave_out_is_reported(spark, sf001):
+    flags = features.cold_start_filter(spark, sf001)
+    features.align_features(spark, sf001)
+    report = features.report_path(spark, sf001)
+    assert tuple(spark.read.parquet(f"{report}/cold_starts").first()) == (flags.count(), flags.filter("cold_start").count())
+    assert [r.column_name for r in spark.read.parquet(f"{report}/absent_columns").collect()] == ["SavingsGoal"]
+
+
+def test_threshold_counts_come_from_the_stored_histogram(spark, sf001, monkeypatch):
+    stored = scores.score_histogram(spark, sf001).groupBy("run_id").agg(F.sum("count").alias("n")).collect()
+    monkeypatch.setattr(scores, "dedup_scores", None)      # no score may be read again
+    found = scores.threshold_counts(spark, sf001).filter("threshold = 0").collect()
+    assert {(r.run_id, r.audience) for r in found} == {tuple(r) for r in stored}
