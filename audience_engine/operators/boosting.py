@@ -1,32 +1,36 @@
 """Boosted trees that are grown round by round and stop when the validation AUC does.
 
-MLlib fits a whole ensemble at once and reports only its loss, so finding the number of
-rounds by AUC would mean to fit again and again. Here each round is one MLlib regression
-tree. It is fitted on what the earlier trees leave open: for each row the step that brings
-its log-odds to its label, weighted by how much the row still matters (the second
-derivative of the log loss), so a leaf's mean is the best step for all of its rows. Rows
-carry their log-odds so far, which are saved every few rounds; no tree is fitted twice.
-
-The trees become a common ``GBTClassificationModel``, which scores, saves and loads as any.
-The same rows give the same model: they are kept in one order, and each round draws its
-rows by a hash of their content.
+Each tree is fitted on what the earlier ones leave open. Rows are turned once into blocks of
+binned values that stay in the executors' memory. To split a level of a tree, every block adds
+up the first and second derivatives of the log loss for each bin of each node, and only these
+sums, whose size doesn't depend on the number of rows, reach the driver. A round is thus one
+short job for each level, the first of which also measures the validation AUC of the trees so far.
+
+The trees become a common ``GBTClassificationModel`` of MLlib, which scores, saves and loads as
+any. The same rows give the same model however they are partitioned: derivatives are rounded to
+multiples of 2^-20, so their sums are exact in any order, and rows are drawn by a hash of their content.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.operators.metrics import roc_auc
+from audience_engine import settings as S
 from audience_engine.session import written
 
 ROUNDS_BETWEEN_SAVES = 10
+MAX_BINS = 32
+ROWS_PER_BLOCK = 1 << 16        # row numbers in a block take two bytes
+UNIT = 2.0 ** 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,83 @@ class Boosting:
     seed: int = 42
 
 
+@dataclass
+class Bins:
+    """The thresholds of each slot of the vector. The bins of all slots are numbered in one row."""
+
+    cuts: dict[int, np.ndarray]     # slots that aren't listed tell only positive values from others
+    size: int
+
+    def __post_init__(self):
+        counts = np.full(self.size, 2)
+        self.zero = np.zeros(self.size, dtype=np.int64)
+        for slot, cuts in self.cuts.items():
+            counts[slot], self.zero[slot] = len(cuts) + 1, np.searchsorted(cuts, 0.0)
+        self.first = np.concatenate([[0], np.cumsum(counts)])
+
+    def threshold(self, slot: int, cut: int) -> float:
+        return float(self.cuts[slot][cut]) if slot in self.cuts else 0.0
+
+    def codes(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The number of each value's bin."""
+        found = (values > 0).astype(np.int64)
+        for slot, cuts in self.cuts.items():
+            here = np.flatnonzero(slots == slot)
+            found[here] = np.searchsorted(cuts, values[here])
+        return found + self.first[slots]
+
+
+@dataclass
+class Block:
+    """Rows by column: ``rows`` lists the rows of each bin, one bin after the other. A slot's
+    zeros are not listed."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    valid: np.ndarray
+    content: np.ndarray
+    odds: np.ndarray
+
+
+@dataclass
+class Draw:
+    """The rows that one tree is fitted on, with their derivatives, and the validation rows' scores."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    slopes: np.ndarray
+    curves: np.ndarray
+    scores: np.ndarray
+
+
+@dataclass
+class Tree:
+    """Nodes by number: 1 is the root, and 2n and 2n + 1 are the children of n."""
+
+    splits: dict[int, tuple[int, int]] = field(default_factory=dict)            # slot, cut
+    sums: dict[int, np.ndarray] = field(default_factory=dict)                   # slope, curve, rows
+    gains: dict[int, float] = field(default_factory=dict)
+
+    def value(self, node: int) -> float:
+        slope, curve, _ = self.sums[node]
+        return float(slope / curve) if curve > 0 else 0.0
+
+    def places(self, block: Block | Draw, n: int, bins: Bins) -> np.ndarray:
+        """The node that each of the block's ``n`` rows has reached."""
+        node = np.ones(n, dtype=np.int64)
+        for parent in sorted(self.splits):
+            slot, cut = self.splits[parent]
+            low, middle, high = block.starts[[bins.first[slot], bins.first[slot] + cut + 1, bins.first[slot + 1]]]
+            right = np.full(n, bins.zero[slot] > cut)
+            right[block.rows[low:middle]] = False
+            right[block.rows[middle:high]] = True
+            here = node == parent
+            node[here] = 2 * parent + right[here]
+        return node
+
+
 def stopping_point(scores: list[float], patience: int) -> tuple[int, bool]:
     """The best round so far, the first among equals, and whether ``patience`` rounds have
     passed since without a better one."""
@@ -50,23 +131,187 @@ def stopping_point(scores: list[float], patience: int) -> tuple[int, bool]:
     return best, len(scores) - best >= patience
 
 
-def _tree(rows: DataFrame, settings: Boosting, seed: int, depth: int | None = None):
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol="_target", weightCol="_weight", numTrees=1, bootstrap=False,
-        maxDepth=settings.max_depth if depth is None else depth, minInstancesPerNode=settings.min_rows_in_leaf,
-        featureSubsetStrategy=str(settings.feature_share), seed=seed)
-    return forest.fit(rows)
+def find_bins(rows: DataFrame) -> Bins:
+    """Thresholds at the quantiles of each slot's values, which are counted at four significant
+    digits: few enough for exact quantiles. As 0 and 1 always have bins of their own, yes-or-no
+    slots need no quantiles."""
+    size = rows.agg(F.max("size")).first()[0] or 0
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs("values"))) - 3)
+    shares = [k / (MAX_BINS - 2) for k in range(1, MAX_BINS - 2)]
+    found = rows.select(F.explode(F.arrays_zip("slots", "values")).alias("v")).select("v.slots", "v.values") \
+        .filter("values not in (0, 1)").groupBy("slots", (F.rint(F.col("values") / unit) * unit).alias("value")).count() \
+        .groupBy("slots").agg(F.percentile("value", F.array(*map(F.lit, shares)), F.col("count")).alias("cuts"))
+    return Bins({r["slots"]: np.unique([0.0, 1.0, *r["cuts"]]) for r in found.collect()}, size)
+
+
+def _blocks(rows: DataFrame, bins: Bins, start: float) -> RDD:
+    """The rows as blocks, every row with the log-odds ``start``."""
+    columns = ["label", "weight", "valid", "content"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for batch in batches:
+            while batch.num_rows:
+                part = batch.slice(0, ROWS_PER_BLOCK - count)
+                batch = batch.slice(part.num_rows)
+                lists = part.column("slots")
+                slots = lists.flatten().to_numpy(zero_copy_only=False)
+                values = part.column("values").flatten().to_numpy(zero_copy_only=False)
+                lengths = np.diff(lists.offsets.to_numpy())
+                row = np.repeat(np.arange(count, count + part.num_rows), lengths)
+                used = values != 0
+                waiting.append([row[used], bins.codes(slots[used], values[used]),
+                                *[part.column(c).to_numpy(zero_copy_only=False) for c in columns]])
+                count += part.num_rows
+                if count == ROWS_PER_BLOCK:
+                    yield packed(waiting)
+                    waiting, count = [], 0
+        if waiting:
+            yield packed(waiting)
+
+    def packed(parts: list) -> pa.RecordBatch:
+        row, code, *others = [np.concatenate(p) for p in zip(*parts)]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=bins.first[-1]))])
+        arrays = [row[np.argsort(code, kind="stable")].astype(np.uint16), starts.astype(np.int32), *others]
+        return pa.RecordBatch.from_pydict({name: pa.array([a.tobytes()], pa.binary())
+                                           for name, a in zip(["rows", "starts", *columns], arrays)})
+
+    def block(r) -> Block:
+        types = [np.uint16, np.int32, np.float64, np.float64, np.int8, np.int64]
+        arrays = [np.frombuffer(bytes(b), t) for b, t in zip(r, types)]
+        return Block(*arrays, np.full(len(arrays[2]), start))
+
+    schema = ", ".join(f"{name} binary" for name in ["rows", "starts", *columns])
+    return rows.select("slots", "values", *columns).mapInArrow(pack, schema).rdd.map(block)
+
+
+def _advanced(block: Block, trees: list[Tree], bins: Bins, step: float) -> Block:
+    odds = block.odds
+    for tree in trees:
+        values = np.zeros(2 * max(tree.sums) + 2)
+        for node in tree.sums:
+            values[node] = tree.value(node)
+        odds = odds + step * values[tree.places(block, len(odds), bins)]
+    return replace(block, odds=odds)
+
+
+def _drawn(block: Block, number: int, settings: Boosting) -> Draw:
+    """Draw the rows of one round by a hash of their content, and list only these."""
+    p = 1 / (1 + np.exp(-block.odds))
+    mixed = (block.content.view(np.uint64) ^ np.uint64(settings.seed + number)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    valid = block.valid != 0
+    used = ~valid & ((mixed >> np.uint64(32)) % np.uint64(1000) < int(1000 * settings.row_share))
+    listed = used[block.rows]
+    starts = np.concatenate([[0], np.cumsum(listed, dtype=np.int32)])[block.starts]
+    rows = (np.cumsum(used) - 1).astype(np.uint16)[block.rows[listed]]
+    curve = np.maximum(p * (1 - p), 1e-6)
+    grid = np.rint(p[valid] * S.SCORE_GRID).astype(np.int64)
+    scores = np.bincount(2 * grid + (block.label[valid] == 1), minlength=2 * S.SCORE_GRID + 2)
+    return Draw(rows, starts, np.rint((block.label - p) * block.weight * UNIT)[used],
+                np.rint(curve * block.weight * UNIT)[used], scores)
+
+
+def _sums(draw: Draw, tree: Tree, nodes: list[int], bins: Bins) -> np.ndarray:
+    """(slope, curve, rows) x (each bin, then the whole node) x node, over the rows in ``nodes``."""
+    n, m, size = len(draw.slopes), len(nodes), int(bins.first[-1])
+    number = np.full(max(2 * max([1, *tree.splits]) + 2, max(nodes) + 1), -1)
+    number[nodes] = np.arange(m)
+    at = number[tree.places(draw, n, bins)]
+    rows, codes = draw.rows, np.repeat(np.arange(size), np.diff(draw.starts))
+    if (at < 0).any():
+        listed = (at >= 0)[rows]
+        rows, codes = rows[listed], codes[listed]
+    key = codes * m + at[rows]
+    inside = at >= 0
+    out = np.empty((3, size + 1, m))
+    for k, values in enumerate((draw.slopes, draw.curves, None)):
+        out[k, :size] = np.bincount(key, None if values is None else values[rows], size * m).reshape(size, m)
+        out[k, size] = np.bincount(at[inside], None if values is None else values[inside], m)
+    return out
+
+
+def _with_zeros(sums: np.ndarray, bins: Bins) -> np.ndarray:
+    """Add the rows that no bin of a slot lists to the bin of its zeros."""
+    listed = np.add.reduceat(sums[:, :-1], bins.first[:-1], axis=1)
+    sums[:, bins.first[:-1] + bins.zero] += sums[:, -1:] - listed
+    return sums
+
+
+def _split(tree: Tree, node: int, sums: np.ndarray, bins: Bins, settings: Boosting, draw: np.random.Generator) -> bool:
+    """Split the node where the loss falls most; False if no split leaves enough rows on both sides."""
+    whole = sums[:, -1]
+    before = np.concatenate([np.zeros((3, 1)), np.cumsum(sums[:, :-1], axis=1)], axis=1)
+    slot_of = np.repeat(np.arange(bins.size), np.diff(bins.first))
+    left = before[:, 1:] - before[:, bins.first[slot_of]]
+    right = whole[:, None] - left
+    chosen = np.zeros(bins.size, dtype=bool)
+    chosen[draw.permutation(bins.size)[:math.ceil(settings.feature_share * bins.size)]] = True
+    fits = chosen[slot_of] & (np.minimum(left[2], right[2]) >= settings.min_rows_in_leaf) & (left[1] > 0) & (right[1] > 0)
+    if not fits.any():
+        return False
+    gain = np.full(len(slot_of), -np.inf)
+    gain[fits] = (left[0] ** 2)[fits] / left[1][fits] + (right[0] ** 2)[fits] / right[1][fits] - whole[0] ** 2 / whole[1]
+    best = int(np.argmax(gain))
+    if gain[best] <= 1e-9 * UNIT:
+        return False
+    slot = int(slot_of[best])
+    tree.splits[node], tree.gains[node] = (slot, best - int(bins.first[slot])), float(gain[best] / whole[1])
+    tree.sums[2 * node], tree.sums[2 * node + 1] = left[:, best], right[:, best]
+    return True
+
+
+def _grow(drawn: RDD, root: np.ndarray, bins: Bins, settings: Boosting, seed: int) -> Tree:
+    """Grow a tree level by level from its root's sums. Of two siblings only the smaller is summed
+    up; the other is what remains of their parent."""
+    tree, random = Tree(sums={1: root[:, -1]}), np.random.default_rng(seed)
+    level = {1: root}
+    for depth in range(settings.max_depth):
+        parents = {node: sums for node, sums in level.items() if _split(tree, node, sums, bins, settings, random)}
+        if not parents or depth + 1 == settings.max_depth:
+            break
+        small = [min(2 * n, 2 * n + 1, key=lambda c: tree.sums[c][2]) for n in parents]
+        found = _with_zeros(drawn.map(lambda d: _sums(d, tree, small, bins)).reduce(np.add), bins)
+        level = {}
+        for k, node in enumerate(small):
+            level[node], level[node ^ 1] = found[:, :, k], parents[node // 2] - found[:, :, k]
+    return tree
+
+
+def _auc(scores: np.ndarray) -> float:
+    """The AUC of validation rows counted by score, to four decimals, and label."""
+    zeros, ones = scores[::2].astype(float), scores[1::2].astype(float)
+    pairs = zeros.sum() * ones.sum()
+    return float((ones * (np.cumsum(zeros) - zeros / 2)).sum() / pairs) if pairs else 0.5    # without both classes there is no order
+
+
+def _ensemble(start: float, trees: list[Tree], bins: Bins, step: float) -> GBTClassificationModel:
+    """The trees as an MLlib classifier, whose probability is that of twice the weighted sum."""
+    context = SparkSession.getActiveSession().sparkContext
+    jvm, new_array = context._jvm, context._gateway.new_array
+    ml = jvm.org.apache.spark.ml
+    leaf, inner, condition, double = ml.tree.LeafNode, ml.tree.InternalNode, ml.tree.ContinuousSplit, jvm.double
+    regression_tree, calculator = ml.regression.DecisionTreeRegressionModel, jvm.org.apache.spark.mllib.tree.impurity.VarianceCalculator
+
+    def stats(weight: float, slope: float, rows: float):
+        numbers = new_array(double, 3)
+        numbers[0], numbers[1] = float(weight / UNIT), float(slope / UNIT)
+        return calculator(numbers, int(rows))
 
+    def node(tree: Tree, number: int):
+        if number not in tree.splits:
+            return leaf(tree.value(number), 0.0, no_stats)
+        slope, curve, rows = tree.sums[number]
+        slot, cut = tree.splits[number]
+        return inner(tree.value(number), 0.0, tree.gains[number], node(tree, 2 * number), node(tree, 2 * number + 1),
+                     condition(slot, bins.threshold(slot, cut)), stats(curve, slope, rows))
 
-def _ensemble(models: list, weights: list[float]) -> GBTClassificationModel:
-    """One classifier of the given one-tree forests. Its probability is that of twice the weighted sum."""
-    spark = SparkSession.getActiveSession().sparkContext
-    ml = spark._jvm.org.apache.spark.ml
-    trees = spark._gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(models))
-    shares = spark._gateway.new_array(spark._jvm.double, len(models))
-    for k, (model, weight) in enumerate(zip(models, weights)):
-        trees[k], shares[k] = model._java_obj.trees()[0], float(weight)
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(models[0].uid, trees, shares))
+    no_stats = stats(0.0, 0.0, 0)
+    roots = [leaf(start, 0.0, no_stats), *[node(tree, 1) for tree in trees]]
+    models, shares = new_array(regression_tree, len(roots)), new_array(double, len(roots))
+    for k, root in enumerate(roots):
+        models[k], shares[k] = regression_tree(f"tree_{k}", root, bins.size), step / 2 if k else 0.5
+    return GBTClassificationModel(ml.classification.GBTClassificationModel("boosted_trees", models, shares))
 
 
 def fit_boosted_trees(rows: DataFrame, label: str, validation: Column, weight: Column | None = None,
@@ -76,42 +321,41 @@ def fit_boosted_trees(rows: DataFrame, label: str, validation: Column, weight: C
     Returns the model with the trees up to the best round, the AUC of each round until the
     fit stopped, and the best round. ``weight`` makes rows count more or less.
     """
-    content = F.xxhash64(F.col("features").cast("string"), label)
-    state = written(
-        rows.select("features", F.col(label).cast("double").alias("label"), F.coalesce(validation, F.lit(False)).alias("_valid"),
-                    (F.lit(1.0) if weight is None else weight).alias("_own"), content.alias("_row"))
-        .sortWithinPartitions("_row"), "boosting_rows")
-    counts = state.filter("not _valid").agg(F.sum("_own").alias("all"), F.sum(F.col("_own") * F.col("label")).alias("ones")).first()
+    vector = F.unwrap_udt("features")
+    size = F.coalesce(vector["size"], F.size(vector["values"]))
+    state = written(rows.select(
+        F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1)).alias("slots"), vector["values"].alias("values"),
+        size.alias("size"), F.col(label).cast("double").alias("label"), F.coalesce(validation, F.lit(False)).cast("byte").alias("valid"),
+        (F.lit(1.0) if weight is None else weight).cast("double").alias("weight"))
+        .withColumn("content", F.xxhash64("slots", "values", "label")), "boosting_rows")
+    fitted = state.filter("valid = 0")
+    counts = fitted.agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("ones")).first()
     share = min(max((counts["ones"] or 0.0) / (counts["all"] or 1.0), 1e-6), 1 - 1e-6)
     start = math.log(share / (1 - share))
-    # The first tree is a single leaf with the mean label; its weight turns that into the starting log-odds.
-    models = [_tree(state.filter("not _valid").withColumn("_target", F.col("label")).withColumn("_weight", F.col("_own")),
-                    settings, settings.seed, depth=0)]
-    state = state.withColumn("_odds", F.lit(start)).withColumn("_path", F.array().cast("array<double>"))
-    p = 1 / (1 + F.exp(-F.col("_odds")))
-    curve = F.greatest(p * (1 - p), F.lit(1e-6))
-    scores, done = [], False
-    while not done and len(scores) < settings.max_rounds:
-        kept = [state.persist(StorageLevel.MEMORY_AND_DISK)]
-        for _ in range(min(ROUNDS_BETWEEN_SAVES, settings.max_rounds - len(scores))):
-            number, current = len(models), kept[-1]
-            drawn = F.pmod(F.xxhash64(F.lit(settings.seed + number), "_row"), F.lit(1000)) < int(1000 * settings.row_share)
-            model = _tree(current.filter(~F.col("_valid") & drawn).select(
-                "features", ((F.col("label") - p) / curve).alias("_target"), (curve * F.col("_own")).alias("_weight")),
-                settings, settings.seed + number)
-            odds = F.col("_odds") + settings.step * F.col("_leaf")
-            # Every round has the same plan, so Spark compiles it once.
-            kept.append(model.setPredictionCol("_leaf").transform(current).withColumn("_odds", odds).drop("_leaf")
-                        .withColumn("_path", F.array_append("_path", F.col("_odds"))).persist(StorageLevel.MEMORY_AND_DISK))
-            models.append(model)
-        saved = written(kept[-1], "boosting_rows")
-        found = {r["round"]: r["auc"] for r in roc_auc(saved.filter("_valid").select(
-            "label", F.posexplode("_path").alias("round", "score")), ["round"]).collect()}
-        scores += [found.get(k) or 0.5 for k in range(len(kept) - 1)]      # without both classes there is no order
-        for table in kept:
-            table.unpersist()
-        state = saved.withColumn("_path", F.array().cast("array<double>"))
-        best, done = stopping_point(scores, settings.patience)
-    scores = scores[:best + settings.patience]
-    weights = [start / share / 2] + [settings.step / 2] * best
-    return _ensemble(models[:best + 1], weights), scores, best
+    bins = find_bins(fitted)
+    blocks = _blocks(state, bins, start).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    trees, new, scores, best = [], [], [], 0
+    while True:
+        number, recent = len(trees), list(new)
+        drawn = blocks.map(lambda b: _drawn(_advanced(b, recent, bins, settings.step), number, settings)) \
+            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        root, counted = drawn.map(lambda d: (_sums(d, Tree(), [1], bins), d.scores)) \
+            .reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        if trees:
+            scores.append(_auc(counted))
+            best, done = stopping_point(scores, settings.patience)
+            if done or len(trees) == settings.max_rounds:
+                break
+        tree = _grow(drawn, _with_zeros(root, bins)[:, :, 0], bins, settings, settings.seed + number)
+        drawn.unpersist()
+        trees.append(tree)
+        new.append(tree)
+        if len(new) == ROUNDS_BETWEEN_SAVES:
+            before, passed = blocks, list(new)
+            blocks = before.map(lambda b: _advanced(b, passed, bins, settings.step)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            blocks.count()
+            before.unpersist()
+            new = []
+    drawn.unpersist()
+    blocks.unpersist()
+    return _ensemble(start, trees[:best], bins, settings.step), scores, best

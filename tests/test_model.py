@@ -92,6 +92,20 @@ def test_boosting_stops_after_the_best_auc_and_repeats_itself(spark):
     assert abs(sum(p[0]) / 3000 - rows.agg(F.avg("label")).first()[0]) < 0.02
 
 
+def test_each_level_of_a_tree_is_one_job(spark):
+    """Invented rows, as above."""
+    rows = spark.range(2000).selectExpr("pmod(xxhash64(id), 100) / 100.0 as a", "pmod(xxhash64(id, 2), 50) as b", "id",
+                                        "cast(pmod(xxhash64(id), 100) + pmod(xxhash64(id, 4), 60) > 80 as int) as label")
+    vectors = Encoding(["a", "b"], [], {}).transform(rows, ["label", "id"]).coalesce(1)
+    context, jobs = spark.sparkContext, []
+    for rounds in (1, 5):
+        context.setJobGroup(f"fit of {rounds} rounds", "")
+        fit_boosted_trees(vectors, "label", F.expr("id % 4 = 0"), settings=Boosting(max_rounds=rounds, max_depth=2))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"fit of {rounds} rounds")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 4 * 2
+
+
 def test_training_writes_its_reports(spark, sf001, model):
     path = f"{training.model_path(spark, sf001, 'main')}/reports"
     ranking = spark.read.parquet(f"{path}/iv_ranking").collect()
