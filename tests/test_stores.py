@@ -96,3 +96,16 @@ def test_threshold_counts_come_from_the_stored_histogram(spark, sf001, monkeypat
     monkeypatch.setattr(scores, "dedup_scores", None)      # no score may be read again
     found = scores.threshold_counts(spark, sf001).filter("threshold = 0").collect()
     assert {(r.run_id, r.audience) for r in found} == {tuple(r) for r in stored}
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Invented rows with commas and quotes but no line breaks."""
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{k},"a ""note"", {k}"\n' for k in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        found = read_csv(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 2
+        assert {(r.id, r.note) for r in found.collect()} == {(k, f'a "note", {k}') for k in range(5000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
