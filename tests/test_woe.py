@@ -2,10 +2,11 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from audience_engine.operators import woe
 from audience_engine.operators.frame import Roles
-from audience_engine.operators.quantiles import quantile_arrays
+from audience_engine.operators.quantiles import leading_digits, quantile_arrays
 
 
 def labelled(spark, n=1000, seed=9):
@@ -89,3 +90,12 @@ def test_quantiles_equal_numpy_to_the_last_digit(spark):
     levels = [*woe.quantile_levels(10), 0.01, 0.25, 0.99]
     got = {r.feature: r.quantiles for r in quantile_arrays(df.repartition(6), levels).collect()}
     assert got == {key: np.quantile([v for f, v in rows if f == key], levels).tolist() for key in "abcdfg"}
+
+
+def test_leading_digits_never_change_the_order(spark):
+    values = sorted([0.0, 5e-324, 1e-300, 0.1, 999.9999999, 1000.0, 1000.1, 1e15 + 1, 2.0 ** 960, 1.7e308, float("inf")]
+                    + [1.0 + k / 10_000 for k in range(5000)])
+    both = [*[-v for v in reversed(values)], *values]
+    found = [r.d for r in spark.createDataFrame([(k, v) for k, v in enumerate(both)], "k int, v double")
+             .select("k", leading_digits(F.col("v")).alias("d")).orderBy("k").collect()]
+    assert found == sorted(found) and len(set(found)) < len(both) / 2
