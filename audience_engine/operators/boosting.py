@@ -19,8 +19,10 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, keyword_only
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,17 @@ from audience_engine.session import written
 ROUNDS_BETWEEN_SAVES = 10
 MAX_BINS = 32
 ROWS_PER_BLOCK = 1 << 16        # row numbers in a block take two bytes
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 250_000
 UNIT = 2.0 ** 20
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit: depth 5 gives up to 32 leaves."""
+    """Settings of a fit: depth 5 gives up to 32 leaves. Without ``patience`` all rounds are kept."""
 
     max_rounds: int = 200
-    patience: int = 20
+    patience: int | None = 20
     step: float = 0.05
     max_depth: int = 5
     row_share: float = 0.8
@@ -131,6 +135,13 @@ def stopping_point(scores: list[float], patience: int) -> tuple[int, bool]:
     return best, len(scores) - best >= patience
 
 
+def fit_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks should fit ``size`` rows. Starting a task takes longer than adding up some ten
+    thousand rows, so there are no more of them than cores until each has plenty of rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(-(-size // MIN_ROWS_PER_TASK), max(cores, -(-size // MAX_ROWS_PER_TASK))))
+
+
 def find_bins(rows: DataFrame) -> Bins:
     """Thresholds at the quantiles of each slot's values, which are counted at four significant
     digits: few enough for exact quantiles. As 0 and 1 always have bins of their own, yes-or-no
@@ -285,9 +296,9 @@ def _auc(scores: np.ndarray) -> float:
     return float((ones * (np.cumsum(zeros) - zeros / 2)).sum() / pairs) if pairs else 0.5    # without both classes there is no order
 
 
-def _ensemble(start: float, trees: list[Tree], bins: Bins, step: float) -> GBTClassificationModel:
+def _ensemble(spark: SparkSession, start: float, trees: list[Tree], bins: Bins, step: float) -> GBTClassificationModel:
     """The trees as an MLlib classifier, whose probability is that of twice the weighted sum."""
-    context = SparkSession.getActiveSession().sparkContext
+    context = spark.sparkContext
     jvm, new_array = context._jvm, context._gateway.new_array
     ml = jvm.org.apache.spark.ml
     leaf, inner, condition, double = ml.tree.LeafNode, ml.tree.InternalNode, ml.tree.ContinuousSplit, jvm.double
@@ -343,7 +354,7 @@ def fit_boosted_trees(rows: DataFrame, label: str, validation: Column, weight: C
             .reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
         if trees:
             scores.append(_auc(counted))
-            best, done = stopping_point(scores, settings.patience)
+            best, done = (len(trees), False) if settings.patience is None else stopping_point(scores, settings.patience)
             if done or len(trees) == settings.max_rounds:
                 break
         tree = _grow(drawn, _with_zeros(root, bins)[:, :, 0], bins, settings, settings.seed + number)
@@ -358,4 +369,24 @@ def fit_boosted_trees(rows: DataFrame, label: str, validation: Column, weight: C
             new = []
     drawn.unpersist()
     blocks.unpersist()
-    return _ensemble(start, trees[:best], bins, settings.step), scores, best
+    return _ensemble(rows.sparkSession, start, trees[:best], bins, settings.step), scores, best
+
+
+class BoostedTrees(Estimator):
+    """``fit_boosted_trees`` as a stage of a pipeline: a fixed number of rounds, none of them watched."""
+
+    maxIter = Param(Params._dummy(), "maxIter", "rounds", TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "depth of a tree", TypeConverters.toInt)
+    stepSize = Param(Params._dummy(), "stepSize", "weight of a tree", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, maxIter=200, maxDepth=5, stepSize=0.05):
+        super().__init__()
+        self._setDefault(maxIter=200, maxDepth=5, stepSize=0.05)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        settings = Boosting(max_rounds=self.getOrDefault("maxIter"), patience=None, step=self.getOrDefault("stepSize"),
+                            max_depth=self.getOrDefault("maxDepth"))
+        dataset = dataset.repartition(fit_tasks(dataset.sparkSession, dataset.count()), F.xxhash64(F.col("features").cast("string")))
+        return fit_boosted_trees(dataset, S.LABEL_COL, F.lit(False), settings=settings)[0]

@@ -144,10 +144,11 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("n"),
             F.skewness("value").alias("g1"))
-        p99 = quantile_arrays(long, [S.CAP_QUANTILE]).select(
-            "feature", F.col("quantiles")[0].alias("p99"))
-        stats = stats.join(p99, "feature", "left").select(
-            "feature", "rows", "n", "p99", unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
+        # A cap is never below the median, so capping doesn't move the median.
+        quantiles = quantile_arrays(long, [S.CAP_QUANTILE, 0.5]).select(
+            "feature", F.col("quantiles")[0].alias("p99"), F.col("quantiles")[1].alias("median"))
+        stats = stats.join(quantiles, "feature", "left").select(
+            "feature", "rows", "n", "p99", "median", unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
         rows = {r["feature"]: r for r in stats.collect()}
         caps = {}
         for name in numeric:
@@ -163,15 +164,15 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
                                        F.lit(1)).otherwise(F.lit(0)).alias("over"),
             F.when(F.col("clipped") & (F.col("value") > F.col("cap")), F.col("cap"))
             .otherwise(F.col("value")).alias("capped"))
-        freq = capped.filter(F.col("capped").isNotNull()).groupBy("feature", "capped").agg(
-            F.count(F.lit(1)).alias("f"), F.sum("over").alias("over"))
-        fills = freq.groupBy("feature").agg(
-            F.sum("over").alias("outliers"),
-            (F.sum(F.col("capped") * F.col("f")) / F.sum("f")).alias("mean"),
-            F.min_by("capped", F.struct(-F.col("f"), F.col("capped"))).alias("mode"))
-        medians = quantile_arrays(capped, [0.5], value="capped").select(
-            "feature", F.col("quantiles")[0].alias("median"))
-        fills = fills.join(medians, "feature", "left")
+        present = capped.filter(F.col("capped").isNotNull())
+        if num_fill_strategy in ("mean", "mode"):
+            freq = present.groupBy("feature", "capped").agg(F.count(F.lit(1)).alias("f"), F.sum("over").alias("over"))
+            fills = freq.groupBy("feature").agg(
+                F.sum("over").alias("outliers"),
+                (F.sum(F.col("capped") * F.col("f")) / F.sum("f")).alias("mean"),
+                F.min_by("capped", F.struct(-F.col("f"), F.col("capped"))).alias("mode"))
+        else:
+            fills = present.groupBy("feature").agg(F.sum("over").alias("outliers"))
         fill_rows = {r["feature"]: r for r in fills.collect()}
         for name in numeric:
             r = rows[name]
@@ -179,7 +180,7 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             if num_fill_strategy == "custom":
                 fill = (custom_num_fill or {}).get(name)
             else:
-                fill = None if fr is None else fr[num_fill_strategy]
+                fill = r["median"] if num_fill_strategy == "median" else None if fr is None else fr[num_fill_strategy]
                 if custom_num_fill and name in custom_num_fill:
                     fill = custom_num_fill[name]
             clipped, p99 = caps[name]

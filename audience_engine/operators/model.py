@@ -25,7 +25,7 @@ from audience_engine.functions.columns import col
 from audience_engine.operators.clean import CleaningModel
 from audience_engine.operators.frame import LeakageError
 
-# Settings of MLlib's own boosting, which the parameter search fits: learning rate 0.05, depth 5
+# Settings of MLlib's own boosting: learning rate 0.05, depth 5
 # (up to 32 leaves), 80% row and feature subsampling, at least 20 rows per leaf.
 GBT_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=5, subsamplingRate=0.8,
                   featureSubsetStrategy="0.8", minInstancesPerNode=20, maxBins=32, seed=42,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -35,10 +36,16 @@ class Preparation:
 def prepare(train: DataFrame, roles: Roles, var_rm: Sequence[str] = (), var_kp: Sequence[str] = (),
             extra_denylist: Sequence[str] = (), allow: Sequence[str] = ()) -> Preparation:
     """Learn cleaning statistics, kept features and their levels from labelled rows."""
-    cleaning = fit_cleaning(train, roles.numeric, roles.categorical)
-    selected = woe.select_features(woe.missing_screen(train, roles.features), woe.identical_screen(train, roles.features),
-                                   woe.iv_table(train, roles), var_rm=var_rm, var_kp=var_kp)
-    screened = [tuple(r) for r in selected.select("feature", "feature_type", "iv", "kept", "reason").collect()]
+    def screen() -> list[tuple]:
+        selected = woe.select_features(woe.missing_screen(train, roles.features), woe.identical_screen(train, roles.features),
+                                       woe.iv_table(train, roles), var_rm=var_rm, var_kp=var_kp)
+        return [tuple(r) for r in selected.select("feature", "feature_type", "iv", "kept", "reason").collect()]
+
+    # Neither needs the other, so their many short jobs run side by side.
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        screening = beside.submit(screen)
+        cleaning = fit_cleaning(train, roles.numeric, roles.categorical)
+        screened = screening.result()
     names = {r[0] for r in screened if r[3]}
     kept = [f for f in roles.features if f in names]
     check_features(kept, extra_denylist, allow=allow)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
-from audience_engine.functions.columns import col, interval_label, missing
+from audience_engine.functions.columns import col, interval_label, is_floating, missing
 from audience_engine.operators.frame import Roles
 from audience_engine.operators.quantiles import quantile_arrays
 
@@ -240,10 +240,11 @@ def top_shares(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     pairs = []
     for c in features:
         dtype = frame.schema[c].dataType
-        v = F.when(missing(col(c), dtype), F.lit(None).cast("string")).otherwise(col(c).cast("string"))
-        pairs.append(F.struct(F.lit(c).alias("feature"), v.alias("value")))
+        present = F.when(~missing(col(c), dtype), col(c))
+        number, text = (present.cast("double"), F.lit(None)) if is_floating(dtype) else (F.lit(None), present.cast("string"))
+        pairs.append(F.struct(F.lit(c).alias("feature"), number.cast("double").alias("number"), text.cast("string").alias("text")))
     long = frame.select(F.inline(F.array(*pairs)))
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("f"))
+    counts = long.groupBy("feature", "number", "text").agg(F.count(F.lit(1)).alias("f"))
     rows = frame.agg(F.count(F.lit(1)).alias("_rows"))
     return counts.groupBy("feature").agg(F.max("f").alias("top")).crossJoin(rows) \
         .select("feature", (F.col("top") / F.col("_rows")).alias("top_share"))

@@ -1,5 +1,6 @@
 """End-to-end model checks on the smallest tables: train, save, reload, score."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -112,3 +113,15 @@ def test_training_writes_its_reports(spark, sf001, model):
     assert {r.feature for r in ranking if r.kept} == set(model.features)
     assert abs(spark.read.parquet(f"{path}/importances").agg(F.sum("importance")).first()[0] - 1) < 1e-9
     assert {r.metric: r.value for r in spark.read.parquet(f"{path}/metrics").collect()}["auc"] == model.info["auc"]
+
+
+def test_both_variants_of_the_ablation_are_fitted_at_once(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=20)
+
+    def fit(spark, sf_dir, variant="main"):
+        together.wait()
+        return SimpleNamespace(info={"auc": 0.9 if variant == "with_suspects" else 0.7}, encoding=SimpleNamespace(names=["a"]))
+
+    monkeypatch.setattr(training, "fit_and_save", fit)
+    assert {r.variant: r.test_auc for r in training.leakage_ablation(spark, "unused").collect()} \
+        == {"with_suspects": 0.9, "without_suspects": 0.7}
