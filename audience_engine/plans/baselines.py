@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from audience_engine.operators import metrics as mt
 from audience_engine.operators import model as md
 from audience_engine.operators import splits as sp
 from audience_engine.operators import woe
+from audience_engine.operators.boosting import BoostedTrees
 from audience_engine.operators.frame import exclude_cold_starts, feature_roles, training_frame
 from audience_engine.operators.preparation import FeaturePreparation, SharedPreparation
 from audience_engine.operators.woe_encoding import WoeEncoding, fit_woe_encoding
@@ -104,14 +107,34 @@ def score_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reasons(customers, *saved_baseline(spark, sf_dir))
 
 
+def cross_validated(search: Estimator, grid: Sequence[dict], folded: DataFrame, folds: int) -> list[float]:
+    """The mean exact AUC of each setting over rows held out by ``fold``. Fits are many short jobs,
+    so all folds, and all settings of a fold, run side by side."""
+    evaluator = BinaryClassificationEvaluator(labelCol=S.LABEL_COL, metricName="areaUnderROC", numBins=0)
+    held_out = [folded.filter(F.col("fold") == k).drop("fold") for k in range(folds)]
+
+    def measure(task: tuple) -> tuple[int, float]:
+        fits, rows = task
+        setting, model = next(fits)
+        return setting, evaluator.evaluate(model.transform(rows))
+
+    with ThreadPoolExecutor(max_workers=folds) as preparing, ThreadPoolExecutor(max_workers=2 * folds) as fitting:
+        prepared = preparing.map(lambda k: search.fitMultiple(folded.filter(F.col("fold") != k).drop("fold"), grid), range(folds))
+        found = [fitting.submit(measure, (fits, rows)) for fits, rows in zip(prepared, held_out) for _ in grid]
+        sums = [0.0] * len(grid)
+        for setting, auc in (f.result() for f in found):
+            sums[setting] += auc
+    return [total / folds for total in sums]
+
+
 @job
 def cv_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified 5-fold search over tree depth and learning rate, by exact AUC.
 
     Folds come from each row's hash position within its class, so every fold
     keeps the class shares and the assignment is repeatable.  Cleaning, feature
-    selection and encoding are learned anew from each fold's training rows.  The
-    search runs its fits in parallel and refits the best setting on all training rows.
+    selection and encoding are learned anew from each fold's training rows.  All folds
+    are fitted at once, and the best setting is refitted on all training rows.
     """
     frame = training_frame(raw_customers(spark, sf_dir))
     roles = feature_roles(frame)
@@ -121,19 +144,16 @@ def cv_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     preparation = FeaturePreparation(numeric=list(roles.numeric), categorical=list(roles.categorical),
                                      removed=list(FORCED_REMOVALS), forced=list(FORCED_KEEPS))
-    est = md.gbt(None, maxIter=30)
+    est = BoostedTrees(maxIter=30)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, [3, 5])
             .addGrid(est.stepSize, [0.05, 0.1]).build())
-    evaluator = BinaryClassificationEvaluator(labelCol=S.LABEL_COL, metricName="areaUnderROC",
-                                              numBins=0)
-    cv = CrossValidator(estimator=SharedPreparation(stages=[preparation, est]), estimatorParamMaps=grid,
-                        evaluator=evaluator, foldCol="fold", numFolds=FOLDS, parallelism=4, seed=SEED)
-    fitted = cv.fit(folded)
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    rows = [(int(p[est.maxDepth]), float(p[est.stepSize]), 30, float(m), i == best)
-            for i, (p, m) in enumerate(zip(grid, fitted.avgMetrics))]
+    search = SharedPreparation(stages=[preparation, est])
+    means = cross_validated(search, grid, folded, FOLDS)
+    best = max(range(len(grid)), key=means.__getitem__)
+    rows = [(int(p[est.maxDepth]), float(p[est.stepSize]), 30, m, i == best)
+            for i, (p, m) in enumerate(zip(grid, means))]
     path = work_path(spark, "baselines", dataset_key(sf_dir), "cv_best")
-    fitted.bestModel.write().overwrite().save(path)
+    search.fit(folded.drop("fold"), grid[best]).write().overwrite().save(path)
     folded.unpersist()
     return spark.createDataFrame(
         rows, "max_depth int, step_size double, max_iter int, mean_auc double, best boolean")

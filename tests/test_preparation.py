@@ -10,9 +10,11 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from audience_engine.operators import model as md
+from audience_engine.operators.boosting import BoostedTrees
 from audience_engine.operators.frame import Roles
 from audience_engine.operators.preparation import FeaturePreparation, PreparedFeatures, SharedPreparation
 from audience_engine.operators.woe_encoding import WoeEncoding, fit_woe_encoding
+from audience_engine.plans.baselines import cross_validated
 
 ROLES = Roles(("age",), ("town",))
 
@@ -74,3 +76,13 @@ def test_each_fold_learns_from_its_own_rows(spark, people, tmp_path, monkeypatch
     assert isinstance(again.stages[0], PreparedFeatures)
     scores = [{r.client_id: r.probability for r in m.transform(frame).collect()} for m in (best, again)]
     assert scores[0] == scores[1]
+
+
+def test_settings_are_compared_over_all_folds(people):
+    _, frame = people
+    trees = BoostedTrees(maxIter=3)
+    search = SharedPreparation(stages=[FeaturePreparation(numeric=["age"], categorical=["town"], forced=["age", "town"]), trees])
+    grid = ParamGridBuilder().addGrid(trees.maxDepth, [1, 3]).build()
+    means = cross_validated(search, grid, frame, 3)
+    assert len(means) == 2 and all(0.55 < auc < 1 for auc in means)
+    assert search.fit(frame.drop("fold"), grid[1]).stages[-1].getNumTrees == 4      # the first is the mean
