@@ -5,6 +5,8 @@ binned values that stay in the executors' memory. To split a level of a tree, ev
 up the first and second derivatives of the log loss for each bin of each node, and only these
 sums, whose size doesn't depend on the number of rows, reach the driver. A round is thus one
 short job for each level, the first of which also measures the validation AUC of the trees so far.
+So few rows that a single task holds them are fitted within that task, as starting the jobs would
+take most of the time.
 
 The trees become a common ``GBTClassificationModel`` of MLlib, which scores, saves and loads as
 any. The same rows give the same model however they are partitioned: derivatives are rounded to
@@ -14,7 +16,7 @@ multiples of 2^-20, so their sums are exact in any order, and rows are drawn by
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -32,8 +34,8 @@ from audience_engine.session import written
 ROUNDS_BETWEEN_SAVES = 10
 MAX_BINS = 32
 ROWS_PER_BLOCK = 1 << 16        # row numbers in a block take two bytes
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 250_000
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 1_000_000
 UNIT = 2.0 ** 20
 
 
@@ -71,8 +73,10 @@ class Bins:
     def codes(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The number of each value's bin."""
         found = (values > 0).astype(np.int64)
+        by_slot = np.argsort(slots.astype(np.min_scalar_type(self.size)), kind="stable")
+        ends = np.cumsum(np.bincount(slots, minlength=self.size))
         for slot, cuts in self.cuts.items():
-            here = np.flatnonzero(slots == slot)
+            here = by_slot[ends[slot - 1] if slot else 0:ends[slot]]
             found[here] = np.searchsorted(cuts, values[here])
         return found + self.first[slots]
 
@@ -116,15 +120,21 @@ class Tree:
 
     def places(self, block: Block | Draw, n: int, bins: Bins) -> np.ndarray:
         """The node that each of the block's ``n`` rows has reached."""
-        node = np.ones(n, dtype=np.int64)
-        for parent in sorted(self.splits):
-            slot, cut = self.splits[parent]
-            low, middle, high = block.starts[[bins.first[slot], bins.first[slot] + cut + 1, bins.first[slot + 1]]]
-            right = np.full(n, bins.zero[slot] > cut)
-            right[block.rows[low:middle]] = False
-            right[block.rows[middle:high]] = True
-            here = node == parent
-            node[here] = 2 * parent + right[here]
+        last = 2 * max([0, *self.splits]) + 1
+        node, level = np.ones(n, dtype=np.min_scalar_type(last)), [1]
+        while parents := [p for p in level if p in self.splits]:
+            # Rows go where zeros go, but for those that are listed on the other side of the cut.
+            child = np.arange(last + 1, dtype=node.dtype)
+            for parent in parents:
+                slot, cut = self.splits[parent]
+                child[parent] = 2 * parent + (bins.zero[slot] > cut)
+            reached = child[node]
+            for parent in parents:
+                slot, cut = self.splits[parent]
+                low, middle, high = block.starts[[bins.first[slot], bins.first[slot] + cut + 1, bins.first[slot + 1]]]
+                other = block.rows[low:middle] if bins.zero[slot] > cut else block.rows[middle:high]
+                reached[other[node[other] == parent]] = child[parent] ^ 1
+            node, level = reached, [c for p in parents for c in (2 * p, 2 * p + 1)]
         return node
 
 
@@ -137,9 +147,10 @@ def stopping_point(scores: list[float], patience: int) -> tuple[int, bool]:
 
 def fit_tasks(spark: SparkSession, size: int) -> int:
     """How many tasks should fit ``size`` rows. Starting a task takes longer than adding up some ten
-    thousand rows, so there are no more of them than cores until each has plenty of rows."""
+    thousand rows, so there are no more of them than cores until each has plenty of rows. From then on
+    every core gets equally many."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(-(-size // MIN_ROWS_PER_TASK), max(cores, -(-size // MAX_ROWS_PER_TASK))))
+    return max(1, min(-(-size // MIN_ROWS_PER_TASK), cores * max(1, -(-size // (cores * MAX_ROWS_PER_TASK)))))
 
 
 def find_bins(rows: DataFrame) -> Bins:
@@ -213,9 +224,10 @@ def _drawn(block: Block, number: int, settings: Boosting) -> Draw:
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     valid = block.valid != 0
     used = ~valid & ((mixed >> np.uint64(32)) % np.uint64(1000) < int(1000 * settings.row_share))
-    listed = used[block.rows]
-    starts = np.concatenate([[0], np.cumsum(listed, dtype=np.int32)])[block.starts]
-    rows = (np.cumsum(used) - 1).astype(np.uint16)[block.rows[listed]]
+    rows = block.rows.astype(np.intp)
+    listed = np.flatnonzero(used.take(rows))
+    starts = np.searchsorted(listed, block.starts)
+    rows = (np.cumsum(used) - 1).astype(np.uint16).take(rows.take(listed))
     curve = np.maximum(p * (1 - p), 1e-6)
     grid = np.rint(p[valid] * S.SCORE_GRID).astype(np.int64)
     scores = np.bincount(2 * grid + (block.label[valid] == 1), minlength=2 * S.SCORE_GRID + 2)
@@ -226,18 +238,23 @@ def _drawn(block: Block, number: int, settings: Boosting) -> Draw:
 def _sums(draw: Draw, tree: Tree, nodes: list[int], bins: Bins) -> np.ndarray:
     """(slope, curve, rows) x (each bin, then the whole node) x node, over the rows in ``nodes``."""
     n, m, size = len(draw.slopes), len(nodes), int(bins.first[-1])
-    number = np.full(max(2 * max([1, *tree.splits]) + 2, max(nodes) + 1), -1)
+    rows, counts, out = draw.rows.astype(np.intp), np.diff(draw.starts), np.zeros((3, size + 1, m))
+    if not tree.splits:     # every row is in the root, and each bin's rows follow one another
+        filled = np.flatnonzero(counts)
+        for k, values in enumerate((draw.slopes, draw.curves)):
+            out[k, filled, 0] = np.add.reduceat(values.take(rows), draw.starts[filled]) if len(filled) else 0
+            out[k, size, 0] = values.sum()
+        out[2, :size, 0], out[2, size, 0] = counts, n
+        return out
+    number = np.full(2 * max(tree.splits) + 2, -1, dtype=np.int16)
     number[nodes] = np.arange(m)
-    at = number[tree.places(draw, n, bins)]
-    rows, codes = draw.rows, np.repeat(np.arange(size), np.diff(draw.starts))
-    if (at < 0).any():
-        listed = (at >= 0)[rows]
-        rows, codes = rows[listed], codes[listed]
-    key = codes * m + at[rows]
+    at = number.take(tree.places(draw, n, bins))
+    place = at.take(rows)
+    listed = np.flatnonzero(place >= 0)
+    rows, key = rows.take(listed), np.repeat(np.arange(size), counts).take(listed) * m + place.take(listed)
     inside = at >= 0
-    out = np.empty((3, size + 1, m))
     for k, values in enumerate((draw.slopes, draw.curves, None)):
-        out[k, :size] = np.bincount(key, None if values is None else values[rows], size * m).reshape(size, m)
+        out[k, :size] = np.bincount(key, None if values is None else values.take(rows), size * m).reshape(size, m)
         out[k, size] = np.bincount(at[inside], None if values is None else values[inside], m)
     return out
 
@@ -272,7 +289,7 @@ def _split(tree: Tree, node: int, sums: np.ndarray, bins: Bins, settings: Boosti
     return True
 
 
-def _grow(drawn: RDD, root: np.ndarray, bins: Bins, settings: Boosting, seed: int) -> Tree:
+def _grow(add_up: Callable[[Tree, list[int]], np.ndarray], root: np.ndarray, bins: Bins, settings: Boosting, seed: int) -> Tree:
     """Grow a tree level by level from its root's sums. Of two siblings only the smaller is summed
     up; the other is what remains of their parent."""
     tree, random = Tree(sums={1: root[:, -1]}), np.random.default_rng(seed)
@@ -282,7 +299,7 @@ def _grow(drawn: RDD, root: np.ndarray, bins: Bins, settings: Boosting, seed: in
         if not parents or depth + 1 == settings.max_depth:
             break
         small = [min(2 * n, 2 * n + 1, key=lambda c: tree.sums[c][2]) for n in parents]
-        found = _with_zeros(drawn.map(lambda d: _sums(d, tree, small, bins)).reduce(np.add), bins)
+        found = _with_zeros(add_up(tree, small), bins)
         level = {}
         for k, node in enumerate(small):
             level[node], level[node ^ 1] = found[:, :, k], parents[node // 2] - found[:, :, k]
@@ -296,6 +313,65 @@ def _auc(scores: np.ndarray) -> float:
     return float((ones * (np.cumsum(zeros) - zeros / 2)).sum() / pairs) if pairs else 0.5    # without both classes there is no order
 
 
+class SpreadRows:
+    """Blocks that lie in many tasks. Each call is one job."""
+
+    def __init__(self, blocks: RDD, bins: Bins, settings: Boosting):
+        self.blocks, self.bins, self.settings = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), bins, settings
+        self.passed, self.drawn = 0, None
+
+    def next_round(self, trees: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
+        bins, settings, number, recent, before = self.bins, self.settings, len(trees), trees[self.passed:], None
+        if self.drawn is not None:
+            self.drawn.unpersist()
+        if len(recent) == ROUNDS_BETWEEN_SAVES:
+            before, passed = self.blocks, recent
+            self.blocks = before.map(lambda b: _advanced(b, passed, bins, settings.step)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            self.passed, recent = number, []
+        self.drawn = self.blocks.map(lambda b: _drawn(_advanced(b, recent, bins, settings.step), number, settings)) \
+            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        found = self.drawn.map(lambda d: (_sums(d, Tree(), [1], bins), d.scores)).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        if before is not None:
+            before.unpersist()
+        return found
+
+    def add_up(self, tree: Tree, nodes: list[int]) -> np.ndarray:
+        bins = self.bins
+        return self.drawn.map(lambda d: _sums(d, tree, nodes, bins)).reduce(np.add)
+
+    def release(self) -> None:
+        self.drawn.unpersist()
+        self.blocks.unpersist()
+
+
+class RowsOfOneTask:
+    """The same for blocks that one task holds."""
+
+    def __init__(self, blocks: list[Block], bins: Bins, settings: Boosting):
+        self.blocks, self.bins, self.settings = blocks, bins, settings
+
+    def next_round(self, trees: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
+        self.blocks = [_advanced(b, trees[-1:], self.bins, self.settings.step) for b in self.blocks]
+        self.drawn = [_drawn(b, len(trees), self.settings) for b in self.blocks]
+        return self.add_up(Tree(), [1]), sum(d.scores for d in self.drawn)
+
+    def add_up(self, tree: Tree, nodes: list[int]) -> np.ndarray:
+        return sum(_sums(d, tree, nodes, self.bins) for d in self.drawn)
+
+
+def _boost(rows: SpreadRows | RowsOfOneTask, bins: Bins, settings: Boosting) -> tuple[list[Tree], list[float], int]:
+    """The trees up to the best round, the validation AUC of each round, and the best round."""
+    trees, scores, best = [], [], 0
+    while True:
+        root, counted = rows.next_round(trees)
+        if trees:
+            scores.append(_auc(counted))
+            best, done = (len(trees), False) if settings.patience is None else stopping_point(scores, settings.patience)
+            if done or len(trees) == settings.max_rounds:
+                return trees[:best], scores, best
+        trees.append(_grow(rows.add_up, _with_zeros(root, bins)[:, :, 0], bins, settings, settings.seed + len(trees)))
+
+
 def _ensemble(spark: SparkSession, start: float, trees: list[Tree], bins: Bins, step: float) -> GBTClassificationModel:
     """The trees as an MLlib classifier, whose probability is that of twice the weighted sum."""
     context = spark.sparkContext
@@ -344,32 +420,14 @@ def fit_boosted_trees(rows: DataFrame, label: str, validation: Column, weight: C
     share = min(max((counts["ones"] or 0.0) / (counts["all"] or 1.0), 1e-6), 1 - 1e-6)
     start = math.log(share / (1 - share))
     bins = find_bins(fitted)
-    blocks = _blocks(state, bins, start).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    trees, new, scores, best = [], [], [], 0
-    while True:
-        number, recent = len(trees), list(new)
-        drawn = blocks.map(lambda b: _drawn(_advanced(b, recent, bins, settings.step), number, settings)) \
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        root, counted = drawn.map(lambda d: (_sums(d, Tree(), [1], bins), d.scores)) \
-            .reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if trees:
-            scores.append(_auc(counted))
-            best, done = (len(trees), False) if settings.patience is None else stopping_point(scores, settings.patience)
-            if done or len(trees) == settings.max_rounds:
-                break
-        tree = _grow(drawn, _with_zeros(root, bins)[:, :, 0], bins, settings, settings.seed + number)
-        drawn.unpersist()
-        trees.append(tree)
-        new.append(tree)
-        if len(new) == ROUNDS_BETWEEN_SAVES:
-            before, passed = blocks, list(new)
-            blocks = before.map(lambda b: _advanced(b, passed, bins, settings.step)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            blocks.count()
-            before.unpersist()
-            new = []
-    drawn.unpersist()
-    blocks.unpersist()
-    return _ensemble(rows.sparkSession, start, trees[:best], bins, settings.step), scores, best
+    if state.count() <= MIN_ROWS_PER_TASK:
+        trees, scores, best = _blocks(state.coalesce(1), bins, start) \
+            .mapPartitions(lambda blocks: [_boost(RowsOfOneTask(list(blocks), bins, settings), bins, settings)]).first()
+    else:
+        spread = SpreadRows(_blocks(state, bins, start), bins, settings)
+        trees, scores, best = _boost(spread, bins, settings)
+        spread.release()
+    return _ensemble(rows.sparkSession, start, trees, bins, settings.step), scores, best
 
 
 class BoostedTrees(Estimator):

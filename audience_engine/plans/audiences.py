@@ -24,7 +24,7 @@ from audience_engine.operators.model import AudienceModel
 from audience_engine.plans import training as tr
 from audience_engine.plans.common import LATEST_SNAPSHOT, clean_customer_table, dedup_scores
 from audience_engine.plans.scores import publish_batches, read_batches
-from audience_engine.session import cut_lineage, dataset_key, job, work_path
+from audience_engine.session import cut_lineage, dataset_key, job, work_path, written
 from audience_engine.sources import store, tables
 from audience_engine.sources.customers import ingest_snapshot
 
@@ -183,10 +183,9 @@ BATCH_LOG_SCHEMA = ("config_id bigint, status string, pos_count bigint, neg_coun
                     "result_count bigint, auc double, ks double, fail_reason string")
 
 
-def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFrame,
-                batch_date: dt.date, result_path: str) -> tuple:
-    pos = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 1)).count()
-    neg = seeds.filter((F.col("config_id") == config.config_id) & (F.col("label") == 0)).count()
+def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, counts: dict[tuple[int, int], int],
+                labelled: DataFrame, batch_date: dt.date, result_path: str) -> tuple:
+    pos, neg = (counts.get((config.config_id, label), 0) for label in (1, 0))
     if too_few_seeds(pos + neg):
         return (config.config_id, "failed", pos, neg, None, None, None, None, too_few_seeds(pos + neg))
     own = seeds.filter(F.col("config_id") == config.config_id).select(
@@ -194,7 +193,7 @@ def _run_config(spark, config: rl.SeedConfig, seeds: DataFrame, labelled: DataFr
     rows = labelled.join(own, S.ID_COL)
     adapter = Adapter(target_col=SEED_TARGET)
     excluded = [*config.rule_columns, S.TARGET_COL]
-    frame = model_frame(rows, adapter, extra_denylist=excluded)
+    frame = written(model_frame(rows, adapter, extra_denylist=excluded), "seed_customers")   # the fit reads them often
     settings = tr.TrainSettings(extra_denylist=excluded)
     model = tr.train_model(frame, feature_roles(frame), settings)
     candidates = (labelled.join(own, S.ID_COL, "left_anti").filter(~cold_start(labelled)))
@@ -220,6 +219,11 @@ def batch_seeds(labelled: DataFrame, configs: list[rl.SeedConfig]) -> DataFrame:
     return sd.balanced_seeds(pos, sd.seed_negatives(flags, S.ID_COL), configs, S.ID_COL)
 
 
+def seed_counts(seeds: DataFrame) -> dict[tuple[int, int], int]:
+    """The number of seeds of each config and label."""
+    return {(r["config_id"], r["label"]): r["count"] for r in seeds.groupBy("config_id", "label").count().collect()}
+
+
 def too_few_seeds(seeds: int) -> str | None:
     return f"only {seeds} seeds, fewer than {MIN_SEEDS}" if seeds < MIN_SEEDS else None
 
@@ -234,8 +238,7 @@ def seed_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     active = tables.seed_configs(spark, sf_dir).filter("is_active")
     configs, invalid = rl.load_configs(active, clean.schema)
     wanted = {r["config_id"]: r["feature_columns"] for r in active.select("config_id", "feature_columns").collect()}
-    seeds = batch_seeds(clean.filter(F.col(S.TARGET_COL).isNotNull()), configs)
-    counts = {(r["config_id"], r["label"]): r["count"] for r in seeds.groupBy("config_id", "label").count().collect()}
+    counts = seed_counts(batch_seeds(clean.filter(F.col(S.TARGET_COL).isNotNull()), configs))
     rows = [(cid, "failed", None, None, None, reason) for cid, reason in invalid.items()]
     for config in configs:
         pos, neg = (counts.get((config.config_id, label), 0) for label in (1, 0))
@@ -254,16 +257,17 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
     """Run every active seed config: validate, select and balance seeds, train, score the
     rest, publish, and log one row per config (also on failure)."""
     clean = clean_customer_table(spark, sf_dir)
-    labelled = clean.filter(F.col(S.TARGET_COL).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = clean.filter(F.col(S.TARGET_COL).isNotNull())
     raw_configs = tables.seed_configs(spark, sf_dir).filter(F.col("is_active"))
     configs, errors = rl.load_configs(raw_configs, clean.schema, active_only=True)
-    seeds = batch_seeds(labelled, configs).persist(StorageLevel.MEMORY_AND_DISK)
+    seeds = written(batch_seeds(labelled, configs), "batch_seeds")
+    counts = seed_counts(seeds)
     root = work_path(spark, "seed_batches", dataset_key(sf_dir))
     result_path = f"{root}/results"
 
     def run(config):
         try:
-            return _run_config(spark, config, seeds, labelled, batch_date, result_path)
+            return _run_config(spark, config, seeds, counts, labelled, batch_date, result_path)
         except Exception as exc:  # a failed config is logged and the batch goes on
             log.exception("seed config %s failed", config.config_id)
             return (config.config_id, "failed", None, None, None, None, None, None,
@@ -283,6 +287,4 @@ def seed_batch_run(spark: SparkSession, sf_dir: str, batch_date: dt.date = LATES
         for ended in as_completed([pool.submit(run, config) for config in configs]):
             results.append(ended.result())
             logged(results[-1:])
-    seeds.unpersist()
-    labelled.unpersist()
     return spark.createDataFrame(sorted(results, key=lambda r: r[0]), BATCH_LOG_SCHEMA)
