@@ -125,12 +125,14 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
                  skew_threshold: float = S.SKEW_THRESHOLD, cat_fill_strategy: str = "mode",
                  constant_value: str = S.UNKNOWN_LEVEL,
                  custom_num_fill: Mapping[str, float] | None = None,
-                 custom_cat_fill: Mapping[str, str] | None = None) -> CleaningModel:
+                 custom_cat_fill: Mapping[str, str] | None = None,
+                 quantiles: Mapping[str, Sequence[float]] | None = None) -> CleaningModel:
     """Fit caps (p99 of strongly right-skewed features) and fills on ``df``.
 
     Capping tests the signed skew, so left tails stay, and it precedes
     filling: the fill statistic is taken over capped values.  Missing values
-    are never capped.  Mode ties go to the smallest value.
+    are never capped.  Mode ties go to the smallest value.  ``quantiles`` are each
+    feature's 99th percentile and median, if they are known already.
     """
     if num_fill_strategy not in ("median", "mean", "mode", "custom"):
         raise ValueError(f"unknown numeric fill strategy {num_fill_strategy!r}")
@@ -145,11 +147,11 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             F.count("value").alias("n"),
             F.skewness("value").alias("g1"))
         # A cap is never below the median, so capping doesn't move the median.
-        quantiles = quantile_arrays(long, [S.CAP_QUANTILE, 0.5]).select(
-            "feature", F.col("quantiles")[0].alias("p99"), F.col("quantiles")[1].alias("median"))
-        stats = stats.join(quantiles, "feature", "left").select(
-            "feature", "rows", "n", "p99", "median", unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
-        rows = {r["feature"]: r for r in stats.collect()}
+        if quantiles is None:
+            quantiles = {r["feature"]: r["quantiles"] for r in quantile_arrays(long, [S.CAP_QUANTILE, 0.5]).collect()}
+        stats = stats.select("feature", "rows", "n", unbiased_skewness(F.col("g1"), F.col("n")).alias("skew"))
+        rows = {r["feature"]: {**r.asDict(), **dict(zip(("p99", "median"), quantiles.get(r["feature"], (None, None))))}
+                for r in stats.collect()}
         caps = {}
         for name in numeric:
             r = rows[name]
@@ -157,23 +159,20 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             clipped = (num_outlier_method == "p99" and skew is not None
                        and skew > skew_threshold and r["p99"] is not None)
             caps[name] = (clipped, r["p99"])
-        cap_df = spark.createDataFrame([(k, v[0], v[1]) for k, v in caps.items()],
-                                       "feature string, clipped boolean, cap double")
-        capped = long.join(F.broadcast(cap_df), "feature").select(
-            "feature", "value", F.when(F.col("clipped") & (F.col("value") > F.col("cap")),
-                                       F.lit(1)).otherwise(F.lit(0)).alias("over"),
-            F.when(F.col("clipped") & (F.col("value") > F.col("cap")), F.col("cap"))
-            .otherwise(F.col("value")).alias("capped"))
-        present = capped.filter(F.col("capped").isNotNull())
+        over = [F.count_if(_numeric_value(df, name) > F.lit(cap)).alias(name) for name, (clipped, cap) in caps.items() if clipped]
+        outliers = df.agg(*over).first().asDict() if over else {}
+        fill_rows = {}
         if num_fill_strategy in ("mean", "mode"):
-            freq = present.groupBy("feature", "capped").agg(F.count(F.lit(1)).alias("f"), F.sum("over").alias("over"))
+            cap_df = spark.createDataFrame([(k, v[0], v[1]) for k, v in caps.items()],
+                                           "feature string, clipped boolean, cap double")
+            capped = long.join(F.broadcast(cap_df), "feature").select(
+                "feature", F.when(F.col("clipped") & (F.col("value") > F.col("cap")), F.col("cap"))
+                .otherwise(F.col("value")).alias("capped"))
+            freq = capped.filter(F.col("capped").isNotNull()).groupBy("feature", "capped").agg(F.count(F.lit(1)).alias("f"))
             fills = freq.groupBy("feature").agg(
-                F.sum("over").alias("outliers"),
                 (F.sum(F.col("capped") * F.col("f")) / F.sum("f")).alias("mean"),
                 F.min_by("capped", F.struct(-F.col("f"), F.col("capped"))).alias("mode"))
-        else:
-            fills = present.groupBy("feature").agg(F.sum("over").alias("outliers"))
-        fill_rows = {r["feature"]: r for r in fills.collect()}
+            fill_rows = {r["feature"]: r for r in fills.collect()}
         for name in numeric:
             r = rows[name]
             fr = fill_rows.get(name)
@@ -187,7 +186,7 @@ def fit_cleaning(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             model.numeric.append(NumericStats(
                 feature=name, n=int(r["n"]), missing=int(r["rows"] - r["n"]),
                 skew=r["skew"], p99=p99, clipped=bool(clipped),
-                outliers=int(fr["outliers"]) if (fr is not None and clipped) else 0,
+                outliers=outliers.get(name, 0),
                 fill=None if fill is None else float(fill)))
     if categorical:
         pairs = [F.struct(F.lit(c).alias("feature"), col(c).cast("string").alias("value"))

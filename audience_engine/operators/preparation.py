@@ -23,6 +23,7 @@ from audience_engine.operators import woe
 from audience_engine.operators.clean import CleaningModel, fit_cleaning
 from audience_engine.operators.frame import Roles
 from audience_engine.operators.model import AudienceModel, Encoding, check_features, collect_levels
+from audience_engine.operators.quantiles import quantile_arrays
 
 
 @dataclass
@@ -36,15 +37,21 @@ class Preparation:
 def prepare(train: DataFrame, roles: Roles, var_rm: Sequence[str] = (), var_kp: Sequence[str] = (),
             extra_denylist: Sequence[str] = (), allow: Sequence[str] = ()) -> Preparation:
     """Learn cleaning statistics, kept features and their levels from labelled rows."""
+    # Caps, medians and the edges of bins are quantiles of the same values, found together.
+    found = quantile_arrays(woe.numeric_triples(train, roles.numeric), [S.CAP_QUANTILE, 0.5, *woe.quantile_levels()]).collect() \
+        if roles.numeric else []
+    quantiles = {r["feature"]: r["quantiles"][:2] for r in found}
+    edges = {r["feature"]: sorted(set(r["quantiles"][2:])) for r in found}
+
     def screen() -> list[tuple]:
         selected = woe.select_features(woe.missing_screen(train, roles.features), woe.identical_screen(train, roles.features),
-                                       woe.iv_table(train, roles), var_rm=var_rm, var_kp=var_kp)
+                                       woe.iv_table(train, roles, edges=edges), var_rm=var_rm, var_kp=var_kp)
         return [tuple(r) for r in selected.select("feature", "feature_type", "iv", "kept", "reason").collect()]
 
     # Neither needs the other, so their many short jobs run side by side.
     with ThreadPoolExecutor(max_workers=1) as beside:
         screening = beside.submit(screen)
-        cleaning = fit_cleaning(train, roles.numeric, roles.categorical)
+        cleaning = fit_cleaning(train, roles.numeric, roles.categorical, quantiles=quantiles)
         screened = screening.result()
     names = {r[0] for r in screened if r[3]}
     kept = [f for f in roles.features if f in names]

@@ -19,6 +19,7 @@ from audience_engine import settings as S
 from audience_engine.functions.columns import col, interval_label, is_floating, missing
 from audience_engine.operators.frame import Roles
 from audience_engine.operators.quantiles import quantile_arrays
+from audience_engine.session import written
 
 # Quantile levels of ten equal-frequency bins: 0, 0.1, ..., 1 spaced as i * 0.1.
 def quantile_levels(n_bins: int = S.N_BINS) -> list[float]:
@@ -118,20 +119,21 @@ def edges_table(spark: SparkSession, edges: Mapping[str, list[float]]) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def assign_bins(long: DataFrame, edges: DataFrame, open_ends: bool = False) -> DataFrame:
+def assign_bins(long: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
     """Bin = number of inner edges strictly below the value; bins are (lower, upper].
 
-    ``edges`` has one row per feature, so it is broadcast.
+    The table of edges has one row per feature, so it is broadcast.
     """
-    joined = long.join(F.broadcast(edges), "feature")
-    b = F.size(F.filter(F.col("inner"), lambda e: e < F.col("value")))
-    return joined.withColumn("bin", b.cast("int"))
+    joined = long.join(F.broadcast(edges_table(long.sparkSession, edges)), "feature")
+    # Comparing edge by edge is compiled code, unlike a function over the array.
+    inner = max([0, *(len(e) - 2 for e in edges.values())])
+    below = [F.when(F.get("inner", F.lit(i)) < F.col("value"), 1).otherwise(0) for i in range(inner)]
+    return joined.withColumn("bin", sum(below, F.lit(0)).cast("int"))
 
 
 def bin_counts(long: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
     """Rows per (feature, bin) with the bin's bounds: the bin_quantile / bin_equal_width table."""
-    spark = long.sparkSession
-    binned = assign_bins(long, edges_table(spark, edges))
+    binned = assign_bins(long, edges)
     return binned.groupBy("feature", "bin").agg(
         F.first(F.col("lowers")[F.col("bin")]).alias("lower"),
         F.first(F.col("uppers")[F.col("bin")]).alias("upper"),
@@ -144,8 +146,10 @@ def bin_counts(long: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
 def _woe_from_counts(counts: DataFrame, key: str) -> DataFrame:
     """counts: (feature, key, total, positive, negative) -> shares, woe and iv_contrib.
 
-    Features with no rows or a single class yield no rows.
+    Features with no rows or a single class yield no rows. The counts are written, as the
+    totals need them as well and all rows would otherwise be counted twice.
     """
+    counts = written(counts, "woe_counts")
     totals = counts.groupBy("feature").agg(F.sum("positive").alias("_P"),
                                            F.sum("negative").alias("_N"))
     totals = totals.filter((F.col("_P") > 0) & (F.col("_N") > 0))
@@ -162,8 +166,7 @@ def _woe_from_counts(counts: DataFrame, key: str) -> DataFrame:
 
 def woe_numeric(long: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
     """Per (feature, bin): counts, class shares, WOE and IV contribution; bin as '(lo, up]'."""
-    spark = long.sparkSession
-    binned = assign_bins(long.filter(F.col("label").isNotNull()), edges_table(spark, edges))
+    binned = assign_bins(long.filter(F.col("label").isNotNull()), edges)
     counts = binned.groupBy("feature", "bin").agg(
         F.first(F.col("labels")[F.col("bin")]).alias("bin_label"),
         F.count(F.lit(1)).alias("total"),
@@ -183,11 +186,14 @@ def woe_categorical(long: DataFrame) -> DataFrame:
 
 
 def woe_tables(frame: DataFrame, roles: Roles, n_bins: int = S.N_BINS,
-               approx_accuracy: int | None = None,
-               method: str = "qcut") -> tuple[DataFrame, DataFrame, dict[str, list[float]]]:
-    """Numeric and categorical WOE tables of a labelled frame, plus the numeric edges."""
+               approx_accuracy: int | None = None, method: str = "qcut",
+               edges: dict[str, list[float]] | None = None) -> tuple[DataFrame, DataFrame, dict[str, list[float]]]:
+    """Numeric and categorical WOE tables of a labelled frame, plus the numeric edges, which
+    are found by ``method`` unless given."""
     num_long = numeric_triples(frame, roles.numeric)
-    if method == "qcut":
+    if edges is not None:
+        pass
+    elif method == "qcut":
         edges = quantile_edges(num_long, n_bins, approx_accuracy)
     else:
         edges = equal_width_edges(num_long, n_bins)
@@ -198,10 +204,10 @@ def woe_tables(frame: DataFrame, roles: Roles, n_bins: int = S.N_BINS,
 
 
 def iv_table(frame: DataFrame, roles: Roles, n_bins: int = S.N_BINS,
-             approx_accuracy: int | None = None) -> DataFrame:
+             approx_accuracy: int | None = None, edges: dict[str, list[float]] | None = None) -> DataFrame:
     """IV per feature (0 when the feature has no WOE rows), with its type."""
     spark = frame.sparkSession
-    num, cat, _ = woe_tables(frame, roles, n_bins, approx_accuracy)
+    num, cat, _ = woe_tables(frame, roles, n_bins, approx_accuracy, edges=edges)
     parts = []
     if num is not None:
         parts.append(num.groupBy("feature").agg(F.sum("iv_contrib").alias("iv")))
