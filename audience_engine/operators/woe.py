@@ -167,11 +167,13 @@ def _woe_from_counts(counts: DataFrame, key: str) -> DataFrame:
 def woe_numeric(long: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
     """Per (feature, bin): counts, class shares, WOE and IV contribution; bin as '(lo, up]'."""
     binned = assign_bins(long.filter(F.col("label").isNotNull()), edges)
+    # The bins get their labels once they are counted: with a text among the sums, Spark would sort all rows.
     counts = binned.groupBy("feature", "bin").agg(
-        F.first(F.col("labels")[F.col("bin")]).alias("bin_label"),
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("label") == 1).alias("positive"),
-        F.count_if(F.col("label") == 0).alias("negative"))
+        F.count_if(F.col("label") == 0).alias("negative")) \
+        .join(F.broadcast(edges_table(long.sparkSession, edges).select("feature", "labels")), "feature") \
+        .select("feature", "bin", F.col("labels")[F.col("bin")].alias("bin_label"), "total", "positive", "negative")
     out = _woe_from_counts(counts, "bin_label")
     return out.withColumnRenamed("bin_label", "bin")
 

@@ -99,3 +99,10 @@ def test_leading_digits_never_change_the_order(spark):
     found = [r.d for r in spark.createDataFrame([(k, v) for k, v in enumerate(both)], "k int, v double")
              .select("k", leading_digits(F.col("v")).alias("d")).orderBy("k").collect()]
     assert found == sorted(found) and len(set(found)) < len(both) / 2
+
+
+def test_bins_are_counted_without_sorting_the_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(woe, "written", lambda df, name: df)
+    woe.woe_numeric(woe.numeric_triples(labelled(spark), ["x"]), {"x": [-5.0, 0.0, 5.0]}).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
